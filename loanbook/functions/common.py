@@ -81,3 +81,26 @@ def fee_list(agreements: DataFrame) -> DataFrame:
         F.col("fee.amount").alias("amount"),
         F.col("fee.currency").alias("currency"),
     )
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage for the iterations that follow.
+
+    Uses a reliable checkpoint in the session's checkpoint folder
+    (``spark.checkpoint.dir``) when one is configured; otherwise the rows are
+    persisted (memory, then disk), which Spark recomputes from lineage if an
+    executor is lost.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder:
+            sc.setCheckpointDir(folder)
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
