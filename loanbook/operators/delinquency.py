@@ -215,11 +215,15 @@ def overdue_days(
 
 
 def month_ends(first, last) -> Column:
-    """Array of calendar month ends from ``first``'s month to ``last``'s month."""
-    return F.transform(
-        F.sequence(F.trunc(as_date(first), "MM"), F.trunc(as_date(last), "MM"), F.expr("INTERVAL 1 MONTH")),
-        lambda m: F.last_day(m),
+    """Array of calendar month ends from ``first``'s month to ``last``'s month.
+
+    ``first`` may be a Column, so each row can start at its own month.
+    """
+    lo, hi = F.trunc(as_date(first), "MM"), F.trunc(as_date(last), "MM")
+    months = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).otherwise(
+        F.array().cast("array<date>")
     )
+    return F.transform(months, lambda m: F.last_day(m))
 
 
 def monthly_overdue_days(
@@ -238,13 +242,20 @@ def monthly_overdue_days(
     One plan for all month ends: every episode is paired with the month ends
     on or after its start (a generator, not a join), so the history is read
     once and the union windows are keyed by (agreement, month end, month).
+    ``first_month_end=None`` starts each agreement at its signing month.
     """
     kind_set = _check_kinds(kinds)
     mode = _check_mode(mode)
-    ends = month_ends(first_month_end, last_month_end)
+    last = as_date(last_month_end)
+
+    def start_from(col: str) -> Column:
+        if first_month_end is None:
+            return F.col(col)
+        return F.greatest(F.col(col), F.trunc(as_date(first_month_end), "MM"))
+
     lineage = lineage if lineage is not None else agreement_lineage(agreements)
     ep = episode_summary(agreements, history, kind_set)
-    ep_e = ep.select("*", F.explode(ends).alias("month_end"))
+    ep_e = ep.select("*", F.explode(month_ends(start_from("start_date"), last)).alias("month_end"))
     iv = episode_intervals(ep_e, F.col("month_end"), period, mode, incl).select(
         F.col("agr_id").alias("owner"), "month_end", "lo", "hi"
     ).distinct()
@@ -252,8 +263,8 @@ def monthly_overdue_days(
         "agr_id", "month_end", "lo", "hi"
     )
     days = covered_days(mine, ["agr_id", "month_end"])
-    grid = agreements.select("agr_id", "sign_date", F.explode(ends).alias("month_end")).where(
-        F.col("sign_date") <= F.col("month_end")
+    grid = agreements.select(
+        "agr_id", F.explode(month_ends(start_from("sign_date"), last)).alias("month_end")
     )
     return grid.join(days, ["agr_id", "month_end"], "left").select(
         "agr_id", "month_end", F.coalesce("days", F.lit(0)).cast("int").alias("overdue_days")
