@@ -273,3 +273,19 @@ def extract_fields(postings: DataFrame, keys: Sequence[str] = DETAIL_KEYS) -> Da
         value = F.substring(hit, len(prefix) + 1, 1 << 30)
         cols.append(F.nullif(value, F.lit("")).alias(k.lower()))
     return p.select("trn_id", "trn_sub", *cols)
+
+
+def write_postal_file(export: DataFrame, path: str) -> None:
+    """Write the non-NULL records of ``postal_export`` as one text file, in list order.
+
+    The sort runs in parallel (range-partitioned); only the write of the
+    already ordered rows goes through one task, since the post office takes
+    a single file.
+    """
+    (
+        export.where(F.col("record").isNotNull())
+        .select("record")
+        .coalesce(1)
+        .write.mode("overwrite")
+        .text(path)
+    )
