@@ -276,16 +276,16 @@ def extract_fields(postings: DataFrame, keys: Sequence[str] = DETAIL_KEYS) -> Da
 
 
 def write_postal_file(export: DataFrame, path: str) -> None:
-    """Write the non-NULL records of ``postal_export`` as one text file, in list order.
+    """Write the non-NULL records of ``postal_export`` as text, in list order.
 
-    The sort runs in parallel (range-partitioned); only the write of the
-    already ordered rows goes through one task, since the post office takes
-    a single file.
+    ``export`` is globally sorted, so Spark range-partitions it and every
+    task writes one ordered slice; the part files, taken in name order, are
+    the letter file (``part-00000`` holds the first letters).  No task or
+    driver ever holds the whole list.
     """
     (
         export.where(F.col("record").isNotNull())
         .select("record")
-        .coalesce(1)
         .write.mode("overwrite")
         .text(path)
     )

@@ -26,7 +26,10 @@ from loanbook.operators import (
     statements,
     terms,
 )
-from loanbook.sources.tables import LoanBook
+from loanbook.plans import ingest, jobs
+from loanbook.sources.sinks import output_root
+from loanbook.sources.tables import LoanBook, table_path
+from loanbook.streaming import feeds
 
 
 def business_date(book: LoanBook) -> dt.date:
@@ -410,3 +413,175 @@ def event_posting_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def account_turnover_by_month(spark: SparkSession, root: str) -> DataFrame:
     return quality.account_turnover_by_month(LoanBook(spark, root).postings)
+
+
+def tranche_remainder(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    b = LoanBook(spark, root)
+    return portfolio.tranche_remainder(b.agreements, b.balance_moves, b.terms, _as_of(b, as_of))
+
+
+# --- look-ups and mailing runs over uploaded lists ---------------------------
+
+
+def payment_lookup(spark: SparkSession, root: str, trn_ids=None, uins=None) -> DataFrame:
+    """Payments by listed transaction numbers and payment identifiers (lists or DataFrames)."""
+    return registers.payment_lookup(LoanBook(spark, root).postings, trn_ids, uins)
+
+
+def mailing_list(spark: SparkSession, root: str, mailing: DataFrame, as_of=None) -> DataFrame:
+    """Letters for an uploaded ``(agr_no, client_name)`` list, with address and debt text."""
+    b = LoanBook(spark, root)
+    text = statements.debt_statement_text(b.agreements, _statement(b, _as_of(b, as_of)))
+    return registers.mailing_list(b.agreements, b.borrowers, mailing, text)
+
+
+def missing_addresses(spark: SparkSession, root: str, mailing: DataFrame) -> DataFrame:
+    b = LoanBook(spark, root)
+    return registers.missing_addresses(b.agreements, b.borrowers, mailing)
+
+
+def postal_export_file(
+    spark: SparkSession, root: str, mailing: DataFrame, as_of=None, path: str | None = None
+) -> DataFrame:
+    """Letter records for an uploaded list, written as the post office's text file.
+
+    The file goes to ``path``, by default ``postal_export`` under the job
+    tables of this book.
+    """
+    b = LoanBook(spark, root)
+    text = statements.debt_statement_text(b.agreements, _statement(b, _as_of(b, as_of)))
+    export = registers.postal_export(b.agreements, b.borrowers, mailing, text)
+    target = path or f"{output_root(spark, root)}/postal_export"
+    registers.write_postal_file(export, target)
+    return export
+
+
+# --- ingest jobs --------------------------------------------------------------
+
+
+def _ingest(spark: SparkSession, root: str, spec: ingest.IngestSpec, out: str | None) -> DataFrame:
+    raw = getattr(LoanBook(spark, root), spec.table)
+    base = out or output_root(spark, root)
+    return ingest.ingest(raw, spec, f"{base}/clean/{spec.table}", f"{base}/quarantine/{spec.table}")
+
+
+def ingest_balance_moves(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean movement table from the raw movement files under ``root``."""
+    return _ingest(spark, root, ingest.BALANCE_MOVES, out)
+
+
+def ingest_loan_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean event table from the raw event files under ``root``."""
+    return _ingest(spark, root, ingest.LOAN_EVENTS, out)
+
+
+def ingest_postings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean posting table from the raw posting files under ``root``."""
+    return _ingest(spark, root, ingest.POSTINGS, out)
+
+
+def ingest_account_balances(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean account balance history from the raw balance rows under ``root``."""
+    base = out or output_root(spark, root)
+    return ingest.ingest_account_balances(
+        LoanBook(spark, root).account_balances,
+        f"{base}/clean/account_balances",
+        f"{base}/quarantine/account_balances",
+    )
+
+
+def upsert_agreements(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge the agreements extract under ``root`` into the current-state agreement table."""
+    base = out or output_root(spark, root)
+    return ingest.upsert_agreements([LoanBook(spark, root).agreements], f"{base}/current/agreements")
+
+
+# --- dated jobs -----------------------------------------------------------------
+
+
+def portfolio_snapshot(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+    """Write the day's portfolio snapshot partition and return it."""
+    b = LoanBook(spark, root)
+    d = _as_of(b, as_of)
+    snap = jobs.portfolio_snapshot(b.agreements, b.balance_moves, b.overdue_history, b.collateral, d)
+    base = out or output_root(spark, root)
+    return jobs.write_portfolio_snapshot(snap, f"{base}/portfolio_snapshot", d)
+
+
+def daily_debt_statements(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+    """Write the day's statement lines and certificate totals; return the lines."""
+    b = LoanBook(spark, root)
+    base = out or output_root(spark, root)
+    return jobs.daily_debt_statements(
+        b.agreements, b.borrowers, b.balance_moves, b.loan_events, b.dues, _as_of(b, as_of),
+        f"{base}/debt_statements", f"{base}/debt_certificates",
+    )
+
+
+def reserve_report_by_branch(
+    spark: SparkSession,
+    root: str,
+    report_date=None,
+    mode: int = 0,
+    branches=None,
+    out: str | None = None,
+    resume: bool = False,
+) -> DataFrame:
+    """Form 808 rows for all branches (or the listed ones), replacing each branch's output."""
+    b = LoanBook(spark, root)
+    base = out or output_root(spark, root)
+    return jobs.reserve_report_by_branch(
+        b.agreements, b.balance_moves, b.loan_events, b.terms, b.fx_rates, _as_of(b, report_date), mode,
+        branches, f"{base}/reserve_report", resume=resume,
+    )
+
+
+# --- streams ------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, root: str, name: str, out: str | None) -> tuple[str, str]:
+    """``(output folder, checkpoint folder)`` of a stream built from the book under ``root``."""
+    base = out or output_root(spark, root)
+    book = base.rstrip("/").rsplit("/", 1)[-1]
+    ckpt = feeds.checkpoint_root(spark, f"{base}/_streams")
+    return f"{base}/stream/{name}", f"{ckpt}/loanbook-streams/{book}/{name}"
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_balance_moves(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the movement files under ``root`` into the clean movement table until caught up."""
+    target, ckpt = _stream_dirs(spark, root, "balance_moves", out)
+    spec = ingest.BALANCE_MOVES
+    _run(feeds.ingest_stream(spark, spec, table_path(root, spec.table), f"{target}/clean",
+                             f"{target}/quarantine", ckpt))
+    return spark.read.schema(spec.clean_schema).parquet(f"{target}/clean")
+
+
+def stream_loan_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the event files under ``root`` into the clean event table until caught up."""
+    target, ckpt = _stream_dirs(spark, root, "loan_events", out)
+    spec = ingest.LOAN_EVENTS
+    _run(feeds.ingest_stream(spark, spec, table_path(root, spec.table), f"{target}/clean",
+                             f"{target}/quarantine", ckpt))
+    return spark.read.schema(spec.clean_schema).parquet(f"{target}/clean")
+
+
+def stream_overdue_openings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream overdue state rows into the episode openings feed; return its current state."""
+    target, ckpt = _stream_dirs(spark, root, "overdue_openings", out)
+    _run(feeds.overdue_openings_stream(spark, table_path(root, "overdue_history"), target, ckpt))
+    return feeds.read_overdue_openings(spark, target)
+
+
+def failed_logon_bursts(
+    spark: SparkSession, root: str, threshold: int = 5, out: str | None = None
+) -> DataFrame:
+    """Stream the logon audit trail into failed-logon counts; return the alerting windows."""
+    target, ckpt = _stream_dirs(spark, root, "failed_logons", out)
+    _run(feeds.failed_logon_stream(spark, table_path(root, "logons"), target, ckpt))
+    return feeds.read_failed_logon_bursts(spark, target, threshold)
