@@ -10,6 +10,7 @@ other parameters) to report any other date.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -540,11 +541,16 @@ def reserve_report_by_branch(
 
 
 def _stream_dirs(spark: SparkSession, root: str, name: str, out: str | None) -> tuple[str, str]:
-    """``(output folder, checkpoint folder)`` of a stream built from the book under ``root``."""
+    """``(output folder, checkpoint folder)`` of a stream built from the book under ``root``.
+
+    Progress is kept under ``spark.checkpoint.dir`` in a folder named after
+    the output folder, so a stream resumes only into the output it wrote.
+    """
     base = out or output_root(spark, root)
-    book = base.rstrip("/").rsplit("/", 1)[-1]
+    target = f"{base}/stream/{name}"
+    tag = hashlib.sha1(target.encode("utf-8")).hexdigest()[:16]
     ckpt = feeds.checkpoint_root(spark, f"{base}/_streams")
-    return f"{base}/stream/{name}", f"{ckpt}/loanbook-streams/{book}/{name}"
+    return target, f"{ckpt}/loanbook-streams/{name}-{tag}"
 
 
 def _run(query) -> None:

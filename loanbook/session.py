@@ -8,10 +8,18 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "loanbook") -> SparkSession:
-    """A local session configured like the production one, for tests and tools."""
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "loanbook", warehouse: str | None = None
+) -> SparkSession:
+    """A local session configured like the production one, for tests and tools.
+
+    ``warehouse`` is where job tables are written (default: Spark's own).
+    """
+    builder = SparkSession.builder
+    if warehouse:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -2,6 +2,7 @@ import datetime as dt
 import decimal
 import math
 import os
+import tempfile
 
 import duckdb
 import pytest
@@ -18,7 +19,10 @@ def sf_dir(sf: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    return local_session(cores=8, shuffle_partitions=8, app="loanbook-tests")
+    scratch = tempfile.mkdtemp(prefix="loanbook-tests-")
+    return local_session(
+        cores=8, shuffle_partitions=8, app="loanbook-tests", warehouse=os.path.join(scratch, "warehouse")
+    )
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
