@@ -10,6 +10,7 @@ visible because files are staged and swapped in when the job commits.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -130,9 +131,9 @@ def daily_debt_statements(
 RESERVE_REPORT_COLUMNS = ["branch_id", "agr_id", "direction", "base", "debt_effect", "rate_effect", "fx_effect"]
 RESERVE_REPORT_SCHEMA = (
     "agr_id BIGINT, direction INT, base INT, debt_effect DECIMAL(22,2), rate_effect DECIMAL(22,2), "
-    "fx_effect DECIMAL(22,2), run_id STRING, report_date DATE, mode INT, branch_id BIGINT"
+    "fx_effect DECIMAL(22,2), stamp STRING, report_date DATE, mode INT, branch_id BIGINT"
 )
-BRANCH_DONE_SCHEMA = "run_id STRING, n_rows BIGINT, report_date DATE, mode INT, branch_id BIGINT"
+BRANCH_DONE_SCHEMA = "run_id STRING, stamp STRING, n_rows BIGINT, report_date DATE, mode INT, branch_id BIGINT"
 
 
 class BranchFailed(RuntimeError):
@@ -164,9 +165,10 @@ def reserve_report_by_branch(
     branch is recorded with its ``run_id`` in ``<report_path>/_branches``.  A
     rerun with the same ``run_id`` (default: the report date and mode) and
     ``resume=True`` skips the branches already recorded, so a stopped run
-    finishes the rest; ``resume=False`` recomputes them all.  Readers take a
-    branch's rows from its latest recorded run only, so a branch whose new
-    output is empty never shows stale rows.
+    finishes the rest; ``resume=False`` recomputes them all.  Every write
+    stamps its rows with a fresh id recorded beside the branch, and readers
+    take only rows carrying the recorded stamp, so a branch whose new output
+    is empty never shows stale rows.
     """
     spark = agreements.sparkSession
     r = _day(report_date)
@@ -206,25 +208,27 @@ def reserve_report_by_branch(
 
 def _reserve_step(agreements, moves, events, terms, fx, r, mode, step, report_path, done_path, run) -> None:
     spark = agreements.sparkSession
+    stamp = uuid.uuid4().hex
     mine = agreements.where(F.col("branch_id").isin(step))
     rows = reserves.reserve_movement(mine, moves, events, terms, fx, r, mode)
     branch_of = mine.select("agr_id", "branch_id")
     out = rows.join(branch_of, "agr_id").select(
         "agr_id", "direction", "base", "debt_effect", "rate_effect", "fx_effect",
-        F.lit(run).alias("run_id"), F.lit(r).alias("report_date"), F.lit(mode).alias("mode"), "branch_id",
+        F.lit(stamp).alias("stamp"), F.lit(r).alias("report_date"), F.lit(mode).alias("mode"), "branch_id",
     )
     overwrite_partitions(out, report_path, ["report_date", "mode", "branch_id"])
     written = (
         spark.read.schema(RESERVE_REPORT_SCHEMA)
         .parquet(report_path)
         .where((F.col("report_date") == F.lit(r)) & (F.col("mode") == mode) & F.col("branch_id").isin(step))
-        .where(F.col("run_id") == run)
+        .where(F.col("stamp") == stamp)
         .groupBy("branch_id")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
     ids = spark.createDataFrame([(b,) for b in step], "branch_id BIGINT")
     marks = ids.join(written, "branch_id", "left").select(
         F.lit(run).alias("run_id"),
+        F.lit(stamp).alias("stamp"),
         F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
         F.lit(r).alias("report_date"),
         F.lit(mode).alias("mode"),
@@ -241,5 +245,5 @@ def read_reserve_report(spark, report_path: str, report_date, mode: int, branche
     cond = (F.col("report_date") == F.lit(r)) & (F.col("mode") == mode)
     if branches is not None:
         cond = cond & F.col("branch_id").isin(list(branches))
-    marks = marks.where(cond).select("branch_id", "run_id")
-    return rows.where(cond).join(marks, ["branch_id", "run_id"], "left_semi").select(*RESERVE_REPORT_COLUMNS)
+    marks = marks.where(cond).select("branch_id", "stamp")
+    return rows.where(cond).join(marks, ["branch_id", "stamp"], "left_semi").select(*RESERVE_REPORT_COLUMNS)
