@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loanbook.operators import (
     accounts,
+    certificates,
     collateral,
     delinquency,
     ledger,
@@ -293,6 +294,20 @@ def certificate_party(spark: SparkSession, root: str) -> DataFrame:
     return statements.certificate_party(b.agreements, b.borrowers)
 
 
+def certificate_header(
+    spark: SparkSession, root: str, requests: DataFrame, users: DataFrame | None = None, run_time=None
+) -> DataFrame:
+    """Header block of each certificate request (dates, issuing user, dollar and euro rates)."""
+    return certificates.certificate_header(requests, LoanBook(spark, root).fx_rates, users, run_time)
+
+
+def certificate_signatory(
+    spark: SparkSession, root: str, requests: DataFrame, signatories: DataFrame, offices: DataFrame
+) -> DataFrame:
+    """Signatory block of each certificate request."""
+    return certificates.certificate_signatory(requests, signatories, offices)
+
+
 # --- collateral and fees ----------------------------------------------------
 
 
