@@ -28,7 +28,7 @@ from loanbook.operators import (
     statements,
     terms,
 )
-from loanbook.plans import ingest, jobs
+from loanbook.plans import default_model, ingest, jobs
 from loanbook.sources.sinks import output_root
 from loanbook.sources.tables import LoanBook, table_path
 from loanbook.streaming import feeds
@@ -606,3 +606,15 @@ def failed_logon_bursts(
     target, ckpt = _stream_dirs(spark, root, "failed_logons", out)
     _run(feeds.failed_logon_stream(spark, table_path(root, "logons"), target, ckpt))
     return feeds.read_failed_logon_bursts(spark, target, threshold)
+
+
+# --- default model --------------------------------------------------------------
+
+
+def default_probability_model(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Learn from the book's history and score every live agreement's probability of default."""
+    b = LoanBook(spark, root)
+    scores, _ = default_model.default_probability(
+        b.agreements, b.balance_moves, b.overdue_history, b.dues, b.collateral, _as_of(b, as_of)
+    )
+    return scores
