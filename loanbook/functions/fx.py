@@ -52,7 +52,12 @@ def daily_rates(fx: DataFrame, first, last, with_rouble: bool = True) -> DataFra
     currency's first row; ``RUR`` is 1 with a NULL date).
     """
     f, l = as_date(first), as_date(last)
-    iv = rate_intervals(fx)
+    # Only rates in force at some day of the window: Spark's sequence counts
+    # down when its start is after its stop, so intervals that ended before
+    # the window must not reach it.
+    iv = rate_intervals(fx).where(
+        (F.col("rate_date") <= l) & (F.coalesce(F.col("valid_to"), l) >= f)
+    )
     covered = iv.select(
         "currency",
         "rate",
@@ -63,7 +68,7 @@ def daily_rates(fx: DataFrame, first, last, with_rouble: bool = True) -> DataFra
                 F.least(F.coalesce(F.col("valid_to"), l), l),
             )
         ).alias("day"),
-    ).where(F.col("rate_date") <= l)
+    )
     currencies = fx.select("currency").distinct()
     if with_rouble:
         currencies = currencies.unionByName(
