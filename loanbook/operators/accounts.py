@@ -145,10 +145,11 @@ def client_account_balance(balances: DataFrame, fx: DataFrame, as_of, currency:
         as_of,
     ).where((F.col("status") != CLOSED_STATUS) & ~F.col("is_excluded"))
     rates = rates_asof(fx, as_of)
-    target = rates.where(F.col("currency") == currency).select(F.col("rate").alias("t_rate"))
+    target = rates.select(F.col("currency").alias("_target"), F.col("rate").alias("t_rate"))
     contrib = (
         rows.join(rates, "currency", "left")
-        .crossJoin(target)
+        .withColumn("_target", F.lit(currency))
+        .join(target, "_target", "left")
         .groupBy("client_id")
         .agg(
             F.sum(F.greatest(F.col("closing"), F.lit(0)) * F.col("rate") / F.col("t_rate")).alias("b")
