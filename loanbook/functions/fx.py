@@ -34,6 +34,20 @@ def rates_asof(fx: DataFrame, as_of) -> DataFrame:
     return cur.where(F.col("currency") != ROUBLE).unionByName(rub)
 
 
+def rates_with_target(fx: DataFrame, as_of, target: str) -> DataFrame:
+    """``(currency, rate, t_rate)`` as of one date, ``t_rate`` being ``target``'s rate.
+
+    The target rate is spread over the rate rows by a window over this
+    one-row-per-currency table, so callers meet it with an ordinary equi-join
+    on currency instead of a join without keys.
+    """
+    rates = rates_asof(fx, as_of)
+    whole = Window.partitionBy()
+    return rates.withColumn(
+        "t_rate", F.max(F.when(F.col("currency") == target, F.col("rate"))).over(whole)
+    )
+
+
 def rate_intervals(fx: DataFrame) -> DataFrame:
     """Each rate row with the last day it stays in force (NULL: open-ended)."""
     w = Window.partitionBy("currency").orderBy("rate_date")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.asof import latest
 from loanbook.functions.common import MONEY, as_date, money, nz
-from loanbook.functions.fx import rates_asof
+from loanbook.functions.fx import rates_asof, rates_with_target
 from loanbook.operators.ledger import balance_columns
 from loanbook.operators.terms import discount_terms
 
@@ -144,12 +144,9 @@ def client_account_balance(balances: DataFrame, fx: DataFrame, as_of, currency:
         balances.where(acct.startswith(CURRENT_ACCOUNT_PREFIXES[0]) | acct.startswith(CURRENT_ACCOUNT_PREFIXES[1])),
         as_of,
     ).where((F.col("status") != CLOSED_STATUS) & ~F.col("is_excluded"))
-    rates = rates_asof(fx, as_of)
-    target = rates.select(F.col("currency").alias("_target"), F.col("rate").alias("t_rate"))
+    rates = rates_with_target(fx, as_of, currency)
     contrib = (
         rows.join(rates, "currency", "left")
-        .withColumn("_target", F.lit(currency))
-        .join(target, "_target", "left")
         .groupBy("client_id")
         .agg(
             F.sum(F.greatest(F.col("closing"), F.lit(0)) * F.col("rate") / F.col("t_rate")).alias("b")
@@ -227,13 +224,11 @@ def balances_in_roubles(
 ) -> DataFrame:
     """Principal (balance types 1 and 5) in agreement currency, roubles and ``target``."""
     bal = balance_columns(moves, as_of, {"principal": [1, 5]})
-    rates = rates_asof(fx, as_of)
-    t_rate = rates.where(F.col("currency") == target).select(F.col("rate").alias("t_rate"))
+    rates = rates_with_target(fx, as_of, target)
     j = (
         agreements.select("agr_id", "currency")
         .join(bal, "agr_id", "left")
         .join(rates, "currency", "left")
-        .join(t_rate, how="left")
     )
     principal = F.coalesce(F.col("principal"), F.lit(0).cast(MONEY))
     return j.select(

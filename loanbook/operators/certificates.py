@@ -65,8 +65,9 @@ def certificate_header(
     run = F.lit(run_time) if run_time is not None else F.current_timestamp()
     d = F.col("business_date")
     r = requests.select("request_id", "business_date", "user_login")
-    days = r.select(F.col("business_date").alias("day")).unionByName(
-        r.select(F.date_sub("business_date", 1).alias("day"))
+    dates = r.select("business_date").distinct()
+    days = dates.select(
+        F.explode(F.array(F.col("business_date"), F.date_sub("business_date", 1))).alias("day")
     ).distinct()
     probes = days.select("day", F.explode(F.array(*[F.lit(c) for c in HEADER_RATE_CURRENCIES])).alias("currency"))
     rates = latest_per_row(
@@ -81,7 +82,8 @@ def certificate_header(
         F.col("USD").alias("usd_rate_prev"),
         F.col("EUR").alias("eur_rate_prev"),
     )
-    out = r.join(today, "business_date", "left").join(before, "business_date", "left")
+    per_date = dates.join(today, "business_date", "left").join(before, "business_date", "left")
+    out = r.join(per_date, "business_date", "left")
     if users is not None:
         out = out.join(users, "user_login", "left")
     else:

@@ -15,9 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.functions.asof import latest, latest_per_row
+from loanbook.functions.asof import latest
 from loanbook.functions.common import INTEREST_TYPES, MONEY, as_date, live_at, money, nz, unique_rows
-from loanbook.functions.fx import rate_lookup, rates_asof
+from loanbook.functions.fx import daily_rates, rates_asof
 from loanbook.operators.accounts import agreement_links, latest_account_rows
 from loanbook.operators.ledger import balance_columns
 
@@ -119,19 +119,35 @@ def reserve_period(
         F.when(within("sign_date"), F.col("sign_date")).otherwise(lb).alias("period_start"),
         F.when(within("end_date"), F.col("end_date")).otherwise(le).alias("period_end"),
     )
-    attach = rate_lookup(fx)
-    live = attach(live, "currency", "period_start", "fx_start")
-    live = attach(live, "currency", "period_end", "fx_end")
-    coef = terms.where(F.col("term") == "RESCOEF")
-    probes = live.select("agr_id", F.col("period_start").alias("day")).unionByName(
-        live.select("agr_id", F.col("period_end").alias("day"))
-    ).distinct()
-    coefs = latest_per_row(
-        probes, ["agr_id"], "day", coef, ["agr_id"], "term_date", ["pct"], order=["pct"]
+    # Both ends lie in [B, E], so the rate calendar of that window (at most a
+    # year of days per currency, from a rate table that does not grow with the
+    # book) holds every rate needed; it is small enough to broadcast.
+    calendar = F.broadcast(daily_rates(fx, b, e).select("currency", "day", "rate"))
+    live = live.join(
+        calendar.select("currency", F.col("day").alias("period_start"), F.col("rate").alias("fx_start")),
+        ["currency", "period_start"],
+        "left",
+    ).join(
+        calendar.select("currency", F.col("day").alias("period_end"), F.col("rate").alias("fx_end")),
+        ["currency", "period_end"],
+        "left",
+    )
+    # Both reserve coefficients in one pass: each agreement meets its own
+    # RESCOEF rows once, and the latest row on or before each end wins
+    # (ties: the greater value; NULL values sort lowest).
+    coef = terms.where(F.col("term") == "RESCOEF").select(
+        "agr_id", F.col("term_date").alias("_d"), F.col("pct").alias("_pct")
+    )
+    keys = ["agr_id", "currency", "period_start", "period_end", "fx_start", "fx_end"]
+
+    def at(end_col: str) -> Column:
+        return F.max(F.when(F.col("_d") <= F.col(end_col), F.struct(F.col("_d"), F.col("_pct"))))
+
+    out = (
+        live.join(coef, "agr_id", "left")
+        .groupBy(*keys)
+        .agg(at("period_start")["_pct"].alias("c0"), at("period_end")["_pct"].alias("c1"))
     )
-    c0 = coefs.select("agr_id", F.col("day").alias("period_start"), F.col("pct").alias("c0"))
-    c1 = coefs.select("agr_id", F.col("day").alias("period_end"), F.col("pct").alias("c1"))
-    out = live.join(c0, ["agr_id", "period_start"], "left").join(c1, ["agr_id", "period_end"], "left")
 
     def floor0(c: str) -> Column:
         return F.when(F.col(c).isNull(), F.lit(None)).otherwise(F.greatest(F.col(c), F.lit(0)))
