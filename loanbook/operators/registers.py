@@ -87,6 +87,16 @@ def borrower_register(agreements: DataFrame, borrowers: DataFrame) -> DataFrame:
     )
 
 
+def write_register(register: DataFrame, path: str) -> None:
+    """Write the sorted register as CSV with a header, replacing an earlier export at ``path``.
+
+    The register is globally sorted, so Spark range-partitions it and each
+    task writes one ordered slice; the part files in name order are the
+    register, and no task holds all of it.
+    """
+    register.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+
+
 # Address types in order of preference for letters: postal, actual, registered.
 MAIL_ADDRESS_PRIORITY = (2, 3, 1)
 

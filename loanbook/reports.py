@@ -340,9 +340,12 @@ def active_agreements(spark: SparkSession, root: str) -> DataFrame:
     return registers.active_agreements(LoanBook(spark, root).agreements)
 
 
-def borrower_register_export(spark: SparkSession, root: str) -> DataFrame:
+def borrower_register_export(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The retail borrower register, written as CSV sorted by flag then name; returns it."""
     b = LoanBook(spark, root)
-    return registers.borrower_register(b.agreements, b.borrowers)
+    register = registers.borrower_register(b.agreements, b.borrowers)
+    registers.write_register(register, path or f"{output_root(spark, root)}/borrower_register")
+    return register
 
 
 def logon_audit(spark: SparkSession, root: str, start=None, end=None, users=(), hosts=()) -> DataFrame:

@@ -142,3 +142,21 @@ def test_reserve_report_stale_rows_of_an_emptied_branch_are_not_read(spark, book
     args = (fewer,) + _reserve_args(book)[1:]
     jobs.reserve_report_by_branch(*args, r, 0, [branch], out, resume=False)
     assert jobs.read_reserve_report(spark, out, r, 0, [branch]).count() == 0
+
+
+def test_borrower_register_file_is_sorted_by_flag_then_name(spark):
+    import csv
+    import glob
+    import os
+
+    from loanbook import reports
+
+    out = tempfile.mkdtemp(prefix="register-") + "/register"
+    reg = reports.borrower_register_export(spark, sf_dir("sf0.01"), path=out)
+    rows = []
+    for part in sorted(glob.glob(os.path.join(out, "part-*.csv"))):
+        with open(part, encoding="utf-8", newline="") as fh:
+            rows += list(csv.DictReader(fh))
+    assert len(rows) == reg.count() > 0
+    keys = [(-int(r["flag"]), r["name"]) for r in rows]
+    assert keys == sorted(keys)
