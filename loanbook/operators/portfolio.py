@@ -231,9 +231,12 @@ def borrower_groups(
 ) -> DataFrame:
     """Connected groups of clients linked by agreements' pledgers and guarantors.
 
-    Minimum-label propagation: each round every client takes the smallest
-    label among itself and its neighbours, until no label changes.  Each round
-    is two aggregates over the edge list; labels are materialised per round.
+    Minimum-label propagation with pointer jumping: each round every client
+    takes the smallest label among itself and its neighbours, then the label
+    of that label, until no label changes.  The jump halves long chains each
+    round, so a group of diameter ``k`` settles in about ``log2 k`` rounds
+    instead of ``k``.  Labels are checkpointed per round; a label shared by a
+    very large group is a skewed join key, which adaptive execution splits.
     """
     borrower = collateral.select("agr_id", "pledger_id", "guarantor_client_id").join(
         agreements.select("agr_id", "client_id"), "agr_id"
@@ -258,8 +261,12 @@ def borrower_groups(
         offers = edges.join(labels, edges["src"] == labels["node"]).select(
             F.col("dst").alias("node"), "label"
         )
+        spread = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        parent = spread.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
         nxt = materialize(
-            labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+            spread.join(parent, spread["label"] == parent["_p"], "left").select(
+                "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
+            )
         )
         changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")

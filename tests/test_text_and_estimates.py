@@ -99,3 +99,21 @@ def test_principal_quantiles_are_within_one_per_cent_of_rank(spark):
             target = q * n
             gap = 0 if lo <= target <= hi else min(abs(lo - target), abs(hi - target))
             assert gap <= max(0.01 * n, 1), (branch, name, v, lo, hi, target)
+
+
+def test_borrower_groups_join_a_long_chain_in_few_rounds(spark):
+    from loanbook.operators import portfolio
+
+    # Made-up chain of 200 clients, each guaranteeing the next one's agreement,
+    # plus one client on their own.
+    n = 200
+    agr = [(i, f"N{i}", i, 1, None, 2, "RUR", dt.date(2015, 1, 1), dt.date(2018, 1, 1), None, False, None, "",
+            False, None, None, None, False, [], [], dt.datetime(2015, 1, 1)) for i in range(1, n + 2)]
+    coll = [(i, i + 1, 0, 1, "t", 1, "s", None, None, i, None, "О", "d", [], []) for i in range(1, n)]
+    agreements = spark.createDataFrame(agr, SCHEMAS["agreements"])
+    col = spark.createDataFrame(coll, SCHEMAS["collateral"])
+    moves = spark.createDataFrame([], SCHEMAS["balance_moves"])
+    got = {r.client_id: (r.group_id, r.group_size) for r in
+           portfolio.borrower_groups(agreements, col, moves, dt.date(2016, 1, 1), max_rounds=12).collect()}
+    assert got[n] == (1, n) and got[1] == (1, n)
+    assert got[n + 1] == (n + 1, 1)
