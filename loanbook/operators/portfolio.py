@@ -353,3 +353,53 @@ def tranche_remainder(agreements: DataFrame, moves: DataFrame, terms: DataFrame,
         "drawn",
         remainder.cast(MONEY).alias("remainder"),
     )
+
+
+def overdue_roll_forward(agreements: DataFrame, moves: DataFrame, first_month, last_month) -> DataFrame:
+    """Monthly roll-forward of overdue principal (balance type 5) per branch.
+
+    For each branch and each month from ``first_month`` to ``last_month``
+    (first days of months): the opening balance (all movements before the
+    month), the increase (positive movements in the month), the decrease
+    (negative movements, as a positive amount) and the closing balance, so
+    that opening + increase - decrease = closing.  Movements count once per
+    ``move_id``.  Per-agreement monthly sums are aggregated before the join
+    to branches, and the running balance is a window over one branch's
+    months, so neither a busy agreement nor a busy branch gathers raw rows.
+    """
+    lo, hi = F.trunc(as_date(first_month), "MM"), F.trunc(as_date(last_month), "MM")
+    last_day = F.last_day(hi)
+    m = moves_asof(moves, last_day, [5]).select(
+        "agr_id", F.trunc("move_date", "MM").alias("month"), "amount"
+    )
+    per_agr = m.groupBy("agr_id", F.greatest(F.col("month"), F.date_sub(lo, 1)).alias("month")).agg(
+        F.sum("amount").alias("net"),
+        F.sum(F.when(F.col("amount") > 0, F.col("amount"))).alias("inc"),
+        F.sum(F.when(F.col("amount") < 0, -F.col("amount"))).alias("dec"),
+    )
+    per_branch = (
+        per_agr.join(agreements.select("agr_id", "branch_id"), "agr_id")
+        .groupBy("branch_id", "month")
+        .agg(F.sum("net").alias("net"), F.sum("inc").alias("inc"), F.sum("dec").alias("dec"))
+    )
+    branches = agreements.select("branch_id").distinct()
+    months = branches.select("branch_id", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    before = per_branch.where(F.col("month") < lo).select("branch_id", F.col("net").alias("before"))
+    grid = (
+        months.join(per_branch.where(F.col("month") >= lo), ["branch_id", "month"], "left")
+        .join(before, "branch_id", "left")
+    )
+    w = Window.partitionBy("branch_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = nz(F.col("before")) + F.sum(nz(F.col("net"))).over(w)
+    out = grid.select(
+        "branch_id", "month", closing.alias("closing"), nz(F.col("inc")).alias("increase"),
+        nz(F.col("dec")).alias("decrease"),
+    )
+    return out.select(
+        "branch_id",
+        "month",
+        (F.col("closing") - F.col("increase") + F.col("decrease")).cast(MONEY).alias("opening"),
+        F.col("increase").cast(MONEY).alias("increase"),
+        F.col("decrease").cast(MONEY).alias("decrease"),
+        F.col("closing").cast(MONEY).alias("closing"),
+    )

@@ -337,3 +337,22 @@ def reserve_totals(
         nz(F.sum("charged")).cast(MONEY).alias("charged"),
         nz(F.sum("released")).cast(MONEY).alias("released"),
     )
+
+
+def reserve_movement_totals(agreements: DataFrame, movement: DataFrame) -> DataFrame:
+    """Form 808 bottom lines: the movement rows summed per branch, direction and base.
+
+    ``branch_id, direction, base, n_agreements, debt_effect, rate_effect,
+    fx_effect``.  One grouped aggregate over the movement rows, which carry at
+    most four rows per agreement.
+    """
+    return (
+        movement.join(agreements.select("agr_id", "branch_id"), "agr_id")
+        .groupBy("branch_id", "direction", "base")
+        .agg(
+            F.countDistinct("agr_id").alias("n_agreements"),
+            F.sum("debt_effect").cast(MONEY).alias("debt_effect"),
+            F.sum("rate_effect").cast(MONEY).alias("rate_effect"),
+            F.sum("fx_effect").cast(MONEY).alias("fx_effect"),
+        )
+    )

@@ -621,3 +621,31 @@ def default_probability_model(spark: SparkSession, root: str, as_of=None) -> Dat
         b.agreements, b.balance_moves, b.overdue_history, b.dues, b.collateral, _as_of(b, as_of)
     )
     return scores
+
+
+# --- added portfolio reports ------------------------------------------------------
+
+
+def reserve_movement_totals(spark: SparkSession, root: str, report_date=None, mode: int = 0) -> DataFrame:
+    """Form 808 totals per branch, direction and base."""
+    b = LoanBook(spark, root)
+    movement = reserves.reserve_movement(
+        b.agreements, b.balance_moves, b.loan_events, b.terms, b.fx_rates, _as_of(b, report_date), mode
+    )
+    return reserves.reserve_movement_totals(b.agreements, movement)
+
+
+def overdue_roll_forward(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Monthly opening, increase, decrease and closing overdue principal per branch."""
+    b = LoanBook(spark, root)
+    d = _as_of(b, None)
+    lo, hi = default_month_range(d)
+    return portfolio.overdue_roll_forward(
+        b.agreements, b.balance_moves, first or lo.replace(day=1), last or d.replace(day=1)
+    )
+
+
+def stale_collateral_valuations(spark: SparkSession, root: str, as_of=None, max_age_days: int = 365) -> DataFrame:
+    """Pledges of live agreements whose latest valuation is older than a year (or missing)."""
+    b = LoanBook(spark, root)
+    return collateral.stale_collateral_valuations(b.agreements, b.collateral, _as_of(b, as_of), max_age_days)
