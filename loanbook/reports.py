@@ -447,10 +447,38 @@ def payment_lookup(spark: SparkSession, root: str, trn_ids=None, uins=None) -> D
     return registers.payment_lookup(LoanBook(spark, root).postings, trn_ids, uins)
 
 
+# Matched agreements up to this many (about 8 bytes an id), and at most this
+# share of the book, are broadcast to filter the facts before the debt text is
+# computed; larger lists use the whole-book statement joined back, which needs
+# no broadcast.
+LETTER_FILTER_MAX_IDS = 2_000_000
+LETTER_FILTER_MAX_SHARE = 0.2
+
+
+def _letter_texts(b: LoanBook, mailing: DataFrame, d: dt.date) -> DataFrame:
+    """Debt texts of the agreements a mailing list matches.
+
+    The matched ids are counted first; when they are few, the movement,
+    event and schedule tables are semi-joined to them through a broadcast
+    (a map-side filter, so the per-agreement aggregates keep their partial
+    step), and only those agreements' statements are computed.
+    """
+    ids = registers.mailing_matches(b.agreements, b.borrowers, mailing).select("agr_id").distinct()
+    agreements, moves, events, dues = b.agreements, b.balance_moves, b.loan_events, b.dues
+    n_ids = ids.count()
+    if n_ids <= LETTER_FILTER_MAX_IDS and n_ids <= LETTER_FILTER_MAX_SHARE * agreements.count():
+        kept = F.broadcast(ids)
+        agreements, moves, events, dues = (
+            t.join(kept, "agr_id", "left_semi") for t in (agreements, moves, events, dues)
+        )
+    lines = statements.debt_statement(agreements, moves, events, dues, d)
+    return statements.debt_statement_text(agreements, lines)
+
+
 def mailing_list(spark: SparkSession, root: str, mailing: DataFrame, as_of=None) -> DataFrame:
     """Letters for an uploaded ``(agr_no, client_name)`` list, with address and debt text."""
     b = LoanBook(spark, root)
-    text = statements.debt_statement_text(b.agreements, _statement(b, _as_of(b, as_of)))
+    text = _letter_texts(b, mailing, _as_of(b, as_of))
     return registers.mailing_list(b.agreements, b.borrowers, mailing, text)
 
 
@@ -468,7 +496,7 @@ def postal_export_file(
     tables of this book.
     """
     b = LoanBook(spark, root)
-    text = statements.debt_statement_text(b.agreements, _statement(b, _as_of(b, as_of)))
+    text = _letter_texts(b, mailing, _as_of(b, as_of))
     export = registers.postal_export(b.agreements, b.borrowers, mailing, text)
     target = path or f"{output_root(spark, root)}/postal_export"
     registers.write_postal_file(export, target)
