@@ -2,36 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.common import MONEY, unique_rows
 
 
 def _arrivals(df: DataFrame, source: str, id_col: str, date_col: str, lag: int) -> DataFrame:
-    w = Window.partitionBy(id_col).orderBy("loaded_at")
-    rows = df.select(
-        id_col,
-        "loaded_at",
-        F.to_date("loaded_at").alias("load_day"),
-        F.col(date_col).alias("business_date"),
-        (F.row_number().over(w) == 1).alias("first"),
-    )
-    delay = F.datediff(F.col("load_day"), F.col("business_date"))
-    return rows.groupBy(F.lit(source).alias("source"), "load_day").agg(
+    """Per arrival day: rows, copies, late first arrivals and the largest delay.
+
+    Two grouped aggregates instead of a window: rows and delays per arrival
+    day straight from the feed, and each id's first arrival (its copies are
+    identical, so the earliest ``loaded_at`` and its business date suffice).
+    Copies of a day are its rows less the ids that first arrived that day.
+    """
+    load_day = F.to_date("loaded_at")
+    delay = F.datediff(load_day, F.col(date_col))
+    per_day = df.groupBy(load_day.alias("load_day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum(F.when(~F.col("first"), 1).otherwise(0)).cast("long").alias("n_copies"),
-        F.sum(F.when(F.col("first") & (delay > lag), 1).otherwise(0)).cast("long").alias("n_late"),
         F.max(F.greatest(delay, F.lit(0))).cast("int").alias("max_lag_days"),
     )
+    first = df.groupBy(id_col).agg(F.min(F.struct("loaded_at", F.col(date_col).alias("d"))).alias("f"))
+    first_day = F.to_date("f.loaded_at")
+    firsts = first.groupBy(first_day.alias("load_day")).agg(
+        F.count(F.lit(1)).alias("n_first"),
+        F.sum(F.when(F.datediff(first_day, F.col("f.d")) > lag, 1).otherwise(0)).cast("long").alias("n_late"),
+    )
+    return per_day.join(firsts, "load_day", "left").select(
+        F.lit(source).alias("source"),
+        "load_day",
+        "n_rows",
+        (F.col("n_rows") - F.coalesce("n_first", F.lit(0))).cast("long").alias("n_copies"),
+        F.coalesce("n_late", F.lit(0)).cast("long").alias("n_late"),
+        "max_lag_days",
+    )
 
 
 def late_arrival_report(moves: DataFrame, events: DataFrame, lag: int = 2) -> DataFrame:
-    """Per source and arrival day: rows, redelivered copies, late first arrivals, largest delay.
-
-    Rows of one id are copies, so the window by id holds only the copies of
-    a single movement or event.
-    """
+    """Per source and arrival day: rows, redelivered copies, late first arrivals, largest delay."""
     return _arrivals(moves, "balance_moves", "move_id", "move_date", lag).unionByName(
         _arrivals(events, "loan_events", "event_id", "event_date", lag)
     )
