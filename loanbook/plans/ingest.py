@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.common import materialize
-from loanbook.sources.sinks import append_new, overwrite_partitions, read_if_exists, row_key
+from loanbook.sources.sinks import append_new, overwrite_partitions, partitions_touched, read_if_exists, row_key
 from loanbook.sources.tables import SCHEMAS
 
 # Balance types the ledger may carry: principal, overdue principal, interest
@@ -182,8 +182,8 @@ def ingest_account_balances(raw: DataFrame, history_path: str, quarantine_path:
     )
     existing = read_if_exists(spark, history_path, ACCOUNT_HISTORY_SCHEMA)
     if existing is not None:
-        touched = valid.select("balance_month").distinct()
-        valid = existing.join(touched, "balance_month", "left_semi").unionByName(valid)
+        touched = partitions_touched(valid, "balance_month")
+        valid = existing.where(F.col("balance_month").isin(touched)).unionByName(valid)
     distinct_rows = valid.dropDuplicates()
     w = Window.partitionBy(*ACCOUNT_BALANCE_KEY).orderBy(
         F.col("closing").desc(),
@@ -248,8 +248,8 @@ def upsert_agreements(extracts: Sequence[DataFrame], table_path: str) -> DataFra
     existing = read_if_exists(spark, table_path, AGREEMENT_TABLE_SCHEMA)
     candidates = incoming
     if existing is not None:
-        touched = incoming.select("agr_bucket").distinct()
-        stored = existing.join(touched, "agr_bucket", "left_semi").withColumn("_source", F.lit(0))
+        touched = partitions_touched(incoming, "agr_bucket")
+        stored = existing.where(F.col("agr_bucket").isin(touched)).withColumn("_source", F.lit(0))
         candidates = stored.unionByName(incoming)
     w = Window.partitionBy("agr_id").orderBy(F.col("updated_at").desc_nulls_last(), F.col("_source"))
     current = candidates.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "_source")

@@ -44,6 +44,17 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | N
         raise
 
 
+def partitions_touched(rows: DataFrame, partition_col: str) -> list:
+    """The distinct partition values of ``rows``, collected to the driver.
+
+    Partition values are months, buckets or dates, so the list is bounded by
+    the calendar or the bucket count, not by the data.  Filtering a stored
+    table with ``isin`` on this list prunes its partitions at planning time,
+    whatever the size estimates say.
+    """
+    return [r[0] for r in rows.select(partition_col).distinct().collect()]
+
+
 def append_new(
     new_rows: DataFrame,
     path: str,
@@ -55,7 +66,7 @@ def append_new(
 
     ``new_rows`` is first reduced to one row per key.  A key always falls in
     one partition, so only the key columns of the partitions the new rows
-    touch are read back (pruned by the semi-join on the partition column) and
+    touch are read back (pruned at planning by their listed values) and
     anti-joined away.  Appends are staged and committed by the job, so
     replaying the same rows after a stop, or rerunning a whole load, adds
     nothing twice.  Key columns must not be NULL; use :func:`row_key` for
@@ -65,8 +76,8 @@ def append_new(
     fresh = new_rows.dropDuplicates(key_cols)
     existing = read_if_exists(spark, path, schema)
     if existing is not None:
-        touched = fresh.select(partition_col).distinct()
-        stored = existing.join(touched, partition_col, "left_semi").select(partition_col, *key_cols)
+        touched = partitions_touched(new_rows, partition_col)
+        stored = existing.where(F.col(partition_col).isin(touched)).select(partition_col, *key_cols)
         fresh = fresh.join(stored, [partition_col, *key_cols], "left_anti")
     (
         fresh.write.mode("append")
