@@ -59,6 +59,22 @@ def live_at(agreements: DataFrame, day) -> Column:
     )
 
 
+def within_months(df: DataFrame, month_col: str, first=None, last=None) -> DataFrame:
+    """Also bound the month partition column, when the table has one.
+
+    A table stored partitioned by month carries ``month_col`` (the first day
+    of the row's month); bounding it by the months of ``first`` and ``last``
+    lets Spark skip whole month folders.  Tables without it are unchanged.
+    """
+    if month_col not in df.columns:
+        return df
+    if first is not None:
+        df = df.where(F.col(month_col) >= F.trunc(as_date(first), "MM"))
+    if last is not None:
+        df = df.where(F.col(month_col) <= F.trunc(as_date(last), "MM"))
+    return df
+
+
 def first_of_month(col: Column) -> Column:
     return F.trunc(col, "MM")
 

@@ -13,12 +13,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.functions.common import MONEY, as_date, nz, unique_rows
+from loanbook.functions.common import MONEY, as_date, nz, unique_rows, within_months
 
 
 def moves_asof(moves: DataFrame, as_of, types: Sequence[int] | None = None) -> DataFrame:
     """Movements dated on or before ``as_of``, one per ``move_id``."""
-    m = moves.where(F.col("move_date") <= as_date(as_of))
+    m = within_months(moves, "move_month", last=as_of).where(F.col("move_date") <= as_date(as_of))
     if types is not None:
         m = m.where(F.col("balance_type").isin(list(types)))
     m = m.select("move_id", "agr_id", "part", "balance_type", "move_date", "amount")
@@ -27,7 +27,7 @@ def moves_asof(moves: DataFrame, as_of, types: Sequence[int] | None = None) -> D
 
 def events_asof(events: DataFrame, as_of, types: Sequence[int] | None = None) -> DataFrame:
     """Events dated on or before ``as_of``, one per ``event_id``."""
-    e = events.where(F.col("event_date") <= as_date(as_of))
+    e = within_months(events, "event_month", last=as_of).where(F.col("event_date") <= as_date(as_of))
     if types is not None:
         e = e.where(F.col("event_type").isin(list(types)))
     e = e.select("event_id", "agr_id", "event_type", "subtype", "event_date", "amount")

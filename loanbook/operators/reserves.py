@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.asof import latest
-from loanbook.functions.common import INTEREST_TYPES, MONEY, as_date, live_at, money, nz, unique_rows
+from loanbook.functions.common import INTEREST_TYPES, MONEY, as_date, live_at, money, nz, unique_rows, within_months
 from loanbook.functions.fx import daily_rates, rates_asof
 from loanbook.operators.accounts import agreement_links, latest_account_rows
 from loanbook.operators.ledger import balance_columns
@@ -186,8 +186,8 @@ def reserve_movement(
     periods = reserve_period(agreements, terms, fx, report_date, mode)
     per = periods.select("agr_id", "period_start", "period_end")
     b, e = report_period(report_date, mode)
-    moves = moves.where(F.col("move_date") <= F.lit(e))
-    events = events.where(F.col("event_date").between(F.lit(b), F.lit(e)))
+    moves = within_months(moves, "move_month", last=e).where(F.col("move_date") <= F.lit(e))
+    events = within_months(events, "event_month", b, e).where(F.col("event_date").between(F.lit(b), F.lit(e)))
     daily = (
         unique_rows(
             moves.where(F.col("balance_type").isin(list(INTEREST_TYPES))).select(
@@ -306,6 +306,7 @@ def reserve_totals(
     """One row ``charged, released`` over ``[begin, end]`` (postings: ``[begin, end)``)."""
     b, e = as_date(begin), as_date(end)
     live = agreements.where(live_at(agreements, e)).select("agr_id")
+    events = within_months(events, "event_month", b, e)
     ev = unique_rows(
         events.where(
             F.col("event_type").isin(list(RESERVE_EVENT_TYPES))
@@ -314,8 +315,9 @@ def reserve_totals(
         ).select("event_id", "agr_id", "event_type", "trn_id", "trn_sub"),
         ["event_id"],
     ).join(live, "agr_id", "left_semi")
-    post = unique_rows(postings, ["trn_id", "trn_sub"])
-    linked = ev.join(post.select("trn_id", "trn_sub", "amount"), ["trn_id", "trn_sub"]).select(
+    # A linked posting may be dated outside the window, so this leg reads all postings.
+    post = unique_rows(postings.select("trn_id", "trn_sub", "amount"), ["trn_id", "trn_sub"])
+    linked = ev.join(post, ["trn_id", "trn_sub"]).select(
         F.when(F.col("event_type").isin(list(charge_types)), F.col("amount")).alias("charged"),
         F.when(~F.col("event_type").isin(list(charge_types)), F.col("amount")).alias("released"),
     )
@@ -328,7 +330,12 @@ def reserve_totals(
         F.col("credit_account").startswith(RELEASE_ACCOUNT_PREFIX)
         & F.col("debit_account").startswith(RESERVE_ACCOUNT_PREFIX)
     )
-    direct = post.where(window & (charge | release)).select(
+    # Copies are identical, so the window and account tests can run before de-duplication
+    # and reach the scan (and the month folders, when postings are stored by month).
+    in_window = within_months(postings, "trn_month", b, e).where(window & (charge | release))
+    direct = unique_rows(
+        in_window.select("trn_id", "trn_sub", "debit_account", "credit_account", "amount"), ["trn_id", "trn_sub"]
+    ).select(
         F.when(charge, F.col("amount")).alias("charged"),
         F.when(release & ~charge, F.col("amount")).alias("released"),
     )

@@ -92,14 +92,49 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+# Month partition column of each fact table, for tables stored partitioned by
+# month (as the ingest jobs write them).
+MONTH_COLUMNS = {"balance_moves": "move_month", "loan_events": "event_month", "postings": "trn_month"}
+
+
+def _partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """Names of the ``column=value`` folders directly under ``path``; empty for a file.
+
+    One listing of the table's top folder through Hadoop's file system, so it
+    works for any storage Spark reads.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath) or fs.getFileStatus(hpath).isFile():
+        return []
+    names = set()
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and "=" in name and not name.startswith(("_", ".")):
+            names.add(name.split("=", 1)[0])
+    return sorted(names)
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: a parquet file or folder."""
     return os.path.join(root, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one extract with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one extract with its declared schema.
+
+    A fact table stored partitioned by month (a folder of ``move_month=...``
+    sub-folders, as the ingest jobs write it) is read with its month column
+    too, and the operators' date filters then also filter that column, so
+    Spark skips whole months.
+    """
+    path = table_path(root, name)
+    schema = SCHEMAS[name]
+    month = MONTH_COLUMNS.get(name)
+    if month and _partition_columns(spark, path) == [month]:
+        schema = f"{schema}, {month} DATE"
+    return spark.read.schema(schema).parquet(path)
 
 
 class LoanBook:
