@@ -30,13 +30,20 @@ from loanbook.operators import (
 )
 from loanbook.plans import default_model, ingest, jobs
 from loanbook.sources.sinks import output_root
-from loanbook.sources.tables import LoanBook, table_path
+from loanbook.sources.tables import LoanBook, latest_month, table_path
 from loanbook.streaming import feeds
 
 
 def business_date(book: LoanBook) -> dt.date:
-    """The book's business date: the latest movement date in the ledger."""
-    return book.balance_moves.agg(F.max("move_date")).first()[0]
+    """The book's business date: the latest movement date in the ledger.
+
+    For a ledger stored by month only the latest month folder is read.
+    """
+    moves = book.balance_moves
+    last = latest_month(book.spark, book.root, "balance_moves")
+    if last is not None:
+        moves = moves.where(F.col("move_month") == F.lit(last))
+    return moves.agg(F.max("move_date")).first()[0]
 
 
 def _as_of(book: LoanBook, as_of) -> dt.date:

@@ -7,6 +7,7 @@ silently re-typed numbers.  Money is ``decimal(22,2)``, rates ``decimal(12,6)``.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,6 +98,24 @@ SCHEMAS: dict[str, str] = {
 MONTH_COLUMNS = {"balance_moves": "move_month", "loan_events": "event_month", "postings": "trn_month"}
 
 
+def latest_month(spark: SparkSession, root: str, name: str):
+    """The latest month folder of a fact table stored by month, or None for a flat table."""
+    month = MONTH_COLUMNS.get(name)
+    path = table_path(root, name)
+    if not month or _partition_columns(spark, path) != [month]:
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{month}="
+    values = [
+        st.getPath().getName()[len(prefix):]
+        for st in fs.listStatus(hpath)
+        if st.isDirectory() and st.getPath().getName().startswith(prefix)
+    ]
+    return max(dt.date.fromisoformat(v) for v in values) if values else None
+
+
 def _partition_columns(spark: SparkSession, path: str) -> list[str]:
     """Names of the ``column=value`` folders directly under ``path``; empty for a file.
 

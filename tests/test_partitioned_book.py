@@ -59,3 +59,8 @@ def test_as_of_reads_skip_later_months(spark, books):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(move_month" in plan and "move_month#" in plan
     assert "<= 2015-03-01" in plan
+
+
+def test_business_date_reads_only_the_latest_month(spark, books):
+    flat, stored = books
+    assert reports.business_date(LoanBook(spark, stored)) == reports.business_date(LoanBook(spark, flat))
