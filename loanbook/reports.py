@@ -649,12 +649,19 @@ def failed_logon_bursts(
 # --- default model --------------------------------------------------------------
 
 
-def default_probability_model(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Learn from the book's history and score every live agreement's probability of default."""
+def default_probability_model(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+    """Learn from the book's history and score every live agreement's probability of default.
+
+    The fitted pipeline is saved under ``models/default_probability/<date>``
+    of the job tables, with its held-out measures beside it.
+    """
     b = LoanBook(spark, root)
-    scores, _ = default_model.default_probability(
-        b.agreements, b.balance_moves, b.overdue_history, b.dues, b.collateral, _as_of(b, as_of)
+    d = _as_of(b, as_of)
+    scores, model = default_model.default_probability(
+        b.agreements, b.balance_moves, b.overdue_history, b.dues, b.collateral, d
     )
+    base = out or output_root(spark, root)
+    default_model.save(model, f"{base}/models/default_probability/{d.isoformat()}")
     return scores
 
 
