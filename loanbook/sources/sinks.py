@@ -73,7 +73,10 @@ def append_new(
     whole-row keys over nullable columns.
     """
     spark = new_rows.sparkSession
-    fresh = new_rows.dropDuplicates(key_cols)
+    # Copies share their partition, so de-duplicating on (partition, key) is
+    # the same as on the key, and leaves the rows hashed the way the
+    # anti-join below needs them: one shuffle of the new rows, not two.
+    fresh = new_rows.dropDuplicates([partition_col, *key_cols])
     existing = read_if_exists(spark, path, schema)
     if existing is not None:
         touched = partitions_touched(new_rows, partition_col)
