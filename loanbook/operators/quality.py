@@ -46,27 +46,51 @@ def late_arrival_report(moves: DataFrame, events: DataFrame, lag: int = 2) -> Da
 
 
 def event_posting_reconciliation(events: DataFrame, postings: DataFrame) -> DataFrame:
-    """Events whose posting link is missing (``no link``), dangling, or differs in ``amount``."""
+    """Events whose posting link is missing (``no link``), dangling, or differs in ``amount``.
+
+    Events without a complete link never meet the postings: a fifth of all
+    events may lack one, and an outer join would hash every NULL key into
+    the same task.  Only fully linked events are joined.
+    """
     ev = unique_rows(
         events.select("event_id", "agr_id", "event_type", "amount", "trn_id", "trn_sub"), ["event_id"]
     )
     post = unique_rows(postings.select("trn_id", "trn_sub", "amount"), ["trn_id", "trn_sub"]).select(
-        "trn_id", "trn_sub", F.col("amount").alias("posting_amount"), F.lit(True).alias("found")
+        "trn_id", "trn_sub", F.col("amount").alias("posting_amount")
+    )
+    linked = F.col("trn_id").isNotNull() & F.col("trn_sub").isNotNull()
+    unmatched = ev.where(~linked).select(
+        "event_id",
+        "agr_id",
+        "event_type",
+        F.when(F.col("trn_id").isNull(), F.lit("no link")).otherwise(F.lit("dangling")).alias("status"),
+        "amount",
+        F.lit(None).cast(MONEY).alias("posting_amount"),
     )
-    j = ev.join(post, ["trn_id", "trn_sub"], "left")
-    status = (
-        F.when(F.col("trn_id").isNull(), F.lit("no link"))
-        .when(F.col("found").isNull(), F.lit("dangling"))
-        .when(F.col("posting_amount") != F.abs(F.col("amount")), F.lit("amount"))
+    joined = ev.where(linked).join(post, ["trn_id", "trn_sub"], "left")
+    status = F.when(F.col("posting_amount").isNull(), F.lit("dangling")).when(
+        F.col("posting_amount") != F.abs(F.col("amount")), F.lit("amount")
     )
-    return j.select(
+    matched = joined.select(
         "event_id",
         "agr_id",
         "event_type",
         status.alias("status"),
-        F.col("amount").cast(MONEY).alias("event_amount"),
+        "amount",
         F.when(status == "amount", F.col("posting_amount")).cast(MONEY).alias("posting_amount"),
-    ).where(F.col("status").isNotNull())
+    )
+    return (
+        unmatched.unionByName(matched)
+        .where(F.col("status").isNotNull())
+        .select(
+            "event_id",
+            "agr_id",
+            "event_type",
+            "status",
+            F.col("amount").cast(MONEY).alias("event_amount"),
+            "posting_amount",
+        )
+    )
 
 
 def account_turnover_by_month(postings: DataFrame) -> DataFrame:
