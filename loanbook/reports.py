@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,20 +31,34 @@ from loanbook.operators import (
 )
 from loanbook.plans import default_model, ingest, jobs
 from loanbook.sources.sinks import output_root
-from loanbook.sources.tables import LoanBook, latest_month, table_path
+from loanbook.sources.tables import LoanBook, latest_month, modification_time, table_path
 from loanbook.streaming import feeds
 
 
+_BUSINESS_DATES: dict[tuple, dt.date] = {}
+
+
 def business_date(book: LoanBook) -> dt.date:
     """The book's business date: the latest movement date in the ledger.
 
-    For a ledger stored by month only the latest month folder is read.
+    For a ledger stored by month only the latest month folder is read.  The
+    answer is remembered for the ledger's path and modification time, so
+    reports run one after another do not scan the ledger again, while a
+    reloaded ledger is read afresh.
     """
+    path = table_path(book.root, "balance_moves")
+    stamp = modification_time(book.spark, path)
+    key = (os.path.abspath(path), stamp)
+    if stamp and key in _BUSINESS_DATES:
+        return _BUSINESS_DATES[key]
     moves = book.balance_moves
     last = latest_month(book.spark, book.root, "balance_moves")
     if last is not None:
         moves = moves.where(F.col("move_month") == F.lit(last))
-    return moves.agg(F.max("move_date")).first()[0]
+    day = moves.agg(F.max("move_date")).first()[0]
+    if stamp:
+        _BUSINESS_DATES[key] = day
+    return day
 
 
 def _as_of(book: LoanBook, as_of) -> dt.date:

@@ -116,6 +116,16 @@ def latest_month(spark: SparkSession, root: str, name: str):
     return max(dt.date.fromisoformat(v) for v in values) if values else None
 
 
+def modification_time(spark: SparkSession, path: str) -> int:
+    """Last modification time of ``path`` in milliseconds (0 when the storage keeps none)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return 0
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
 def _partition_columns(spark: SparkSession, path: str) -> list[str]:
     """Names of the ``column=value`` folders directly under ``path``; empty for a file.
 
