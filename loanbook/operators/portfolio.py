@@ -18,7 +18,8 @@ from loanbook.functions.fx import daily_rates, rates_asof
 from loanbook.operators.accounts import balances_in_roubles
 from loanbook.operators.collateral import collateral_value
 from loanbook.operators.delinquency import agreement_lineage, monthly_overdue_days, overdue_days
-from loanbook.operators.ledger import balance_columns, moves_asof
+from loanbook.operators.ledger import balance_columns, moves_asof, premium_discount_balance
+from loanbook.operators.statements import purchased_flag
 
 # Overdue-day buckets: label and inclusive lower bound.
 OVERDUE_BUCKETS = (("0", 0), ("1-30", 1), ("31-60", 31), ("61-90", 61), ("91+", 91))
@@ -403,3 +404,62 @@ def overdue_roll_forward(agreements: DataFrame, moves: DataFrame, first_month, l
         F.col("decrease").cast(MONEY).alias("decrease"),
         F.col("closing").cast(MONEY).alias("closing"),
     )
+
+
+def fee_income_by_month(agreements: DataFrame, dues: DataFrame) -> DataFrame:
+    """Regular fee charges per due month, branch and fee, with what was paid and what remains.
+
+    ``month, branch_id, fee_id, n_dues, charged, paid, unpaid``: over the
+    schedule's regular (``R``) fee rows, ``charged`` sums ``total``, ``paid``
+    sums ``paid`` (NULL as 0) and ``unpaid`` sums each row's positive
+    remainder.  Rows are summed per agreement before the join to branches.
+    """
+    fees = dues.where((F.col("item") == "FEE") & (F.col("row_type") == "R")).select(
+        "agr_id", "fee_id", F.trunc("due_date", "MM").alias("month"), "total", "paid"
+    )
+    per_agr = fees.groupBy("agr_id", "fee_id", "month").agg(
+        F.count(F.lit(1)).alias("n_dues"),
+        F.sum("total").alias("charged"),
+        F.sum(nz(F.col("paid"))).alias("paid"),
+        F.sum(F.greatest(F.col("total") - nz(F.col("paid")), F.lit(0))).alias("unpaid"),
+    )
+    return (
+        per_agr.join(agreements.select("agr_id", "branch_id"), "agr_id")
+        .groupBy("month", "branch_id", "fee_id")
+        .agg(
+            F.sum("n_dues").alias("n_dues"),
+            F.sum("charged").cast(MONEY).alias("charged"),
+            F.sum("paid").cast(MONEY).alias("paid"),
+            F.sum("unpaid").cast(MONEY).alias("unpaid"),
+        )
+    )
+
+
+def cession_portfolio_summary(
+    agreements: DataFrame, moves: DataFrame, events: DataFrame, as_of, seller_marker: str = "КПК"
+) -> DataFrame:
+    """Purchased loans per seller and signing quarter: count, principal and remaining premium/discount.
+
+    A loan is purchased when it is a cession or its index code is ``цс``; the
+    seller is ``marker`` when the agreement number contains
+    ``seller_marker``, else ``other``.  ``principal`` sums balance types 1
+    and 5 at the date; ``premium_discount`` sums the remaining balances of
+    all premium and discount buckets at the date.
+    """
+    bought = agreements.where(purchased_flag()).select(
+        "agr_id",
+        F.when(F.col("agr_no").contains(seller_marker), F.lit("marker")).otherwise(F.lit("other")).alias("seller"),
+        F.trunc("sign_date", "quarter").alias("sign_quarter"),
+    )
+    principal = balance_columns(moves, as_of, {"principal": [1, 5]})
+    remaining = premium_discount_balance(events, as_of).groupBy("agr_id").agg(F.sum("balance").alias("pd"))
+    return (
+        bought.join(principal, "agr_id", "left")
+        .join(remaining, "agr_id", "left")
+        .groupBy("seller", "sign_quarter")
+        .agg(
+            F.count(F.lit(1)).alias("n_agreements"),
+            nz(F.sum("principal")).cast(MONEY).alias("principal"),
+            nz(F.sum("pd")).cast(MONEY).alias("premium_discount"),
+        )
+    )

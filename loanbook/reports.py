@@ -706,3 +706,15 @@ def stale_collateral_valuations(spark: SparkSession, root: str, as_of=None, max_
     """Pledges of live agreements whose latest valuation is older than a year (or missing)."""
     b = LoanBook(spark, root)
     return collateral.stale_collateral_valuations(b.agreements, b.collateral, _as_of(b, as_of), max_age_days)
+
+
+def fee_income_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Regular fee charges, payments and remainders per due month, branch and fee."""
+    b = LoanBook(spark, root)
+    return portfolio.fee_income_by_month(b.agreements, b.dues)
+
+
+def cession_portfolio_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Purchased loans per seller and signing quarter with principal and remaining premium/discount."""
+    b = LoanBook(spark, root)
+    return portfolio.cession_portfolio_summary(b.agreements, b.balance_moves, b.loan_events, _as_of(b, as_of))

@@ -14,7 +14,7 @@ REPORTS = [
     "balances_in_roubles", "borrower_groups", "certificate_party", "client_account_balance",
     "collateral_attributes", "collateral_coverage", "collateral_summary", "currency_exposure",
     "debt_certificate", "debt_statement", "debt_statement_text", "delinquency_buckets_by_branch",
-    "discount_terms", "dues_collection_by_month", "effective_rate", "event_posting_reconciliation",
+    "cession_portfolio_summary", "discount_terms", "dues_collection_by_month", "fee_income_by_month", "effective_rate", "event_posting_reconciliation",
     "event_totals", "extract_fields", "fee_rate_loading", "fee_summary", "full_rate", "fx_daily_rates",
     "guarantee_report", "interest_days_past_due", "interest_on_accounts", "late_arrival_report",
     "limit_close_date", "linked_account_balance", "linked_payment_position", "loan_balances_asof",
