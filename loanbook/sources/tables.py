@@ -176,8 +176,13 @@ class LoanBook:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._tables: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
+            # One listing of the table folder per book, however often a report reads it.
+            tables = self.__dict__.setdefault("_tables", {})
+            if name not in tables:
+                tables[name] = read_table(self.spark, self.root, name)
+            return tables[name]
         raise AttributeError(name)
