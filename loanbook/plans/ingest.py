@@ -251,7 +251,14 @@ def upsert_agreements(extracts: Sequence[DataFrame], table_path: str) -> DataFra
         touched = partitions_touched(incoming, "agr_bucket")
         stored = existing.where(F.col("agr_bucket").isin(touched)).withColumn("_source", F.lit(0))
         candidates = stored.unionByName(incoming)
-    w = Window.partitionBy("agr_id").orderBy(F.col("updated_at").desc_nulls_last(), F.col("_source"))
+    # Two different rows of one extract with the same id and time are ordered
+    # by status, then number, so a rerun always keeps the same one.
+    w = Window.partitionBy("agr_id").orderBy(
+        F.col("updated_at").desc_nulls_last(),
+        F.col("_source"),
+        F.col("status").desc_nulls_last(),
+        F.col("agr_no").asc_nulls_last(),
+    )
     current = candidates.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "_source")
     if existing is not None:
         current = materialize(current)
