@@ -111,6 +111,28 @@ def chosen_address_type(type_offset: int = 0) -> Column:
     return choice
 
 
+MAILING_UPLOAD_SCHEMA = "agr_no STRING, client_name STRING"
+
+
+def read_mailing_upload(spark, path: str, sep: str = ";", header: bool = True) -> DataFrame:
+    """An uploaded mailing list file: ``agr_no`` and ``client_name`` per line, kept byte for byte.
+
+    Matching is exact, so the reader keeps leading and trailing blanks and
+    case as written; empty fields stay empty strings rather than NULL.
+    """
+    return (
+        spark.read.schema(MAILING_UPLOAD_SCHEMA)
+        .option("sep", sep)
+        .option("header", header)
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", None)
+        .option("emptyValue", "")
+        .csv(path)
+    )
+
+
 def mailing_matches(agreements: DataFrame, borrowers: DataFrame, mailing: DataFrame) -> DataFrame:
     """Uploaded ``(agr_no, client_name)`` rows matched exactly to agreements and borrowers.
 

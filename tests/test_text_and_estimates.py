@@ -117,3 +117,26 @@ def test_borrower_groups_join_a_long_chain_in_few_rounds(spark):
            portfolio.borrower_groups(agreements, col, moves, dt.date(2016, 1, 1), max_rounds=12).collect()}
     assert got[n] == (1, n) and got[1] == (1, n)
     assert got[n + 1] == (n + 1, 1)
+
+
+def test_uploaded_list_is_read_as_written_and_matched_exactly(spark, tmp_path):
+    from loanbook.operators import registers
+
+    book = LoanBook(spark, sf_dir("sf0.01"))
+    a = book.agreements.join(book.borrowers, "client_id").select("agr_no", "name").orderBy("agr_no").first()
+    # Made-up upload: one exact row, the same name with a trailing blank, and the same upper-cased.
+    path = tmp_path / "upload.csv"
+    path.write_text(
+        "agr_no;client_name\n" f"{a.agr_no};{a.name}\n" f"{a.agr_no};{a.name} \n" f"{a.agr_no};{a.name.upper()}\n",
+        encoding="utf-8",
+    )
+    upload = registers.read_mailing_upload(spark, str(path))
+    assert [r.client_name for r in upload.collect()] == [a.name, a.name + " ", a.name.upper()]
+    matched = registers.mailing_matches(book.agreements, book.borrowers, upload)
+    same = (
+        book.agreements.join(book.borrowers, "client_id")
+        .where((F.col("agr_no") == a.agr_no) & (F.col("name") == a.name))
+        .count()
+    )
+    expected = 1 + (a.name.upper() == a.name)
+    assert matched.count() == expected * same
