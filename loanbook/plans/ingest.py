@@ -133,9 +133,17 @@ def load(raw: DataFrame, spec: IngestSpec, clean_path: str, quarantine_path: str
     batches are harmless.
     """
     valid, invalid = split_valid(raw, spec)
-    append_new(valid, clean_path, spec.clean_schema, spec.month_col, list(spec.keys))
+    # One pass over the new rows lists both the months valid rows fall in and
+    # the reasons invalid rows carry; the two appends prune the stored tables by them.
+    tagged = raw.select(
+        reason_column(spec.rules).alias(QUARANTINE_REASON), F.trunc(spec.date_col, "MM").alias("_month")
+    )
+    kinds = tagged.groupBy(QUARANTINE_REASON, "_month").count().collect()
+    months = sorted({r["_month"] for r in kinds if r[QUARANTINE_REASON] is None})
+    reasons = sorted({r[QUARANTINE_REASON] for r in kinds if r[QUARANTINE_REASON] is not None})
+    append_new(valid, clean_path, spec.clean_schema, spec.month_col, list(spec.keys), touched=months)
     bad = invalid.withColumn(ROW_KEY, row_key(invalid.columns))
-    append_new(bad, quarantine_path, spec.quarantine_schema, QUARANTINE_REASON, [ROW_KEY])
+    append_new(bad, quarantine_path, spec.quarantine_schema, QUARANTINE_REASON, [ROW_KEY], touched=reasons)
 
 
 def ingest(raw: DataFrame, spec: IngestSpec, clean_path: str, quarantine_path: str) -> DataFrame:

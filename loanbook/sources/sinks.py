@@ -61,9 +61,13 @@ def append_new(
     schema: str,
     partition_col: str,
     key_cols: list[str],
+    touched: list | None = None,
 ) -> None:
     """Append the rows of ``new_rows`` whose key the table at ``path`` lacks.
 
+    ``touched`` lists the partition values of ``new_rows`` when the caller
+    already knows them (saving a pass over the new rows).
+
     ``new_rows`` is first reduced to one row per key.  A key always falls in
     one partition, so only the key columns of the partitions the new rows
     touch are read back (pruned at planning by their listed values) and
@@ -79,7 +83,8 @@ def append_new(
     fresh = new_rows.dropDuplicates([partition_col, *key_cols])
     existing = read_if_exists(spark, path, schema)
     if existing is not None:
-        touched = partitions_touched(new_rows, partition_col)
+        if touched is None:
+            touched = partitions_touched(new_rows, partition_col)
         stored = existing.where(F.col(partition_col).isin(touched)).select(partition_col, *key_cols)
         fresh = fresh.join(stored, [partition_col, *key_cols], "left_anti")
     (
