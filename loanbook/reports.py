@@ -98,69 +98,83 @@ def default_month_range(d: dt.date, months: int = 12) -> tuple[dt.date, dt.date]
 
 
 def loan_balances_asof(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Ledger balance per agreement and balance type at ``as_of``."""
     b = LoanBook(spark, root)
     return ledger.loan_balances_asof(b.balance_moves, _as_of(b, as_of))
 
 
 def event_totals(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Event amounts per agreement, event type and subtype up to ``as_of``."""
     b = LoanBook(spark, root)
     return ledger.event_totals(b.loan_events, _as_of(b, as_of))
 
 
 def premium_discount_balance(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Remaining purchased-loan premium or discount per agreement and bucket at ``as_of``."""
     b = LoanBook(spark, root)
     return ledger.premium_discount_balance(b.loan_events, _as_of(b, as_of))
 
 
 def premium_discount_detail(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The premium and discount balances split into their two sub-buckets."""
     b = LoanBook(spark, root)
     return ledger.premium_discount_detail(b.loan_events, _as_of(b, as_of))
 
 
 def terms_asof(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Latest value of every condition per agreement, term, tranche and fee at ``as_of``."""
     b = LoanBook(spark, root)
     return terms.terms_asof(b.terms, _as_of(b, as_of))
 
 
 def discount_terms(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Discount type, premium rate and discount rate of each agreement at ``as_of``."""
     b = LoanBook(spark, root)
     return terms.discount_terms(b.agreements, b.terms, _as_of(b, as_of))
 
 
 def full_rate(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Full cost-of-credit percentage of each agreement at ``as_of``."""
     b = LoanBook(spark, root)
     return terms.full_rate(b.agreements, b.terms, _as_of(b, as_of))
 
 
 def limit_close_date(spark: SparkSession, root: str) -> DataFrame:
+    """Date each credit limit was last set to zero, else the agreement end date."""
     b = LoanBook(spark, root)
     return terms.limit_close_date(b.agreements, b.terms)
 
 
 def purpose_class(spark: SparkSession, root: str) -> DataFrame:
+    """Lending purpose class of each agreement."""
     return terms.purpose_class(LoanBook(spark, root).agreements)
 
 
 def fee_rate_loading(spark: SparkSession, root: str, as_of=None, include_end: int = 0) -> DataFrame:
+    """Fees of each agreement as annual percentage points added to its rate."""
     b = LoanBook(spark, root)
     return terms.fee_rate_loading(b.agreements, b.terms, _as_of(b, as_of), include_end)
 
 
 def effective_rate(spark: SparkSession, root: str, as_of=None, include_end: int = 0) -> DataFrame:
+    """Base, overdue-day, floating and discount rates plus the fee loading."""
     b = LoanBook(spark, root)
     return terms.effective_rate(b.agreements, b.terms, _as_of(b, as_of), include_end)
 
 
 def overdue_rate(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Overdue rate at ``as_of`` from each agreement's highest tranche."""
     b = LoanBook(spark, root)
     return terms.overdue_rate(b.agreements, b.terms, b.balance_moves, _as_of(b, as_of))
 
 
 def agreement_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Each agreement with itself and every ancestor, with the depth."""
     return delinquency.agreement_lineage(LoanBook(spark, root).agreements)
 
 
 def extract_fields(spark: SparkSession, root: str, keys=registers.DETAIL_KEYS) -> DataFrame:
+    """Payment-detail ``key=value`` fields of each posting as one column per key."""
     return registers.extract_fields(LoanBook(spark, root).postings, keys)
 
 
@@ -168,26 +182,31 @@ def extract_fields(spark: SparkSession, root: str, keys=registers.DETAIL_KEYS) -
 
 
 def account_balances_asof(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Latest closing balance and payment position of every account, with its rouble value."""
     b = LoanBook(spark, root)
     return accounts.account_balances_asof(b.account_balances, b.fx_rates, _as_of(b, as_of))
 
 
 def linked_payment_position(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Payment position of each agreement's main and extra accounts, in agreement currency."""
     b = LoanBook(spark, root)
     return accounts.linked_payment_position(b.agreements, b.account_balances, b.fx_rates, _as_of(b, as_of))
 
 
 def linked_account_balance(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Closing balance of each agreement's main and extra accounts, in agreement currency."""
     b = LoanBook(spark, root)
     return accounts.linked_account_balance(b.agreements, b.account_balances, b.fx_rates, _as_of(b, as_of))
 
 
 def client_account_balance(spark: SparkSession, root: str, as_of=None, currency: str = "RUR") -> DataFrame:
+    """Positive balances of each client's open current accounts, in ``currency``."""
     b = LoanBook(spark, root)
     return accounts.client_account_balance(b.account_balances, b.fx_rates, _as_of(b, as_of), currency)
 
 
 def interest_on_accounts(spark: SparkSession, root: str, as_of=None, ces=None) -> DataFrame:
+    """Rouble balance of each agreement's interest accounts, net of purchase premium."""
     b = LoanBook(spark, root)
     return accounts.interest_on_accounts(
         b.agreements, b.account_balances, b.fx_rates, b.terms, _as_of(b, as_of), ces
@@ -195,6 +214,7 @@ def interest_on_accounts(spark: SparkSession, root: str, as_of=None, ces=None) -
 
 
 def principal_on_accounts(spark: SparkSession, root: str, as_of=None, ces=None) -> DataFrame:
+    """Rouble balance of each agreement's tranche loan accounts, net of purchase premium."""
     b = LoanBook(spark, root)
     return accounts.principal_on_accounts(
         b.agreements, b.account_balances, b.fx_rates, b.terms, _as_of(b, as_of), ces
@@ -202,6 +222,7 @@ def principal_on_accounts(spark: SparkSession, root: str, as_of=None, ces=None)
 
 
 def overdue_principal_on_accounts(spark: SparkSession, root: str, as_of=None, ces=None) -> DataFrame:
+    """Rouble balance of each agreement's overdue principal accounts, net of purchase premium."""
     b = LoanBook(spark, root)
     return accounts.overdue_principal_on_accounts(
         b.agreements, b.account_balances, b.fx_rates, b.terms, _as_of(b, as_of), ces
@@ -209,6 +230,7 @@ def overdue_principal_on_accounts(spark: SparkSession, root: str, as_of=None, ce
 
 
 def balances_in_roubles(spark: SparkSession, root: str, as_of=None, target: str = "USD") -> DataFrame:
+    """Principal in agreement currency, in roubles and in ``target`` at ``as_of``."""
     b = LoanBook(spark, root)
     return accounts.balances_in_roubles(b.agreements, b.balance_moves, b.fx_rates, _as_of(b, as_of), target)
 
@@ -217,6 +239,7 @@ def balances_in_roubles(spark: SparkSession, root: str, as_of=None, target: str
 
 
 def overdue_episodes(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Overdue episodes opened by ``as_of`` with closing date and amounts."""
     b = LoanBook(spark, root)
     return delinquency.overdue_episodes(b.overdue_history, _as_of(b, as_of))
 
@@ -224,6 +247,7 @@ def overdue_episodes(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def overdue_days(
     spark: SparkSession, root: str, as_of=None, kinds="AI", period=180, mode="ALL", incl="0"
 ) -> DataFrame:
+    """Distinct overdue days of each agreement and its ancestors in the look-back window."""
     b = LoanBook(spark, root)
     return delinquency.overdue_days(
         b.agreements, b.overdue_history, _as_of(b, as_of), kinds, period, mode, incl
@@ -231,6 +255,7 @@ def overdue_days(
 
 
 def monthly_overdue_days(spark: SparkSession, root: str, first_month_end=None, last=None) -> DataFrame:
+    """Overdue days of each agreement at every month end of a range (default: twelve months)."""
     b = LoanBook(spark, root)
     lo, hi = default_month_range(_as_of(b, None))
     return delinquency.monthly_overdue_days(
@@ -239,21 +264,25 @@ def monthly_overdue_days(spark: SparkSession, root: str, first_month_end=None, l
 
 
 def max_continuous_overdue(spark: SparkSession, root: str, as_of=None, include_end: int = 0) -> DataFrame:
+    """Longest single overdue episode of each agreement and its ancestors, in days."""
     b = LoanBook(spark, root)
     return delinquency.max_continuous_overdue(b.agreements, b.overdue_history, _as_of(b, as_of), include_end)
 
 
 def overdue_amount(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Open overdue amount of each agreement plus its unpaid fines."""
     b = LoanBook(spark, root)
     return delinquency.overdue_amount(b.agreements, b.overdue_history, b.dues, _as_of(b, as_of))
 
 
 def allocate_overdue(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Overdue principal spread over each agreement's tranches, newest first."""
     b = LoanBook(spark, root)
     return delinquency.allocate_overdue(b.balance_moves, _as_of(b, as_of))
 
 
 def interest_days_past_due(spark: SparkSession, root: str, as_of=None, flag: int = 0) -> DataFrame:
+    """Age of each agreement's oldest unpaid interest, with purchased-loan rules."""
     b = LoanBook(spark, root)
     return delinquency.interest_days_past_due(
         b.agreements, b.dues, b.loan_events, b.overdue_history, _as_of(b, as_of), flag
@@ -264,6 +293,7 @@ def interest_days_past_due(spark: SparkSession, root: str, as_of=None, flag: int
 
 
 def weighted_reserve(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Each loan account's share of its agreement's loss reserve at ``as_of``."""
     b = LoanBook(spark, root)
     return reserves.weighted_reserve(
         b.agreements, b.balance_moves, b.terms, b.fx_rates, b.account_balances, _as_of(b, as_of)
@@ -271,11 +301,13 @@ def weighted_reserve(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def reserve_period(spark: SparkSession, root: str, report_date=None, mode: int = 0) -> DataFrame:
+    """Live agreements of the reporting period with rates and coefficients at both ends."""
     b = LoanBook(spark, root)
     return reserves.reserve_period(b.agreements, b.terms, b.fx_rates, _as_of(b, report_date), mode)
 
 
 def reserve_movement(spark: SparkSession, root: str, report_date=None, mode: int = 0) -> DataFrame:
+    """Form 808 rows: reserve change split into debt, rate and exchange-rate effects."""
     b = LoanBook(spark, root)
     return reserves.reserve_movement(
         b.agreements, b.balance_moves, b.loan_events, b.terms, b.fx_rates, _as_of(b, report_date), mode
@@ -283,6 +315,7 @@ def reserve_movement(spark: SparkSession, root: str, report_date=None, mode: int
 
 
 def reserve_totals(spark: SparkSession, root: str, begin=None, end=None) -> DataFrame:
+    """Reserve charged and released over a period (default: the last reported quarter)."""
     b = LoanBook(spark, root)
     if begin is None or end is None:
         begin, end = reserves.report_period(_as_of(b, None), 0)
@@ -297,21 +330,25 @@ def _statement(b: LoanBook, d) -> DataFrame:
 
 
 def debt_statement(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Numbered non-zero debt lines of every agreement at ``as_of`` (the flagship report)."""
     b = LoanBook(spark, root)
     return _statement(b, _as_of(b, as_of))
 
 
 def debt_statement_text(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Each agreement's debt statement folded into one letter text."""
     b = LoanBook(spark, root)
     return statements.debt_statement_text(b.agreements, _statement(b, _as_of(b, as_of)))
 
 
 def debt_certificate(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Certificate total of each agreement and which sentence applies."""
     b = LoanBook(spark, root)
     return statements.debt_certificate(b.agreements, b.borrowers, _statement(b, _as_of(b, as_of)))
 
 
 def certificate_party(spark: SparkSession, root: str) -> DataFrame:
+    """Borrower and agreement details for the certificate, with the cession notice form."""
     b = LoanBook(spark, root)
     return statements.certificate_party(b.agreements, b.borrowers)
 
@@ -334,21 +371,25 @@ def certificate_signatory(
 
 
 def collateral_summary(spark: SparkSession, root: str, as_of=None, kind=-1) -> DataFrame:
+    """Text list of each agreement's collateral valued above zero at ``as_of``."""
     b = LoanBook(spark, root)
     return collateral.collateral_summary(b.agreements, b.collateral, b.borrowers, _as_of(b, as_of), kind)
 
 
 def fee_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Text list of each agreement's fees with period, rate and this month's charge."""
     b = LoanBook(spark, root)
     return collateral.fee_summary(b.agreements, b.dues, b.terms, _as_of(b, as_of))
 
 
 def collateral_attributes(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Vehicle attributes of each collateral item at ``as_of`` as one text."""
     b = LoanBook(spark, root)
     return collateral.collateral_attributes(b.collateral, _as_of(b, as_of))
 
 
 def guarantee_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Organisation agreements with up to five guarantee accounts, balances and guarantors."""
     b = LoanBook(spark, root)
     return collateral.guarantee_report(
         b.agreements, b.borrowers, b.collateral, b.account_balances, _as_of(b, as_of)
@@ -359,6 +400,7 @@ def guarantee_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def active_agreements(spark: SparkSession, root: str) -> DataFrame:
+    """Agreements in active status."""
     return registers.active_agreements(LoanBook(spark, root).agreements)
 
 
@@ -371,6 +413,7 @@ def borrower_register_export(spark: SparkSession, root: str, path: str | None =
 
 
 def logon_audit(spark: SparkSession, root: str, start=None, end=None, users=(), hosts=()) -> DataFrame:
+    """LOGON rows strictly between ``start`` and ``end``, less listed users and hosts."""
     return registers.logon_audit(LoanBook(spark, root).logons, start, end, users, hosts)
 
 
@@ -378,6 +421,7 @@ def logon_audit(spark: SparkSession, root: str, start=None, end=None, users=(),
 
 
 def delinquency_buckets_by_branch(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Live agreements and principal per branch and overdue-day bucket."""
     b = LoanBook(spark, root)
     return portfolio.delinquency_buckets_by_branch(
         b.agreements, b.balance_moves, b.overdue_history, _as_of(b, as_of)
@@ -385,12 +429,14 @@ def delinquency_buckets_by_branch(spark: SparkSession, root: str, as_of=None) ->
 
 
 def roll_rate_matrix(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Month-to-month transitions between overdue-day buckets."""
     b = LoanBook(spark, root)
     lo, hi = default_month_range(_as_of(b, None))
     return portfolio.roll_rate_matrix(b.agreements, b.overdue_history, first or lo, last or hi)
 
 
 def vintage_delinquency(spark: SparkSession, root: str, last=None) -> DataFrame:
+    """Share of agreements past 30 overdue days by signing quarter and months on book."""
     b = LoanBook(spark, root)
     return portfolio.vintage_delinquency(
         b.agreements, b.overdue_history, last or last_month_end(_as_of(b, None))
@@ -398,6 +444,7 @@ def vintage_delinquency(spark: SparkSession, root: str, last=None) -> DataFrame:
 
 
 def top_borrower_exposure(spark: SparkSession, root: str, as_of=None, k: int = 20) -> DataFrame:
+    """The ``k`` borrowers with the largest rouble exposure over live agreements."""
     b = LoanBook(spark, root)
     return portfolio.top_borrower_exposure(
         b.agreements, b.balance_moves, b.fx_rates, b.borrowers, _as_of(b, as_of), k
@@ -405,36 +452,43 @@ def top_borrower_exposure(spark: SparkSession, root: str, as_of=None, k: int = 2
 
 
 def collateral_coverage(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Pledged collateral value over principal for each live agreement."""
     b = LoanBook(spark, root)
     return portfolio.collateral_coverage(b.agreements, b.balance_moves, b.collateral, _as_of(b, as_of))
 
 
 def currency_exposure(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Live-book principal per currency, in currency and in roubles."""
     b = LoanBook(spark, root)
     return portfolio.currency_exposure(b.agreements, b.balance_moves, b.fx_rates, _as_of(b, as_of))
 
 
 def dues_collection_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled and paid amounts per due month and item, with the collection ratio."""
     return portfolio.dues_collection_by_month(LoanBook(spark, root).dues)
 
 
 def approx_distinct_borrowers_by_branch(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Approximate distinct borrowers with live agreements per branch."""
     b = LoanBook(spark, root)
     return portfolio.approx_distinct_borrowers_by_branch(b.agreements, _as_of(b, as_of))
 
 
 def approx_debt_quantiles_by_branch(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Approximate principal quartiles and 99th percentile per branch."""
     b = LoanBook(spark, root)
     return portfolio.approx_debt_quantiles_by_branch(b.agreements, b.balance_moves, _as_of(b, as_of))
 
 
 def fx_daily_rates(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Rate of every currency for every day of a range, carried over non-workdays."""
     b = LoanBook(spark, root)
     d = _as_of(b, None)
     return portfolio.fx_daily_rates(b.fx_rates, first or d.replace(month=1, day=1), last or d)
 
 
 def borrower_groups(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Connected groups of borrowers through pledgers and guarantors, with group principal."""
     b = LoanBook(spark, root)
     return portfolio.borrower_groups(b.agreements, b.collateral, b.balance_moves, _as_of(b, as_of))
 
@@ -443,20 +497,24 @@ def borrower_groups(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, root: str, lag: int = 2) -> DataFrame:
+    """Rows, repeated deliveries and late first arrivals per source and arrival day."""
     b = LoanBook(spark, root)
     return quality.late_arrival_report(b.balance_moves, b.loan_events, lag)
 
 
 def event_posting_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Events whose posting link is missing, dangling or differs in amount."""
     b = LoanBook(spark, root)
     return quality.event_posting_reconciliation(b.loan_events, b.postings)
 
 
 def account_turnover_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Debit and credit turnover of every account per month."""
     return quality.account_turnover_by_month(LoanBook(spark, root).postings)
 
 
 def tranche_remainder(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Undrawn limit of each agreement over its tranches at ``as_of``."""
     b = LoanBook(spark, root)
     return portfolio.tranche_remainder(b.agreements, b.balance_moves, b.terms, _as_of(b, as_of))
 
@@ -505,6 +563,7 @@ def mailing_list(spark: SparkSession, root: str, mailing: DataFrame, as_of=None)
 
 
 def missing_addresses(spark: SparkSession, root: str, mailing: DataFrame) -> DataFrame:
+    """Mailing rows whose chosen address is absent or has no settlement, street or house."""
     b = LoanBook(spark, root)
     return registers.missing_addresses(b.agreements, b.borrowers, mailing)
 
