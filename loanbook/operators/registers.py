@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.common import unique_rows
+from loanbook.sources.sinks import run_folder
 
 
 def address_of(addr_type, field: str | None = None) -> Column:
@@ -87,14 +88,16 @@ def borrower_register(agreements: DataFrame, borrowers: DataFrame) -> DataFrame:
     )
 
 
-def write_register(register: DataFrame, path: str) -> None:
-    """Write the sorted register as CSV with a header, replacing an earlier export at ``path``.
+def write_register(register: DataFrame, path: str) -> str:
+    """Write the sorted register as CSV with a header into a new run folder under ``path``.
 
     The register is globally sorted, so Spark range-partitions it and each
     task writes one ordered slice; the part files in name order are the
-    register, and no task holds all of it.
+    register, and no task holds all of it.  Returns the folder written.
     """
-    register.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    target = run_folder(path)
+    register.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(target)
+    return target
 
 
 # Address types in order of preference for letters: postal, actual, registered.
@@ -307,17 +310,19 @@ def extract_fields(postings: DataFrame, keys: Sequence[str] = DETAIL_KEYS) -> Da
     return p.select("trn_id", "trn_sub", *cols)
 
 
-def write_postal_file(export: DataFrame, path: str) -> None:
-    """Write the non-NULL records of ``postal_export`` as text, in list order.
+def write_postal_file(export: DataFrame, path: str) -> str:
+    """Write the non-NULL records of ``postal_export`` as text into a new run folder under ``path``.
 
     ``export`` is globally sorted, so Spark range-partitions it and every
     task writes one ordered slice; the part files, taken in name order, are
     the letter file (``part-00000`` holds the first letters).  No task or
-    driver ever holds the whole list.
+    driver ever holds the whole list.  Returns the folder written.
     """
+    target = run_folder(path)
     (
         export.where(F.col("record").isNotNull())
         .select("record")
-        .write.mode("overwrite")
-        .text(path)
+        .write.mode("errorifexists")
+        .text(target)
     )
+    return target

@@ -573,8 +573,8 @@ def postal_export_file(
 ) -> DataFrame:
     """Letter records for an uploaded list, written as the post office's text file.
 
-    The file goes to ``path``, by default ``postal_export`` under the job
-    tables of this book.
+    The file goes to a new run folder under ``path``, by default under
+    ``postal_export`` among the job tables of this book.
     """
     b = LoanBook(spark, root)
     text = _letter_texts(b, mailing, _as_of(b, as_of))
@@ -726,8 +726,9 @@ def failed_logon_bursts(
 def default_probability_model(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
     """Learn from the book's history and score every live agreement's probability of default.
 
-    The fitted pipeline is saved under ``models/default_probability/<date>``
-    of the job tables, with its held-out measures beside it.
+    The fitted pipeline is saved in a new run folder under
+    ``models/default_probability/<date>`` of the job tables, with its
+    held-out measures beside it.
     """
     b = LoanBook(spark, root)
     d = _as_of(b, as_of)

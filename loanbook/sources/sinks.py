@@ -10,8 +10,10 @@ partitions it produces, so reruns are idempotent.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +46,16 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | N
         raise
 
 
+def run_folder(path: str) -> str:
+    """A new folder under ``path`` for one run's export: ``run=<UTC time>-<random>``.
+
+    Exports go to a folder of their own, so a run never removes an earlier
+    export or anything else that already lives under ``path``.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return f"{path.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:8]}"
+
+
 def partitions_touched(rows: DataFrame, partition_col: str) -> list:
     """The distinct partition values of ``rows``, collected to the driver.
 

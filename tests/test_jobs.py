@@ -151,8 +151,9 @@ def test_borrower_register_file_is_sorted_by_flag_then_name(spark):
 
     from loanbook import reports
 
-    out = tempfile.mkdtemp(prefix="register-") + "/register"
-    reg = reports.borrower_register_export(spark, sf_dir("sf0.01"), path=out)
+    base = tempfile.mkdtemp(prefix="register-") + "/register"
+    reg = reports.borrower_register_export(spark, sf_dir("sf0.01"), path=base)
+    (out,) = glob.glob(os.path.join(base, "run=*"))
     rows = []
     for part in sorted(glob.glob(os.path.join(out, "part-*.csv"))):
         with open(part, encoding="utf-8", newline="") as fh:
