@@ -12,7 +12,6 @@ from loanbook.llm.storage import stored
 
 #: Score from which a document counts as good.
 GOOD = 0.3
-HELD_OUT = ~language.learning_rows()
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -40,7 +39,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document, with the held-out ones marked."""
     scores = quality_scores(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
     predicted = (F.col("score") >= GOOD).cast("int").alias("predicted")
-    return scores.select("doc_id", HELD_OUT.alias("held_out"), "score", predicted)
+    return scores.select("doc_id", (~language.learning_rows()).alias("held_out"), "score", predicted)
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,7 +56,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language and language spans of every document, with the held-out ones marked."""
     docs = table(spark, sf_dir, "documents")
     found = language.identify_languages(docs, language.train_language_model(docs.where(language.learning_rows())))
-    return found.select("doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score", "spans")
+    return found.select("doc_id", (~language.learning_rows()).alias("held_out"), "lang_pred", "score", "spans")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
