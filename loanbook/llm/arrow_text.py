@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 class Words(NamedTuple):

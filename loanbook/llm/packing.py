@@ -29,7 +29,9 @@ from loanbook.llm.bpe import shared_file
 from loanbook.llm.storage import stored
 
 #: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
+#: Words that the tokenizer gets in one call.
+ENCODED_AT_ONCE = 4096
 
 
 class Step(NamedTuple):
@@ -108,7 +110,9 @@ class WordIds:
         place = np.fromiter((self.known.get(w, -1) for w in words), dtype=np.int64, count=len(words))
         new = np.flatnonzero(place < 0)
         fresh = [words[i] for i in new.tolist()]
-        found = [x.ids for x in self.encode(fresh, add_special_tokens=False)]
+        found: list[list[int]] = []
+        for at in range(0, len(fresh), ENCODED_AT_ONCE):  # an encoding takes far more memory than its ids
+            found += [x.ids for x in self.encode(fresh[at : at + ENCODED_AT_ONCE], add_special_tokens=False)]
         place[new] = len(self.sizes) + np.arange(len(new))
         sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), dtype=np.int64, count=len(found))])
         ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32)])
