@@ -32,6 +32,8 @@ from loanbook.llm.storage import stored
 COUNTERS = 1 << 22
 #: Parts in which they are added up.
 BLOCKS = 16
+#: Bits that mark the documents whose full sets are read.
+BITMAP = 1 << 23
 #: Slices of the shingle space whose counts bound a distance from below.
 SLICES = 256
 
@@ -177,7 +179,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     central = members.groupBy("key").agg((F.count("*") / F.first("size")).alias("central"))
     members = stored(members.join(central, "key").withColumn("component", F.col("key")))
 
-    links, labels, pivots = None, None, 1
+    links, labels, full, pivots = None, None, None, 1
     while not members.isEmpty():
         # Pivots come from the region's smallest components: once those are compared, one component is left.
         ranked = members.withColumn("many", F.count("*").over(Window.partitionBy("region", "component")))
@@ -191,13 +193,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
             & (F.col("component") != F.col("pivot_component"))
             & (most * (100 + percent) >= (F.col("size") + F.col("pivot_size")) * percent)
         )
-        found = stored(linked_pairs(docs, classes, pairs.select("key", "pivot_key").distinct(), words, percent))
+        found = stored(linked_pairs(docs, classes, pairs.select("key", "pivot_key").distinct(), full, words, percent))
         links = found if links is None else links.union(found)
         labels = connected_components(links.toDF("a", "b"))
         rest = ranked.where(F.col("rank") > pivots).drop("component", "many", "rank")
         rest = rest.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
         rest = rest.withColumns({"low": F.min("component").over(by_region), "high": F.max("component").over(by_region)})
         members = stored(rest.where("low < high").drop("low", "high"))
+        if full is None and not members.isEmpty():  # later rounds compare no others
+            full = full_sets(docs, classes, members.select("key"), words)
         pivots *= 8
 
     grouped = classes.select("key", "doc_id")
@@ -212,8 +216,48 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     )
 
 
-def linked_pairs(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (key, pivot_key) whose sets are similar enough, compared exactly."""
+def full_sets(docs: DataFrame, classes: DataFrame, keys: DataFrame, words: int) -> DataFrame:
+    """key and shingles (sorted 64-bit hashes) of the sets with these keys.
+
+    A bitmap of fixed size picks their documents while the texts are read, so no
+    other text is shingled or shuffled; the join then drops its few false hits.
+    """
+    wanted = stored(keys.distinct().join(classes.select("key", "doc_id"), "key"))
+
+    def bits(doc_ids: pa.Array) -> np.ndarray:
+        return (mixed(doc_ids.to_numpy().view(np.uint64)) & np.uint64(BITMAP - 1)).astype(np.int64)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.zeros(BITMAP, dtype=bool)
+        for batch in batches:
+            marked[bits(batch.column(0))] = True
+        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(marked).tobytes()], pa.binary())], names=["marks"])
+
+    parts = wanted.select("doc_id").repartition(BLOCKS).mapInArrow(mark, "marks binary").collect()  # BLOCKS bitmaps
+    marks = np.zeros(BITMAP // 8, dtype=np.uint8)
+    for part in parts:
+        marks |= np.frombuffer(part.marks, dtype=np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(marks)
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.set_cpu_count(1)
+        marked = np.unpackbits(shared.value).view(bool)
+        picked = (batch.filter(pa.array(marked[bits(batch.column("doc_id"))])) for batch in batches)
+        for part in text_slices(picked):
+            data = pa.array([own.tobytes() for own in shingle_sets(part.column("text"), words)], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), data], names=["doc_id", "shingles"])
+
+    found = docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles binary")
+    return stored(found.join(wanted, "doc_id").select("key", "shingles").dropDuplicates(["key"]))
+
+
+def linked_pairs(
+    docs: DataFrame, classes: DataFrame, pairs: DataFrame, full: DataFrame | None, words: int, percent: int
+) -> DataFrame:
+    """Those of the pairs (key, pivot_key) whose sets are similar enough, compared exactly.
+
+    ``full`` holds the sets if they have been read already.
+    """
     here = classes.select("key", "size", "counts")
     there = classes.select(*(F.col(c).alias(f"pivot_{c}") for c in ("key", "size", "counts")))
 
@@ -230,16 +274,8 @@ def linked_pairs(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: i
 
     likely = pairs.join(here, "key").join(there, "pivot_key")
     likely = stored(likely.select("key", "pivot_key", "size", "pivot_size", "counts", "pivot_counts").mapInArrow(possible, "key long, pivot_key long"))
-    wanted = likely.select("key").union(likely.select("pivot_key")).distinct().join(classes.select("key", "doc_id"), "key")
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pa.set_cpu_count(1)
-        for part in text_slices(batches):
-            data = pa.array([own.tobytes() for own in shingle_sets(part.column("text"), words)], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("key"), data], names=["key", "shingles"])
-
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("key", "text")
-    full = stored(texts.mapInArrow(sets, "key long, shingles binary").dropDuplicates(["key"]))
+    if full is None:
+        full = full_sets(docs, classes, likely.select("key").union(likely.select("pivot_key")), words)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
