@@ -121,19 +121,25 @@ def commonness(summaries: DataFrame) -> np.ndarray:
 
 
 def regions(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """The regions that each set enters: those of its rarest shingles, as many as linked sets need to share one."""
+    """The regions that each set enters: those of its rarest shingles, as many as linked sets need to share one.
+
+    ``central`` is the mean commonness of a set. A text that others were made
+    from has more of what they share than they have, and links most at once.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.set_cpu_count(1)
         common = shared.value
         for part in text_slices(batches):
-            cells, keys, sizes = [], [], {}
+            cells, keys, sizes, central = [], [], {}, []
             for own in shingle_sets(part.column("text"), words):
                 key = int(set_key(own))
                 if len(own) and key not in sizes:
                     enter = len(own) - -(-percent * len(own) // 100) + 1
-                    order = np.argsort(common[(own & np.uint64(COUNTERS - 1)).astype(np.int64)], kind="stable")
+                    levels = common[(own & np.uint64(COUNTERS - 1)).astype(np.int64)]
+                    order = np.argsort(levels, kind="stable")
+                    central.append(int(100 * levels.mean()))
                     cells.append(own[order[:enter]])
                     keys.append(key)
                     sizes[key] = len(own)
@@ -145,11 +151,12 @@ def regions(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> Da
                         pa.array(np.repeat(np.array(keys, dtype=np.int64), repeat)),
                         pa.array(np.repeat(np.array([*sizes.values()], dtype=np.int32), repeat)),
                         pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in repeat])),
+                        pa.array(np.repeat(np.array(central, dtype=np.int32), repeat)),
                     ],
-                    names=["region", "key", "size", "place"],
+                    names=["region", "key", "size", "place", "central"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "region long, key long, size int, place int")
+    return docs.select("doc_id", "text").mapInArrow(run, "region long, key long, size int, place int, central int")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -174,15 +181,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     by_region = Window.partitionBy("region")
     met = regions(docs, words, percent, commonness(summaries))
     met = met.withColumns({"low": F.min("key").over(by_region), "high": F.max("key").over(by_region)})
-    members = stored(met.where("low < high").drop("low", "high").distinct())
-    # A text that others were made from shares more regions than they share with each other, and links most at once.
-    central = members.groupBy("key").agg((F.count("*") / F.first("size")).alias("central"))
-    members = stored(members.join(central, "key").withColumn("component", F.col("key")))
+    members = stored(met.where("low < high").drop("low", "high").distinct().withColumn("component", F.col("key")))
 
     links, labels, full, pivots = None, None, None, 1
     while not members.isEmpty():
         # Pivots come from the region's smallest components: once those are compared, one component is left.
-        ranked = members.withColumn("many", F.count("*").over(Window.partitionBy("region", "component")))
+        ranked = members.repartition("region").withColumn("many", F.count("*").over(Window.partitionBy("region", "component")))
         ranked = ranked.withColumn("rank", F.row_number().over(by_region.orderBy("many", F.desc("central"), "key")))
         chosen = ranked.where(F.col("rank") <= pivots)
         chosen = chosen.select("region", *(F.col(c).alias(f"pivot_{c}") for c in ("key", "size", "place", "component", "rank")))
@@ -196,7 +200,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
         found = stored(linked_pairs(docs, classes, pairs.select("key", "pivot_key").distinct(), full, words, percent))
         links = found if links is None else links.union(found)
         labels = connected_components(links.toDF("a", "b"))
-        rest = ranked.where(F.col("rank") > pivots).drop("component", "many", "rank")
+        # A region with one document left is finished.
+        rest = ranked.withColumn("last", F.max("rank").over(by_region)).where((F.col("rank") > pivots) & (F.col("last") > pivots + 1))
+        rest = rest.drop("component", "many", "rank", "last")
         rest = rest.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
         rest = rest.withColumns({"low": F.min("component").over(by_region), "high": F.max("component").over(by_region)})
         members = stored(rest.where("low < high").drop("low", "high"))
