@@ -33,6 +33,16 @@ def money(col: Column) -> Column:
     return F.round(col, 2).cast(MONEY)
 
 
+def per_rate(roubles: Column, rate: Column) -> Column:
+    """Roubles in another currency, with enough places to round once afterwards.
+
+    Spark cuts a wide decimal quotient to 6 places, which can turn a value just
+    under half a kopeck into one above it; the narrower dividend leaves 12.
+    Amounts of 10**20 roubles or more fail instead of losing digits.
+    """
+    return roubles.cast("decimal(28,8)") / rate
+
+
 def zero_money() -> Column:
     return F.lit(0).cast(MONEY)
 

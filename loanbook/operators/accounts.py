@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.asof import latest
-from loanbook.functions.common import MONEY, as_date, money, nz
+from loanbook.functions.common import MONEY, as_date, money, nz, per_rate
 from loanbook.functions.fx import rates_asof, rates_with_target
 from loanbook.operators.ledger import balance_columns
 from loanbook.operators.terms import discount_terms
@@ -106,7 +106,7 @@ def _linked_measure(
         .groupBy("agr_id")
         .agg(
             F.sum(
-                F.greatest(nz(F.col("value")), F.lit(0)) * F.col("x_rate") / F.col("a_rate")
+                per_rate(F.greatest(nz(F.col("value")), F.lit(0)) * F.col("x_rate"), F.col("a_rate"))
             ).alias("extra_value")
         )
     )
@@ -149,7 +149,7 @@ def client_account_balance(balances: DataFrame, fx: DataFrame, as_of, currency:
         rows.join(rates, "currency", "left")
         .groupBy("client_id")
         .agg(
-            F.sum(F.greatest(F.col("closing"), F.lit(0)) * F.col("rate") / F.col("t_rate")).alias("b")
+            F.sum(per_rate(F.greatest(F.col("closing"), F.lit(0)) * F.col("rate"), F.col("t_rate"))).alias("b")
         )
     )
     clients = balances.select("client_id").distinct()
@@ -236,7 +236,7 @@ def balances_in_roubles(
         "currency",
         principal.cast(MONEY).alias("principal"),
         money(principal * F.col("rate")).alias("principal_rub"),
-        money(principal * F.col("rate") / F.col("t_rate")).alias("principal_t"),
+        money(per_rate(principal * F.col("rate"), F.col("t_rate"))).alias("principal_t"),
     )
 
 

@@ -228,7 +228,7 @@ def fx_daily_rates(fx: DataFrame, first, last) -> DataFrame:
 
 
 def borrower_groups(
-    agreements: DataFrame, collateral: DataFrame, moves: DataFrame, as_of, max_rounds: int = 64
+    agreements: DataFrame, collateral: DataFrame, moves: DataFrame, as_of
 ) -> DataFrame:
     """Connected groups of clients linked by agreements' pledgers and guarantors.
 
@@ -258,7 +258,7 @@ def borrower_groups(
         .distinct()
     )
     labels = materialize(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offers = edges.join(labels, edges["src"] == labels["node"]).select(
             F.col("dst").alias("node"), "label"
         )
@@ -275,8 +275,6 @@ def borrower_groups(
         labels = nxt
         if not changed:
             break
-    else:
-        raise RuntimeError(f"borrower groups did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     principal = (
         agreements.select("agr_id", "client_id")

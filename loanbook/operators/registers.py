@@ -89,14 +89,24 @@ def borrower_register(agreements: DataFrame, borrowers: DataFrame) -> DataFrame:
 
 
 def write_register(register: DataFrame, path: str) -> str:
-    """Write the sorted register as CSV with a header into a new run folder under ``path``.
+    """Write the sorted register as CSV into a new run folder under ``path``.
+
+    Values stand as stored, outer blanks included; quotes are doubled. The part
+    files have no header line, so together they are one file; the columns are
+    those of ``register``.
 
     The register is globally sorted, so Spark range-partitions it and each
     task writes one ordered slice; the part files in name order are the
     register, and no task holds all of it.  Returns the folder written.
     """
     target = run_folder(path)
-    register.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(target)
+    register.write.mode("errorifexists").options(
+        header=False,
+        encoding="UTF-8",
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    ).csv(target)
     return target
 
 

@@ -36,7 +36,7 @@ def _missing(*cols: str) -> list[tuple[str, Callable[[], Column]]]:
 
 
 def _account_ok(col: str) -> Column:
-    return F.col(col).rlike("^[0-9]{20}$")
+    return F.col(col).rlike(r"\A[0-9]{20}\z")
 
 
 @dataclass(frozen=True)

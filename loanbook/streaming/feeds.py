@@ -130,7 +130,7 @@ def read_overdue_openings(spark: SparkSession, openings_path: str) -> DataFrame:
 
 # --- failed logon bursts ----------------------------------------------------
 
-BURSTS_SCHEMA = "username STRING, window_start TIMESTAMP, n_failed BIGINT, n_hosts BIGINT, batch_id BIGINT"
+BURSTS_SCHEMA = "username STRING, window_start TIMESTAMP, host STRING, n_failed BIGINT, batch_id BIGINT"
 
 
 def failed_logon_stream(
@@ -139,43 +139,35 @@ def failed_logon_stream(
     bursts_path: str,
     checkpoint: str,
     window: str = "10 minutes",
-    allowed_lateness: str = "1 day",
     files_per_trigger: int | None = None,
     until_caught_up: bool = True,
 ) -> StreamingQuery:
     """Failed logons per user in tumbling event-time windows aligned to the hour.
 
     Failed attempts are ``LOGON`` rows with a non-zero return code and a
-    user name.  Rows later than ``allowed_lateness`` behind the newest event
-    time seen are past the watermark and no longer counted; up to it, rows in
-    any order land in their window.  Hosts are counted exactly with a
-    per-window set, bounded by the attempts in one user's window.
+    user name.  Every micro-batch stores its own counts per user, window and
+    host; readers add them up, so a row counts however late it arrives and the
+    stream keeps no state.
     """
     logons = _source(spark, "logons", source_path, files_per_trigger)
     failed = logons.where(
         (F.col("action") == "LOGON") & (F.col("returncode") != 0) & F.col("username").isNotNull()
     )
-    counts = (
-        failed.withWatermark("ts", allowed_lateness)
-        .groupBy("username", F.window("ts", window).alias("w"))
-        .agg(F.count(F.lit(1)).alias("n_failed"), F.size(F.collect_set("host")).cast("long").alias("n_hosts"))
-        .select("username", F.col("w.start").alias("window_start"), "n_failed", "n_hosts")
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), bursts_path, ["batch_id"])
+        counts = batch.groupBy("username", F.window("ts", window).alias("w"), "host").agg(F.count("*").alias("n_failed"))
+        counts = counts.select("username", F.col("w.start").alias("window_start"), "host", "n_failed")
+        overwrite_partitions(counts.withColumn("batch_id", F.lit(batch_id)), bursts_path, ["batch_id"])
 
-    return _start(counts, handle, checkpoint, "update", until_caught_up, "failed_logons")
+    return _start(failed, handle, checkpoint, "append", until_caught_up, "failed_logons")
 
 
 def read_failed_logon_bursts(spark: SparkSession, bursts_path: str, threshold: int = 5) -> DataFrame:
-    """Users and windows with at least ``threshold`` failed logons, from the latest counts."""
+    """Users and windows with at least ``threshold`` failed logons over all batches."""
     rows = read_if_exists(spark, bursts_path, BURSTS_SCHEMA)
     if rows is None:
-        return spark.createDataFrame([], BURSTS_SCHEMA).drop("batch_id")
-    latest = rows.groupBy("username", "window_start").agg(
-        F.max_by(F.struct("n_failed", "n_hosts"), "batch_id").alias("s")
-    )
-    return latest.select("username", "window_start", "s.n_failed", "s.n_hosts").where(
-        F.col("n_failed") >= threshold
+        rows = spark.createDataFrame([], BURSTS_SCHEMA)
+    windows = rows.groupBy("username", "window_start").agg(
+        F.sum("n_failed").alias("n_failed"), F.countDistinct("host").alias("n_hosts")
     )
+    return windows.where(F.col("n_failed") >= threshold)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from loanbook.operators import certificates
 from loanbook.sources.tables import LoanBook
 
-from conftest import duck, rows_of, sf_dir
+from table_checks import duck, rows_of, sf_dir
 
 RATES_SQL = """
 WITH days AS (SELECT DISTINCT d FROM (VALUES {days}) t(d)),

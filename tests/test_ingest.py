@@ -12,7 +12,7 @@ from loanbook.operators import check_sql
 from loanbook.plans import ingest
 from loanbook.sources.tables import LoanBook, SCHEMAS
 
-from conftest import assert_same_rows, duck, sf_dir
+from table_checks import assert_same_rows, duck, sf_dir
 
 ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 

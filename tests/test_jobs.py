@@ -10,7 +10,7 @@ from loanbook.operators import delinquency, reserves, statements
 from loanbook.plans import jobs
 from loanbook.sources.tables import LoanBook
 
-from conftest import assert_same_rows, duck, sf_dir
+from table_checks import assert_same_rows, duck, sf_dir
 
 D1 = dt.date(2016, 6, 30)
 D2 = dt.date(2016, 9, 30)

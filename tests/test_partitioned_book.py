@@ -11,7 +11,7 @@ from loanbook import reports
 from loanbook.plans import ingest
 from loanbook.sources.tables import SCHEMAS, LoanBook, table_path
 
-from conftest import sf_dir
+from table_checks import sf_dir
 
 FACTS = {"balance_moves": ingest.BALANCE_MOVES, "loan_events": ingest.LOAN_EVENTS, "postings": ingest.POSTINGS}
 

@@ -6,7 +6,7 @@ import pytest
 
 from loanbook import reports
 
-from conftest import sf_dir
+from table_checks import sf_dir
 
 REPORTS = [
     "account_balances_asof", "account_turnover_by_month", "active_agreements", "agreement_lineage",

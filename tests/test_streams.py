@@ -14,7 +14,7 @@ from loanbook.operators import check_sql
 from loanbook.plans import ingest
 from loanbook.streaming import feeds
 
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 
 ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
@@ -98,7 +98,7 @@ def test_failed_logon_windows_count_out_of_order_rows(spark, odd_con, threshold)
     drop_files(src, list(reversed(slices)), 0)
     run(
         feeds.failed_logon_stream(
-            spark, src, f"{work}/out", f"{work}/ckpt", allowed_lateness="3650 days", files_per_trigger=1
+            spark, src, f"{work}/out", f"{work}/ckpt", files_per_trigger=1
         )
     )
     got = feeds.read_failed_logon_bursts(spark, f"{work}/out", threshold)

@@ -10,7 +10,7 @@ from loanbook import reports
 from loanbook.operators import collateral, statements
 from loanbook.sources.tables import SCHEMAS, LoanBook
 
-from conftest import sf_dir
+from table_checks import sf_dir
 
 
 def test_debt_text_is_the_statement_lines_formatted_and_joined(spark):
