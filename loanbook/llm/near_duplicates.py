@@ -183,7 +183,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     met = met.withColumns({"low": F.min("key").over(by_region), "high": F.max("key").over(by_region)})
     members = stored(met.where("low < high").drop("low", "high").distinct().withColumn("component", F.col("key")))
 
-    links, labels, full, pivots = None, None, None, 1
+    links, labels, pivots = None, None, 1
     while not members.isEmpty():
         # Pivots come from the region's smallest components: once those are compared, one component is left.
         ranked = members.repartition("region").withColumn("many", F.count("*").over(Window.partitionBy("region", "component")))
@@ -197,17 +197,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
             & (F.col("component") != F.col("pivot_component"))
             & (most * (100 + percent) >= (F.col("size") + F.col("pivot_size")) * percent)
         )
-        found = stored(linked_pairs(docs, classes, pairs.select("key", "pivot_key").distinct(), full, words, percent))
-        links = found if links is None else links.union(found)
-        labels = connected_components(links.toDF("a", "b"))
+        found = stored(linked_pairs(docs, classes, pairs.select("key", "pivot_key").distinct(), words, percent))
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            labels = connected_components(links.toDF("a", "b"))
         # A region with one document left is finished.
         rest = ranked.withColumn("last", F.max("rank").over(by_region)).where((F.col("rank") > pivots) & (F.col("last") > pivots + 1))
         rest = rest.drop("component", "many", "rank", "last")
         rest = rest.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
         rest = rest.withColumns({"low": F.min("component").over(by_region), "high": F.max("component").over(by_region)})
         members = stored(rest.where("low < high").drop("low", "high"))
-        if full is None and not members.isEmpty():  # later rounds compare no others
-            full = full_sets(docs, classes, members.select("key"), words)
         pivots *= 8
 
     grouped = classes.select("key", "doc_id")
@@ -257,13 +256,8 @@ def full_sets(docs: DataFrame, classes: DataFrame, keys: DataFrame, words: int)
     return stored(found.join(wanted, "doc_id").select("key", "shingles").dropDuplicates(["key"]))
 
 
-def linked_pairs(
-    docs: DataFrame, classes: DataFrame, pairs: DataFrame, full: DataFrame | None, words: int, percent: int
-) -> DataFrame:
-    """Those of the pairs (key, pivot_key) whose sets are similar enough, compared exactly.
-
-    ``full`` holds the sets if they have been read already.
-    """
+def linked_pairs(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs (key, pivot_key) whose sets are similar enough, compared exactly."""
     here = classes.select("key", "size", "counts")
     there = classes.select(*(F.col(c).alias(f"pivot_{c}") for c in ("key", "size", "counts")))
 
@@ -280,8 +274,9 @@ def linked_pairs(
 
     likely = pairs.join(here, "key").join(there, "pivot_key")
     likely = stored(likely.select("key", "pivot_key", "size", "pivot_size", "counts", "pivot_counts").mapInArrow(possible, "key long, pivot_key long"))
-    if full is None:
-        full = full_sets(docs, classes, likely.select("key").union(likely.select("pivot_key")), words)
+    if likely.isEmpty():
+        return likely
+    full = full_sets(docs, classes, likely.select("key").union(likely.select("pivot_key")), words)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
