@@ -113,20 +113,6 @@ def certificate_header(
     )
 
 
-# Towns printed under the signature by office number; any other office, or
-# none, prints the head office town.
-OFFICE_TOWNS = {
-    1: "г.Приморск",
-    2: "г.Светогорск",
-    4: "пос.Рощино",
-    5: "г.Выборг",
-    6: "г.Выборг",
-    8: "г.Москва",
-    14: "г.Ростов-на-Дону",
-}
-HEAD_OFFICE_TOWN = "г.Выборг"
-
-
 def initials_and_surname(column: str) -> Column:
     """``Surname Given Patronymic`` as ``G. P. Surname `` (with the trailing space).
 
@@ -145,23 +131,19 @@ def initials_and_surname(column: str) -> Column:
     )
 
 
-def certificate_signatory(
-    requests: DataFrame, signatories: DataFrame, offices: DataFrame, town_of=None
-) -> DataFrame:
+def certificate_signatory(requests: DataFrame, signatories: DataFrame, offices: DataFrame) -> DataFrame:
     """The signatory block of each request.
 
     ``requests``: ``request_id, signatory_ids`` (a comma list; the last id
     is the signatory).  ``signatories``: ``signatory_id, full_name,
     full_name_genitive, position, position_genitive, authority_doc,
     authority_date, authority_note, authority_ground, office_no``.
-    ``offices``: ``office_no, office_name, office_address``.  Requests whose
+    ``offices``: ``office_no, office_name, office_address, town``.  Requests whose
     signatory or office is unknown give no row.
     """
-    towns = town_of or OFFICE_TOWNS
     last_id = F.substring_index(F.col("signatory_ids"), ",", -1)
     r = requests.select("request_id", F.trim(last_id).cast("bigint").alias("signatory_id"))
     j = r.join(signatories, "signatory_id").join(offices, "office_no")
-    town_map = F.create_map(*[x for k, v in towns.items() for x in (F.lit(k), F.lit(v))])
     return j.select(
         "request_id",
         "signatory_id",
@@ -175,7 +157,7 @@ def certificate_signatory(
         "authority_ground",
         initials_and_surname("full_name").alias("short_name"),
         "office_no",
-        F.coalesce(town_map[F.col("office_no")], F.lit(HEAD_OFFICE_TOWN)).alias("town"),
+        "town",
         F.when(F.col("office_no") == 0, F.lit(" ")).otherwise(F.col("office_name")).alias("office_name"),
         "office_address",
     )

@@ -76,14 +76,14 @@ def test_signatory_is_the_last_listed_with_initials_and_town(spark):
         none.alias("authority_note"), none.alias("authority_ground"), "office_no",
     )
     offices = spark.createDataFrame(
-        [(1, "Приморский", "ул. 1"), (0, "Головной", "ул. 2"), (99, "Дальний", "ул. 3")],
-        "office_no BIGINT, office_name STRING, office_address STRING",
+        [(1, "Приморский", "ул. 1", "Озёрск"), (0, "Головной", "ул. 2", "Лесной"), (99, "Дальний", "ул. 3", None)],
+        "office_no BIGINT, office_name STRING, office_address STRING, town STRING",
     )
     req = spark.createDataFrame(
         [(1, "8,7"), (2, "7"), (3, "7,8"), (4, "9"), (5, "7,42")], "request_id BIGINT, signatory_ids STRING"
     )
     got = {r.request_id: r for r in certificates.certificate_signatory(req, sig, offices).collect()}
     assert set(got) == {1, 2, 3, 4}
-    assert (got[1].short_name, got[1].town, got[1].office_name) == ("П. С. Петров ", "г.Приморск", "Приморский")
-    assert (got[3].short_name, got[3].town, got[3].office_name) == (" . О. Сидорова ", "г.Выборг", " ")
-    assert (got[4].town, got[4].authority_date_text) == ("г.Выборг", "05.05.2013г.")
+    assert (got[1].short_name, got[1].town, got[1].office_name) == ("П. С. Петров ", "Озёрск", "Приморский")
+    assert (got[3].short_name, got[3].town, got[3].office_name) == (" . О. Сидорова ", "Лесной", " ")
+    assert (got[4].town, got[4].authority_date_text) == (None, "05.05.2013г.")

@@ -101,7 +101,7 @@ def test_principal_quantiles_are_within_one_per_cent_of_rank(spark):
             assert gap <= max(0.01 * n, 1), (branch, name, v, lo, hi, target)
 
 
-def test_borrower_groups_join_a_long_chain_in_few_rounds(spark):
+def test_borrower_groups_join_a_long_chain_in_few_rounds(spark, monkeypatch):
     from loanbook.operators import portfolio
 
     # Made-up chain of 200 clients, each guaranteeing the next one's agreement,
@@ -113,8 +113,12 @@ def test_borrower_groups_join_a_long_chain_in_few_rounds(spark):
     agreements = spark.createDataFrame(agr, SCHEMAS["agreements"])
     col = spark.createDataFrame(coll, SCHEMAS["collateral"])
     moves = spark.createDataFrame([], SCHEMAS["balance_moves"])
+    kept = []
+    materialize = portfolio.materialize
+    monkeypatch.setattr(portfolio, "materialize", lambda df: kept.append(df) or materialize(df))
     got = {r.client_id: (r.group_id, r.group_size) for r in
-           portfolio.borrower_groups(agreements, col, moves, dt.date(2016, 1, 1), max_rounds=12).collect()}
+           portfolio.borrower_groups(agreements, col, moves, dt.date(2016, 1, 1)).collect()}
+    assert len(kept) - 2 <= 12  # the edges, the first labels, then one table a round
     assert got[n] == (1, n) and got[1] == (1, n)
     assert got[n + 1] == (n + 1, 1)
 
