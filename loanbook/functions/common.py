@@ -10,6 +10,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.session import ensure_checkpoint_dir
+
 MONEY = "decimal(22,2)"
 RATE = "decimal(12,6)"
 
@@ -109,24 +111,16 @@ def fee_list(agreements: DataFrame) -> DataFrame:
     )
 
 
+def stored_day(instant: Column) -> Column:
+    """The calendar day of an instant as the extract states it, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage for the iterations that follow.
+    """``df`` computed once and read back from the checkpoint folder, which all executors share.
 
-    Uses a reliable checkpoint in the session's checkpoint folder
-    (``spark.checkpoint.dir``) when one is configured; otherwise the rows are
-    persisted (memory, then disk), which Spark recomputes from lineage if an
-    executor is lost.
+    A lost executor costs no recomputation, and files that ``df`` was read from
+    may be replaced afterwards.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            sc.setCheckpointDir(folder)
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    from pyspark import StorageLevel
-
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

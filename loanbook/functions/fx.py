@@ -97,35 +97,3 @@ def daily_rates(fx: DataFrame, first, last, with_rouble: bool = True) -> DataFra
         F.when(is_rub, F.lit(1).cast(RATE)).otherwise(F.col("rate")).alias("rate"),
         F.when(is_rub, F.lit(None).cast("date")).otherwise(F.col("rate_date")).alias("rate_date"),
     )
-
-
-def rate_span(fx: DataFrame):
-    """First and last rate dates (one small aggregate over the rate table)."""
-    row = fx.agg(F.min("rate_date").alias("lo"), F.max("rate_date").alias("hi")).first()
-    return row["lo"], row["hi"]
-
-
-def rate_lookup(fx: DataFrame, span=None):
-    """A function adding the as-of rate for a (currency column, day column).
-
-    Returns ``attach(df, currency_col, day_col, out_col)``; days after the last
-    rate row use that row (the clamp keeps the calendar bounded), days before
-    the first have no rate.  RUR is 1.
-    """
-    lo, hi = span if span is not None else rate_span(fx)
-    daily = daily_rates(fx, lo, hi).select(
-        F.col("currency").alias("_fx_cur"), F.col("day").alias("_fx_day"), F.col("rate").alias("_fx_rate")
-    )
-
-    def attach(df: DataFrame, currency_col: str, day_col: str, out_col: str) -> DataFrame:
-        probe_day = F.least(F.col(day_col), F.lit(hi))
-        keyed = df.withColumn("_fx_probe", probe_day)
-        joined = keyed.join(
-            daily,
-            (F.col(currency_col) == F.col("_fx_cur")) & (F.col("_fx_probe") == F.col("_fx_day")),
-            "left",
-        )
-        rate = F.when(F.col(currency_col) == ROUBLE, F.lit(1).cast(RATE)).otherwise(F.col("_fx_rate"))
-        return joined.withColumn(out_col, rate).drop("_fx_cur", "_fx_day", "_fx_rate", "_fx_probe")
-
-    return attach

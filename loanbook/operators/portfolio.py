@@ -17,7 +17,7 @@ from loanbook.functions.asof import latest
 from loanbook.functions.fx import daily_rates, rates_asof
 from loanbook.operators.accounts import balances_in_roubles
 from loanbook.operators.collateral import collateral_value
-from loanbook.operators.delinquency import agreement_lineage, monthly_overdue_days, overdue_days
+from loanbook.operators.delinquency import monthly_overdue_days, overdue_days
 from loanbook.operators.ledger import balance_columns, moves_asof, premium_discount_balance
 from loanbook.operators.statements import purchased_flag
 
@@ -295,11 +295,6 @@ def borrower_groups(
     )
 
 
-def lineage_for(agreements: DataFrame) -> DataFrame:
-    """Agreement lineage computed once for reuse by several reports."""
-    return agreement_lineage(agreements)
-
-
 # Line codes (is_line + line_type) whose remainder is the limit less what is
 # owed now (revolving lines), and those whose remainder is the limit less all
 # that was ever drawn.

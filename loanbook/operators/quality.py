@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.functions.common import MONEY, unique_rows
+from loanbook.functions.common import MONEY, stored_day, unique_rows
 
 
 def _arrivals(df: DataFrame, source: str, id_col: str, date_col: str, lag: int) -> DataFrame:
@@ -16,14 +16,14 @@ def _arrivals(df: DataFrame, source: str, id_col: str, date_col: str, lag: int)
     identical, so the earliest ``loaded_at`` and its business date suffice).
     Copies of a day are its rows less the ids that first arrived that day.
     """
-    load_day = F.to_date("loaded_at")
+    load_day = stored_day(F.col("loaded_at"))
     delay = F.datediff(load_day, F.col(date_col))
     per_day = df.groupBy(load_day.alias("load_day")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.max(F.greatest(delay, F.lit(0))).cast("int").alias("max_lag_days"),
     )
     first = df.groupBy(id_col).agg(F.min(F.struct("loaded_at", F.col(date_col).alias("d"))).alias("f"))
-    first_day = F.to_date("f.loaded_at")
+    first_day = stored_day(F.col("f.loaded_at"))
     firsts = first.groupBy(first_day.alias("load_day")).agg(
         F.count(F.lit(1)).alias("n_first"),
         F.sum(F.when(F.datediff(first_day, F.col("f.d")) > lag, 1).otherwise(0)).cast("long").alias("n_late"),

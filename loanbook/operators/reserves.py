@@ -237,13 +237,19 @@ def reserve_movement(
         .join(interest, "agr_id", "left")
         .join(principal, "agr_id", "left")
     )
-    i0, i1 = nz(F.col("i0")).cast(MONEY), nz(F.col("i1")).cast(MONEY)
+    i0, i1 = nz(F.col("i0")), nz(F.col("i1"))
     k0, k1 = nz(F.col("fx_start")), nz(F.col("fx_end"))
     c0, c1 = nz(F.col("coef_start")), nz(F.col("coef_end"))
+
+    def product(amount: Column, rate: Column, coef: Column) -> Column:
+        # These widths keep all 16 places of the product, so money() rounds once. Larger values
+        # (an amount of 10**13, a rate of 10**5) fail instead of losing digits.
+        return amount.cast("decimal(15,2)") * (rate.cast("decimal(11,6)") * coef.cast("decimal(10,8)"))
+
     effects = {
-        "debt": (i1 - i0) * k1 * c1,
-        "rate": (c1 - c0) * k1 * i0,
-        "fx": (k1 - k0) * c0 * i0,
+        "debt": product(i1 - i0, k1, c1),
+        "rate": product(i0, k1, c1 - c0),
+        "fx": product(i0, k1 - k0, c0),
     }
     j = j.select(
         "agr_id",
@@ -316,7 +322,9 @@ def reserve_totals(
         ["event_id"],
     ).join(live, "agr_id", "left_semi")
     # A linked posting may be dated outside the window, so this leg reads all postings.
-    post = unique_rows(postings.select("trn_id", "trn_sub", "amount"), ["trn_id", "trn_sub"])
+    # Only those that an event points to are de-duplicated.
+    link = ["trn_id", "trn_sub"]
+    post = unique_rows(postings.select(*link, "amount").join(ev.select(*link), link, "left_semi"), link)
     linked = ev.join(post, ["trn_id", "trn_sub"]).select(
         F.when(F.col("event_type").isin(list(charge_types)), F.col("amount")).alias("charged"),
         F.when(~F.col("event_type").isin(list(charge_types)), F.col("amount")).alias("released"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.asof import latest
-from loanbook.functions.common import RATE, as_date, fee_list, nz
+from loanbook.functions.common import RATE, as_date, fee_list, nz, within_months
 
 TERM_KEYS = ["agr_id", "term", "part", "fee_id"]
 TERM_VALUES = ["int_value", "pct", "amount"]
@@ -224,7 +224,8 @@ def effective_rate(agreements: DataFrame, terms: DataFrame, as_of, include_end:
 def overdue_rate(agreements: DataFrame, terms: DataFrame, moves: DataFrame, as_of) -> DataFrame:
     """``OVDRATE`` as of D on the highest tranche with a movement dated <= D."""
     top = (
-        moves.where(F.col("move_date") <= as_date(as_of))
+        within_months(moves, "move_month", last=as_of)
+        .where(F.col("move_date") <= as_date(as_of))
         .groupBy("agr_id")
         .agg(F.max("part").alias("part"))
     )

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.functions.common import materialize
+from loanbook.functions.common import materialize, stored_day
 from loanbook.sources.sinks import append_new, overwrite_partitions, partitions_touched, read_if_exists, row_key
 from loanbook.sources.tables import SCHEMAS
 
@@ -66,7 +66,7 @@ BALANCE_MOVES = IngestSpec(
     rules=tuple(
         _missing("move_id", "agr_id", "balance_type", "move_date", "amount")
         + [
-            ("dated after loading", lambda: F.col("move_date") > F.to_date("loaded_at")),
+            ("dated after loading", lambda: F.col("move_date") > stored_day(F.col("loaded_at"))),
             ("unknown balance type", lambda: ~F.col("balance_type").isin(list(VALID_BALANCE_TYPES))),
         ]
     ),

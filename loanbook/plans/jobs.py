@@ -20,7 +20,7 @@ from loanbook.functions.common import MONEY, as_date, live_at, materialize
 from loanbook.operators import delinquency, reserves, statements
 from loanbook.operators.collateral import collateral_value
 from loanbook.operators.ledger import balance_columns
-from loanbook.sources.sinks import overwrite_partitions, read_if_exists
+from loanbook.sources.sinks import overwrite_partitions, read_day, read_if_exists, replace_day
 
 SNAPSHOT_COLUMNS = [
     "as_of", "agr_id", "branch_id", "currency", "principal", "overdue_principal", "interest",
@@ -79,10 +79,8 @@ def portfolio_snapshot(
 
 def write_portfolio_snapshot(snapshot: DataFrame, path: str, as_of) -> DataFrame:
     """Write the snapshot as the partition of its date; return that partition as stored."""
-    overwrite_partitions(snapshot, path, ["as_of"])
-    spark = snapshot.sparkSession
-    stored = spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
-    return stored.where(F.col("as_of") == as_date(_day(as_of))).select(*SNAPSHOT_COLUMNS)
+    replace_day(snapshot, path, _day(as_of))
+    return read_day(snapshot.sparkSession, path, SNAPSHOT_SCHEMA, _day(as_of)).select(*SNAPSHOT_COLUMNS)
 
 
 STATEMENT_COLUMNS = [
@@ -121,11 +119,9 @@ def daily_debt_statements(
     certificate = statements.debt_certificate(agreements, borrowers, lines.drop("as_of")).withColumn(
         "as_of", F.lit(d)
     )
-    overwrite_partitions(lines, statements_path, ["as_of"])
-    overwrite_partitions(certificate, certificates_path, ["as_of"])
-    spark = agreements.sparkSession
-    stored = spark.read.schema(STATEMENT_SCHEMA).parquet(statements_path)
-    return stored.where(F.col("as_of") == F.lit(d)).select(*STATEMENT_COLUMNS)
+    replace_day(lines, statements_path, d)
+    replace_day(certificate, certificates_path, d)
+    return read_day(agreements.sparkSession, statements_path, STATEMENT_SCHEMA, d).select(*STATEMENT_COLUMNS)
 
 
 RESERVE_REPORT_COLUMNS = ["branch_id", "agr_id", "direction", "base", "debt_effect", "rate_effect", "fx_effect"]
@@ -136,6 +132,33 @@ RESERVE_REPORT_SCHEMA = (
 BRANCH_DONE_SCHEMA = "run_id STRING, stamp STRING, n_rows BIGINT, report_date DATE, mode INT, branch_id BIGINT"
 
 
+RESERVE_RUN_SCHEMA = "run_id STRING, finished BOOLEAN, report_date DATE, mode INT"
+
+
+def open_reserve_run(spark, report_path: str, report_date, mode: int, restart: bool = False) -> str:
+    """Id of the report's stopped run, to finish it, or of a new run when there is none or on ``restart``."""
+    runs = read_if_exists(spark, f"{report_path.rstrip('/')}/_runs", RESERVE_RUN_SCHEMA)
+    if runs is not None and not restart:
+        same = (F.col("report_date") == F.lit(_day(report_date))) & (F.col("mode") == mode)
+        stopped = runs.where(same & ~F.col("finished")).first()
+        if stopped:
+            return stopped.run_id
+    run = uuid.uuid4().hex
+    record_reserve_run(spark, report_path, report_date, mode, run, finished=False)
+    return run
+
+
+def record_reserve_run(spark, report_path: str, report_date, mode: int, run_id: str, finished: bool) -> None:
+    """Record the latest run of the report for a date and mode, and whether it has finished."""
+    row = spark.range(1).select(
+        F.lit(run_id).alias("run_id"),
+        F.lit(finished).alias("finished"),
+        F.lit(_day(report_date)).alias("report_date"),
+        F.lit(mode).alias("mode"),
+    )
+    overwrite_partitions(row, f"{report_path.rstrip('/')}/_runs", ["report_date", "mode"])
+
+
 class BranchFailed(RuntimeError):
     """A branch of the reserve report could not be produced."""
 
@@ -161,7 +184,8 @@ def reserve_report_by_branch(
     Branches are computed ``branches_per_step`` at a time (default: all in
     one step, one scan of the ledger), each step one Spark job over the book
     restricted to its branches; smaller steps trade extra scans for a finer
-    restart.  Each finished
+    restart.  A step that fails is halved until the failing branches stand
+    alone; the others finish, and the error names those that failed.  Each finished
     branch is recorded with its ``run_id`` in ``<report_path>/_branches``.  A
     rerun with the same ``run_id`` (default: the report date and mode) and
     ``resume=True`` skips the branches already recorded, so a stopped run
@@ -197,12 +221,20 @@ def reserve_report_by_branch(
             }
     pending = [b for b in chosen if b not in done]
     size = branches_per_step or max(len(pending), 1)
-    for i in range(0, len(pending), size):
-        step = pending[i : i + size]
+    steps = [pending[i : i + size] for i in range(0, len(pending), size)]
+    failed: dict[int, Exception] = {}
+    while steps:
+        step = steps.pop(0)
         try:
             _reserve_step(agreements, moves, events, terms, fx, r, mode, step, report_path, done_path, run)
         except Exception as exc:
-            raise BranchFailed(f"reserve report failed for branches {step}: {exc}") from exc
+            if len(step) == 1:
+                failed[step[0]] = exc
+            else:
+                steps[:0] = [step[: len(step) // 2], step[len(step) // 2 :]]
+    if failed:
+        first = next(iter(failed.values()))
+        raise BranchFailed(f"reserve report failed for branch {', '.join(map(str, failed))}: {first}") from first
     return read_reserve_report(spark, report_path, r, mode, chosen)
 
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.functions.common import materialize
 from loanbook.operators import (
     accounts,
     certificates,
@@ -31,34 +31,20 @@ from loanbook.operators import (
 )
 from loanbook.plans import default_model, ingest, jobs
 from loanbook.sources.sinks import output_root
-from loanbook.sources.tables import LoanBook, latest_month, modification_time, table_path
+from loanbook.sources.tables import LoanBook, latest_month, table_path
 from loanbook.streaming import feeds
 
 
-_BUSINESS_DATES: dict[tuple, dt.date] = {}
-
-
 def business_date(book: LoanBook) -> dt.date:
     """The book's business date: the latest movement date in the ledger.
 
-    For a ledger stored by month only the latest month folder is read.  The
-    answer is remembered for the ledger's path and modification time, so
-    reports run one after another do not scan the ledger again, while a
-    reloaded ledger is read afresh.
+    For a ledger stored by month only the latest month folder is read.
     """
-    path = table_path(book.root, "balance_moves")
-    stamp = modification_time(book.spark, path)
-    key = (os.path.abspath(path), stamp)
-    if stamp and key in _BUSINESS_DATES:
-        return _BUSINESS_DATES[key]
     moves = book.balance_moves
     last = latest_month(book.spark, book.root, "balance_moves")
     if last is not None:
         moves = moves.where(F.col("move_month") == F.lit(last))
-    day = moves.agg(F.max("move_date")).first()[0]
-    if stamp:
-        _BUSINESS_DATES[key] = day
-    return day
+    return moves.agg(F.max("move_date")).first()[0]
 
 
 def _as_of(book: LoanBook, as_of) -> dt.date:
@@ -407,7 +393,7 @@ def active_agreements(spark: SparkSession, root: str) -> DataFrame:
 def borrower_register_export(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """The retail borrower register, written as CSV sorted by flag then name; returns it."""
     b = LoanBook(spark, root)
-    register = registers.borrower_register(b.agreements, b.borrowers)
+    register = materialize(registers.borrower_register(b.agreements, b.borrowers))
     registers.write_register(register, path or f"{output_root(spark, root)}/borrower_register")
     return register
 
@@ -527,32 +513,13 @@ def payment_lookup(spark: SparkSession, root: str, trn_ids=None, uins=None) -> D
     return registers.payment_lookup(LoanBook(spark, root).postings, trn_ids, uins)
 
 
-# Matched agreements up to this many (about 8 bytes an id), and at most this
-# share of the book, are broadcast to filter the facts before the debt text is
-# computed; larger lists use the whole-book statement joined back, which needs
-# no broadcast.
-LETTER_FILTER_MAX_IDS = 2_000_000
-LETTER_FILTER_MAX_SHARE = 0.2
-
-
 def _letter_texts(b: LoanBook, mailing: DataFrame, d: dt.date) -> DataFrame:
-    """Debt texts of the agreements a mailing list matches.
-
-    The matched ids are counted first; when they are few, the movement,
-    event and schedule tables are semi-joined to them through a broadcast
-    (a map-side filter, so the per-agreement aggregates keep their partial
-    step), and only those agreements' statements are computed.
-    """
+    """Debt texts of the agreements a mailing list matches; others are left out before any sum."""
     ids = registers.mailing_matches(b.agreements, b.borrowers, mailing).select("agr_id").distinct()
-    agreements, moves, events, dues = b.agreements, b.balance_moves, b.loan_events, b.dues
-    n_ids = ids.count()
-    if n_ids <= LETTER_FILTER_MAX_IDS and n_ids <= LETTER_FILTER_MAX_SHARE * agreements.count():
-        kept = F.broadcast(ids)
-        agreements, moves, events, dues = (
-            t.join(kept, "agr_id", "left_semi") for t in (agreements, moves, events, dues)
-        )
-    lines = statements.debt_statement(agreements, moves, events, dues, d)
-    return statements.debt_statement_text(agreements, lines)
+    agreements, moves, events, dues = (
+        t.join(ids, "agr_id", "left_semi") for t in (b.agreements, b.balance_moves, b.loan_events, b.dues)
+    )
+    return statements.debt_statement_text(agreements, statements.debt_statement(agreements, moves, events, dues, d))
 
 
 def mailing_list(spark: SparkSession, root: str, mailing: DataFrame, as_of=None) -> DataFrame:
@@ -578,7 +545,7 @@ def postal_export_file(
     """
     b = LoanBook(spark, root)
     text = _letter_texts(b, mailing, _as_of(b, as_of))
-    export = registers.postal_export(b.agreements, b.borrowers, mailing, text)
+    export = materialize(registers.postal_export(b.agreements, b.borrowers, mailing, text))
     target = path or f"{output_root(spark, root)}/postal_export"
     registers.write_postal_file(export, target)
     return export
@@ -653,15 +620,22 @@ def reserve_report_by_branch(
     mode: int = 0,
     branches=None,
     out: str | None = None,
-    resume: bool = False,
+    resume: bool = True,
 ) -> DataFrame:
-    """Form 808 rows for all branches (or the listed ones), replacing each branch's output."""
+    """Form 808 rows for all branches (or the listed ones), replacing each branch's output.
+
+    A stopped run is finished by the next one, unless ``resume`` is off; after
+    a finished run the next one computes every branch anew.
+    """
     b = LoanBook(spark, root)
     base = out or output_root(spark, root)
-    return jobs.reserve_report_by_branch(
-        b.agreements, b.balance_moves, b.loan_events, b.terms, b.fx_rates, _as_of(b, report_date), mode,
-        branches, f"{base}/reserve_report", resume=resume,
+    path, r = f"{base}/reserve_report", _as_of(b, report_date)
+    run = jobs.open_reserve_run(spark, path, r, mode, restart=not resume)
+    report = jobs.reserve_report_by_branch(
+        b.agreements, b.balance_moves, b.loan_events, b.terms, b.fx_rates, r, mode, branches, path, run_id=run
     )
+    jobs.record_reserve_run(spark, path, r, mode, run, finished=True)
+    return report
 
 
 # --- streams ------------------------------------------------------------------

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -28,6 +27,7 @@ def local_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -55,11 +55,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="loanbook-ckpt-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir()
-
-
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for a job's output tables under the session's warehouse."""
-    base = spark.conf.get("spark.sql.warehouse.dir")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "loanbook", name)

@@ -36,6 +36,27 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
     )
 
 
+def replace_day(df: DataFrame, path: str, day: dt.date) -> None:
+    """Replace what ``path`` holds for ``day`` (column ``as_of``) by ``df``, which may have no rows.
+
+    Replacing partitions leaves the old rows of a day alone when there are no
+    new ones. Each write therefore marks its rows and records the mark in
+    ``<path>/_marks``; :func:`read_day` takes only the rows of the latest write.
+    """
+    mark = uuid.uuid4().hex
+    overwrite_partitions(df.withColumn("mark", F.lit(mark)), path, ["as_of"])
+    marks = df.sparkSession.range(1).select(F.lit(mark).alias("mark"), F.lit(day).alias("as_of"))
+    overwrite_partitions(marks, f"{path.rstrip('/')}/_marks", ["as_of"])
+
+
+def read_day(spark: SparkSession, path: str, schema: str, day: dt.date) -> DataFrame:
+    """The rows that the latest :func:`replace_day` stored for ``day``."""
+    marks = spark.read.schema("mark STRING, as_of DATE").parquet(f"{path.rstrip('/')}/_marks")
+    rows = spark.read.schema(f"mark STRING, {schema}").parquet(path)
+    latest = marks.where(F.col("as_of") == F.lit(day)).select("mark")
+    return rows.where(F.col("as_of") == F.lit(day)).join(latest, "mark", "left_semi").drop("mark")
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """The Parquet table at ``path`` read with ``schema``, or None if nothing is there yet."""
     try:
@@ -120,8 +141,6 @@ def output_root(spark: SparkSession, source_root: str) -> str:
     different extracts never mix.
     """
     base = spark.conf.get("spark.sql.warehouse.dir")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
     tag = hashlib.sha1(os.path.abspath(source_root).encode("utf-8")).hexdigest()[:12]
     name = os.path.basename(os.path.normpath(source_root)) or "book"
     return os.path.join(base, "loanbook", f"{name}-{tag}")

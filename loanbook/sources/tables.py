@@ -11,6 +11,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 MONEY = "DECIMAL(22,2)"
 RATE = "DECIMAL(12,6)"
@@ -116,16 +117,6 @@ def latest_month(spark: SparkSession, root: str, name: str):
     return max(dt.date.fromisoformat(v) for v in values) if values else None
 
 
-def modification_time(spark: SparkSession, path: str) -> int:
-    """Last modification time of ``path`` in milliseconds (0 when the storage keeps none)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return 0
-    return int(fs.getFileStatus(hpath).getModificationTime())
-
-
 def _partition_columns(spark: SparkSession, path: str) -> list[str]:
     """Names of the ``column=value`` folders directly under ``path``; empty for a file.
 
@@ -163,7 +154,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     month = MONTH_COLUMNS.get(name)
     if month and _partition_columns(spark, path) == [month]:
         schema = f"{schema}, {month} DATE"
-    return spark.read.schema(schema).parquet(path)
+    declared = spark.read.schema(schema).parquet(path)
+    check_columns(name, spark.read.parquet(path).schema, declared.schema)
+    return declared
+
+
+def check_columns(name: str, stored: StructType, declared: StructType) -> None:
+    """Fail when a declared column is missing from the stored table or has another type there.
+
+    Extra columns are allowed, and instants may be stored with or without a time zone.
+    """
+    types = {f.name: _type_text(f) for f in stored}
+    wrong = [f"{f.name} {types.get(f.name, 'missing')}" for f in declared if types.get(f.name) != _type_text(f)]
+    if wrong:
+        raise ValueError(f"table {name} differs from its declared columns: {', '.join(wrong)}")
+
+
+def _type_text(field: StructField) -> str:
+    return field.dataType.simpleString().replace("timestamp_ntz", "timestamp")
 
 
 class LoanBook:

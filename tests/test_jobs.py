@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from loanbook import reports
 from loanbook.operators import delinquency, reserves, statements
 from loanbook.plans import jobs
 from loanbook.sources.tables import LoanBook
@@ -70,6 +71,15 @@ def test_snapshot_partition_matches_sql_and_rerun_replaces_only_its_date(spark,
     assert stored.count() == again.count() + n2
 
 
+def test_snapshot_rerun_without_rows_replaces_the_old_ones(spark, book):
+    out = tempfile.mkdtemp(prefix="snap-") + "/snap"
+    args = (book.balance_moves, book.overdue_history, book.collateral)
+    first = jobs.write_portfolio_snapshot(jobs.portfolio_snapshot(book.agreements, *args, D1), out, D1)
+    assert first.count() > 0
+    nothing = jobs.portfolio_snapshot(book.agreements.where("false"), *args, D1)
+    assert jobs.write_portfolio_snapshot(nothing, out, D1).count() == 0
+
+
 def test_daily_statements_equal_the_statement_and_certificate_of_the_date(spark, book):
     out = tempfile.mkdtemp(prefix="stmt-")
     args = (book.agreements, book.borrowers, book.balance_moves, book.loan_events, book.dues)
@@ -130,6 +140,35 @@ def test_reserve_report_names_a_branch_that_fails(spark, book):
         jobs.reserve_report_by_branch(*_reserve_args(book), dt.date(2016, 10, 15), 0, [987654], out)
 
 
+def test_reserve_report_names_only_the_failing_branch_and_a_rerun_finishes_it(spark, monkeypatch):
+    out = tempfile.mkdtemp(prefix="f808-")
+    r = dt.date(2016, 10, 15)
+    root = sf_dir("sf0.01")
+    branches = sorted(x[0] for x in LoanBook(spark, root).agreements.select("branch_id").distinct().collect())
+    bad, step, finished = branches[1], jobs._reserve_step, []
+
+    def failing(*args):
+        if bad in args[7]:
+            raise ValueError("no disk")
+        step(*args)
+        finished.extend(args[7])
+
+    monkeypatch.setattr(jobs, "_reserve_step", failing)
+    with pytest.raises(jobs.BranchFailed, match=f"branch {bad}: no disk"):
+        reports.reserve_report_by_branch(spark, root, r, out=out)
+    assert sorted(finished) == [b for b in branches if b != bad]
+
+    again = []
+    monkeypatch.setattr(jobs, "_reserve_step", lambda *args: (again.extend(args[7]), step(*args)))
+    got = reports.reserve_report_by_branch(spark, root, r, out=out)
+    assert again == [bad]
+    whole = reports.reserve_report_by_branch(spark, root, r, out=tempfile.mkdtemp(prefix="f808-"))
+    assert sorted(got.collect()) == sorted(whole.collect())
+    again.clear()
+    reports.reserve_report_by_branch(spark, root, r, out=out)
+    assert again == branches
+
+
 def test_reserve_report_stale_rows_of_an_emptied_branch_are_not_read(spark, book):
     out = tempfile.mkdtemp(prefix="f808-") + "/report"
     r = dt.date(2016, 10, 15)
@@ -149,15 +188,13 @@ def test_borrower_register_file_is_sorted_by_flag_then_name(spark):
     import glob
     import os
 
-    from loanbook import reports
-
     base = tempfile.mkdtemp(prefix="register-") + "/register"
     reg = reports.borrower_register_export(spark, sf_dir("sf0.01"), path=base)
     (out,) = glob.glob(os.path.join(base, "run=*"))
     rows = []
     for part in sorted(glob.glob(os.path.join(out, "part-*.csv"))):
         with open(part, encoding="utf-8", newline="") as fh:
-            rows += list(csv.DictReader(fh))
+            rows += list(csv.DictReader(fh, reg.columns))
     assert len(rows) == reg.count() > 0
     keys = [(-int(r["flag"]), r["name"]) for r in rows]
     assert keys == sorted(keys)
