@@ -104,11 +104,11 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
     near_edited and near_next (likeness to the edited and to the next text) and
     kept_start (characters before the first difference of the edited text).
     """
-    ids = docs.select("doc_id")
+    ids = docs.select("doc_id").where("doc_id is not null")
     parts = max(1, ids.count() // DOCUMENTS_PER_PART)
-    quantiles = ids.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts) if parts > 1 else []
-    last = ids.agg(F.max("doc_id")).first()[0]
-    ends = np.array(sorted({int(q) for q in quantiles} | ({last} - {None})), dtype=np.int64)
+    ranges = ids.repartitionByRange(parts, "doc_id").withColumn("part", F.spark_partition_id())
+    last = ranges.groupBy("part").agg(F.max("doc_id").alias("last")).collect()  # one row for each part
+    ends = np.array(sorted(r.last for r in last), dtype=np.int64)
 
     @F.pandas_udf(ArrayType(IntegerType()))
     def places(doc_id: pd.Series) -> pd.Series:

@@ -148,6 +148,18 @@ def test_fingerprints_of_edited_texts(spark):
     assert rows[3].fingerprint == rows[4].fingerprint and rows[4].near_next == 1
 
 
+def test_fingerprints_of_large_ids_in_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "DOCUMENTS_PER_PART", 20)
+    ids = random.Random(6).sample(range(1 << 60, 1 << 62), 400)
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    got = {r.doc_id: r.edited_sha256 for r in fingerprints.edit_fingerprints(docs).collect()}
+    ids.sort()
+    for at, i in enumerate(ids):
+        own, following = f"text {i}", f"text {ids[at - 1]}"
+        edited = own[: len(own) - len(own) // 3] + following[: len(own) // 3]
+        assert got[i] == hashlib.sha256(edited.encode()).hexdigest()
+
+
 def test_personal_data_places(spark):
     # Invented addresses and numbers.
     text = "é🎉 me@example.org, 10.0.0.1 or 999.1.1.1; 4111 1111 1111 1111 +1 (555) 010-9999"
