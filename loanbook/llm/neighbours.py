@@ -4,6 +4,10 @@ A vector is represented by the order of its nearest pivots. Each pivot has an
 inverted file with the vectors that rank it and their ranks; summed over a
 query's pivots these give the footrule distance between two orders. The
 vectors at the smallest distances are then compared with the query itself.
+
+There are two such indexes. Pivots that lie far apart tell all regions from one
+another, however many vectors one of them holds. Pivots drawn at random are as
+dense as the vectors, and tell the members of a crowded region apart.
 """
 
 from __future__ import annotations
@@ -13,11 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Pivots, and how many of them a vector ranks.
+#: Pivots of each index, and how many of them a vector ranks.
 PIVOTS, RANKED = 128, 64
+#: Vectors among which pivots that lie far apart are chosen.
+SAMPLE = 1536
 #: Vectors in an index block and queries in a query block.
 INDEX_BLOCK, QUERY_BLOCK = 4096, 1024
-#: Vectors of an index block that are compared with a query after ranking by footrule distance.
+#: Vectors of an index block that each index gives for comparison with a query.
 COMPARED = 512
 
 
@@ -26,9 +32,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
     ``vectors`` and ``queries``: vec_id, embedding; other columns are ignored.
     Null or zero vectors and those with null or non-finite components take no
-    part. The index holds every other vector; only its pivots are a sample
-    (``PIVOTS`` vectors, chosen by a hash of their id). Vectors must have one
-    length. Equal vectors take one place in the ranking and all count as found.
+    part. Both indexes hold every other vector; only their pivots come from a
+    sample (``SAMPLE`` vectors, chosen by a hash of their id). Vectors must have
+    one length. Equal vectors take one place in the ranking and all count as found.
 
     Returns query_id, rank (from 1), vec_id and score (the cosine, in double
     precision), nearest first and ties to the smaller vec_id.
@@ -40,8 +46,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     )
     vectors = vectors.select("vec_id", "embedding").where(usable)
     queries = queries.select("vec_id", "embedding").where(usable)
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
-    pivots = _unit(np.unique(np.array([r.embedding for r in sample], dtype=np.float64).reshape(len(sample), -1), axis=0))
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()
+    sample = np.array([r.embedding for r in sample], dtype=np.float64).reshape(len(sample), -1)
+    pivot_sets = [_far_apart(_unit(np.unique(sample, axis=0))), _unit(np.unique(sample[:PIVOTS], axis=0))]
     blocks = -(-vectors.count() // INDEX_BLOCK) or 1
     query_blocks = -(-queries.count() // QUERY_BLOCK) or 1
 
@@ -61,14 +68,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
         distinct, group = np.unique(np.stack(own["embedding"]).astype(np.float64), axis=0, return_inverse=True)
         members = np.argsort(group.ravel(), kind="stable")  # ids stay in order within equal vectors
         starts = np.searchsorted(group.ravel()[members], np.arange(len(distinct) + 1))
-        units, files = _unit(distinct), _inverted_files(_unit(distinct), pivots)
+        units = _unit(distinct)
+        indexes = [(pivots, _inverted_files(units, pivots)) for pivots in pivot_sets]
         compared = min(len(distinct), max(8 * k, COMPARED))
         found = []
         for query, vector in zip(asked["vec_id"], _unit(np.stack(asked["embedding"]).astype(np.float64))):
-            weights = _inverted_files(vector[None], pivots)[:, 0]
-            ranked = np.flatnonzero(weights)
-            shared = np.minimum(files[ranked], weights[ranked, None]).sum(axis=0, dtype=np.int32)  # most: least distance
-            near = np.argpartition(-shared, compared - 1)[:compared]
+            near = np.zeros(len(distinct), dtype=bool)
+            for pivots, files in indexes:
+                weights = _inverted_files(vector[None], pivots)[:, 0]
+                ranked = np.flatnonzero(weights)
+                shared = np.minimum(files[ranked], weights[ranked, None]).sum(axis=0, dtype=np.int32)  # most: least distance
+                near[np.argpartition(-shared, compared - 1)[:compared]] = True
+            near = np.flatnonzero(near)
             scores = units[near] @ vector
             best = np.argsort(-scores, kind="stable")[: k + 1]
             for at in best:
@@ -88,6 +99,16 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _far_apart(units: np.ndarray) -> np.ndarray:
+    """``PIVOTS`` of the vectors, each next one the farthest from those before."""
+    chosen, nearest = [], np.full(len(units), -np.inf)
+    for _ in range(min(PIVOTS, len(units))):
+        chosen.append(int(nearest.argmin()))
+        nearest = np.maximum(nearest, units @ units[chosen[-1]])
+        nearest[chosen[-1]] = np.inf
+    return units[chosen]
+
+
 def _inverted_files(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """For each pivot, how early each vector ranks it: RANKED for its nearest pivot, 0 for pivots that it doesn't rank."""
     ranked = min(RANKED, len(pivots))

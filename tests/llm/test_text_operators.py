@@ -6,8 +6,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
+import corpus_pipeline
 from loanbook.llm import bpe, fingerprints, language, licences, near_duplicates, neighbours, packing, personal_data, quality, sharding
 
 # Invented texts: null, empty, blank, repeated, very long, mixed white space, and a special token's string.
@@ -132,6 +134,23 @@ def test_neighbours_skip_unusable_vectors(spark):
     assert [r.vec_id for r in got] == [901, 902, 903, 904, 905]
 
 
+def test_neighbours_are_found_beside_and_within_a_crowd(spark):
+    chance = np.random.default_rng(5)
+    spread = chance.normal(size=(2000, 16))
+    crowd = spread[0] + 0.001 * chance.normal(size=(2000, 16))
+    units = np.vstack([spread, crowd]).astype(np.float32).astype(float)
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(units.tolist())], "vec_id long, embedding array<float>")
+    assert neighbours.COMPARED * 2 < len(units) <= neighbours.INDEX_BLOCK
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    found = {}
+    for r in neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 7")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    for first, last in ((0, 2000), (2000, 4000)):
+        asked = [i for i in found if first <= i < last]
+        nearest = [set(np.argsort(-(units @ units[i]) + 9 * (np.arange(4000) == i))[:5].tolist()) for i in asked]
+        assert np.mean([len(found[i] & n) / 5 for i, n in zip(asked, nearest)]) >= 0.9
+
+
 def test_prefix_hashes_find_common_extensions():
     a, b = fingerprints.PrefixHashes("xxabcdefgh"), fingerprints.PrefixHashes("abcdefzz")
     assert a.common_extension(2, b, 0) == 6
