@@ -15,12 +15,15 @@ from loanbook.llm import language, near_duplicates, packing, personal_data, quer
 from loanbook.session import ensure_checkpoint_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: Share of a document's words that its main language must hold. Even three languages in equal parts pass;
+#: held-out documents score 0.6 and more.
+KNOWN = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language: null and empty texts, and those without a letter."""
+    """Drop documents without a language, and those mostly in scripts that no learned language uses."""
     model = language.train_language_model(docs)
-    unknown = language.identify_languages(docs, model).where("lang_pred = 'und'").select("doc_id")
+    unknown = language.identify_languages(docs, model).where((F.col("lang_pred") == "und") | (F.col("score") < KNOWN)).select("doc_id")
     return docs.join(unknown, "doc_id", "left_anti").select(*COLUMNS)
 
 

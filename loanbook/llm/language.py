@@ -112,8 +112,8 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     )
 
 
-def _word_scores(distinct: pa.StringArray, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    """Scores of each word for each language, and whether it has letters that a language uses."""
+def _word_scores(distinct: pa.StringArray, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scores of each word for each language, whether a language uses its letters, and whether it has any."""
     scores = np.zeros((len(distinct), len(model.languages)))
     for codes, many in _letter_sequences(distinct):
         full = np.flatnonzero(many)
@@ -124,7 +124,7 @@ def _word_scores(distinct: pa.StringArray, model: LanguageModel) -> tuple[np.nda
     known = fits.any(axis=1)
     scores = np.where(fits, scores, -np.inf)
     best = np.where(known, scores.max(axis=1), 0)
-    return np.where(known[:, None], np.maximum(scores - best[:, None], -2 * SWITCH), 0.0), scripts > 0
+    return np.where(known[:, None], np.maximum(scores - best[:, None], -2 * SWITCH), 0.0), known, scripts > 0
 
 
 def best_paths(scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -154,9 +154,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Label the language spans of every document.
 
     ``docs``: doc_id, text; other columns are ignored, and repeated rows give
-    repeated results. Returns doc_id, lang_pred (the language of most words
-    with letters; ``und`` for null or empty texts and those without a letter),
-    score (its share of those words) and spans (lang, first word, words).
+    repeated results. Returns doc_id, lang_pred (the language of most words;
+    ``und`` for null or empty texts, those without a letter and those in scripts
+    that no learned language uses), score (its share of all words with letters,
+    so words in such scripts lower it) and spans (lang, first word, words).
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     span = pa.struct([("lang", pa.string()), ("first", pa.int64()), ("words", pa.int64())])
@@ -169,14 +170,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             words, rows = split_words(pc.utf8_lower(part.column("text"))), part.num_rows
             lettered = pc.match_substring_regex(part.column("text"), r"\p{L}").to_numpy(zero_copy_only=False)
             if model.languages:
-                scores, counted = _word_scores(words.distinct, model)
-                labels, counted = best_paths(scores[words.codes], words.offsets), counted[words.codes]
+                scores, known, worded = _word_scores(words.distinct, model)
+                labels, known, worded = best_paths(scores[words.codes], words.offsets), known[words.codes], worded[words.codes]
             else:
-                labels, counted, lettered = np.zeros(len(words.codes), dtype=np.int8), np.zeros(len(words.codes), dtype=bool), lettered & False
+                labels = np.zeros(len(words.codes), dtype=np.int8)
+                known = worded = np.zeros(len(words.codes), dtype=bool)
             doc = np.repeat(np.arange(rows), np.diff(words.offsets))
             wide = max(1, len(model.languages))
-            votes = np.bincount(doc * wide + labels, weights=counted, minlength=rows * wide).reshape(rows, wide)
-            best, total = votes.argmax(axis=1), votes.sum(axis=1)
+            votes = np.bincount(doc * wide + labels, weights=known, minlength=rows * wide).reshape(rows, wide)
+            best, total = votes.argmax(axis=1), np.bincount(doc, weights=worded, minlength=rows)
+            lettered &= votes.any(axis=1)
+            labels = np.where(lettered[doc], labels, len(model.languages))
             first = np.flatnonzero(np.diff(doc, prepend=-1) | np.diff(labels, prepend=-1))
             spans = pa.StructArray.from_arrays(
                 [

@@ -92,6 +92,20 @@ def test_languages_and_spans(spark):
     assert [(s.lang, s.first, s.words) for s in got[-1].spans] == [("en", 0, 30), ("de", 30, 20)]
 
 
+def test_words_in_unlearned_scripts_lower_the_score(spark):
+    texts = [("the and with from this", "en"), ("der und nicht auch wird", "de")]
+    model = language.train_language_model(spark.createDataFrame(texts, "text string, lang string"))
+    asked = documents(spark, ["это что как для или", "这 是 什么", "это что как the", "the and"])
+    got = language.identify_languages(asked, model).orderBy("doc_id").collect()
+    assert [(r.lang_pred, r.score) for r in got] == [("und", 0), ("und", 0), ("en", 0.25), ("en", 1)]
+
+
+def test_language_stage_drops_unlearned_scripts(spark):
+    texts = ["the and with from this"] * 200 + ["это что как для или это что как the"]
+    docs = spark.createDataFrame([(i, t, "en", "x", 9) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 200
+
+
 def test_quality_separates_noise(spark):
     chance = random.Random(2)
     word = lambda: "".join(chance.choices("etaoin", k=chance.randint(2, 8)))
