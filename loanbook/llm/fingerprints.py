@@ -97,8 +97,8 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
 
     ``docs``: doc_id, text (null: empty); other columns are ignored. The next
     document is the one with the next smaller doc_id, after the last the first;
-    a single document follows itself, and repeated ids follow one another. The
-    last third of a text's characters gives way to as many of the next text.
+    a single document follows itself, and so does each without a doc_id;
+    repeated ids follow one another. The last third of a text's characters gives way to as many of the next text.
 
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited and near_next (likeness to the edited and to the next text) and
@@ -129,7 +129,7 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
                 waiting = None if lends else (part, doc_id, text, hashes, own)
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    def compared(doc_id: int, text: str, hashes: PrefixHashes, own: str, following: str, next_own: str) -> dict:
+    def compared(doc_id: int | None, text: str, hashes: PrefixHashes, own: str, following: str, next_own: str) -> dict:
         cut = len(text) // 3
         edited = text[: len(text) - cut] + following[:cut]
         other = PrefixHashes(edited)
@@ -145,15 +145,25 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
             "kept_start": hashes.common_extension(0, other, 0),
         }
 
+    def run_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            rows = []
+            for text in batch.column("text").to_pylist():
+                hashes = PrefixHashes(text)
+                own = hashes.fingerprint()
+                rows.append(compared(None, text, hashes, own, text, own))
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
     strings, numbers = pa.string(), pa.float64()
     schema = pa.schema(
         [("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", strings), ("fingerprint", strings)]
         + [("edited_fingerprint", strings), ("near_edited", numbers), ("near_next", numbers), ("kept_start", pa.int64())]
     )
-    placed = docs.select(F.posexplode(places("doc_id")).alias("lends", "part"), "doc_id", "text")
+    placed = docs.where("doc_id is not null").select(F.posexplode(places("doc_id")).alias("lends", "part"), "doc_id", "text")
     ordered = placed.repartition("part").sortWithinPartitions("part", "lends", F.desc("doc_id"))
-    return ordered.select("part", "lends", "doc_id", "text").mapInArrow(
-        run,
+    columns = (
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string,"
-        " near_edited double, near_next double, kept_start long",
+        " near_edited double, near_next double, kept_start long"
     )
+    found = ordered.select("part", "lends", "doc_id", "text").mapInArrow(run, columns)
+    return found.union(docs.where("doc_id is null").select("text").mapInArrow(run_alone, columns))

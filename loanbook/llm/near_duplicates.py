@@ -73,7 +73,7 @@ def set_key(shingles: np.ndarray) -> np.int64:
 
 
 def shingle_summaries(docs: DataFrame, words: int) -> DataFrame:
-    """Per document its set's size, key and counts by slice; per task also the counters, in blocks, without doc_id."""
+    """Per document its set's size, key and counts by slice; per task also the counters, in rows with a block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.set_cpu_count(1)
@@ -89,17 +89,18 @@ def shingle_summaries(docs: DataFrame, words: int) -> DataFrame:
             counters += np.bincount(at, minlength=COUNTERS).astype(np.uint32)
             none = pa.nulls(len(sizes), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), none, pa.array(slices, pa.binary())],
-                names=["doc_id", "n_shingles", "key", "block", "counts"],
+                [part.column("doc_id"), part.column("mark"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), none, pa.array(slices, pa.binary())],
+                names=["doc_id", "mark", "n_shingles", "key", "block", "counts"],
             )
         blocks = np.minimum(counters, 255).astype(np.uint8).reshape(BLOCKS, -1)
         none = pa.nulls(BLOCKS, pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array(range(BLOCKS), pa.int32()), pa.array([b.tobytes() for b in blocks], pa.binary())],
-            names=["doc_id", "n_shingles", "key", "block", "counts"],
+            [none, none, none, none, pa.array(range(BLOCKS), pa.int32()), pa.array([b.tobytes() for b in blocks], pa.binary())],
+            names=["doc_id", "mark", "n_shingles", "key", "block", "counts"],
         )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, key long, block int, counts binary")
+    schema = "doc_id long, mark long, n_shingles long, key long, block int, counts binary"
+    return docs.select("doc_id", "mark", "text").mapInArrow(run, schema)
 
 
 def commonness(summaries: DataFrame) -> np.ndarray:
@@ -167,15 +168,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     lower-cased. Two sets link when their intersection is at least ``percent``
     hundredths of their union; no link is missed. Texts with fewer than
     ``words`` words count as one shingle; null and empty texts have none and
-    link with nothing.
+    link with nothing. Documents without a doc_id take part like all others.
 
-    Returns doc_id, n_shingles and component_id, the smallest doc_id of the group.
+    Returns doc_id, n_shingles and component_id, the smallest doc_id of the group
+    (null if none of its documents has one).
     """
+    # Tells which texts to read again.
+    docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.xxhash64("text")).alias("mark"))
     summaries = stored(shingle_summaries(docs, words))
-    sets = summaries.where("doc_id is not null")
+    sets = summaries.where("block is null")
     classes = stored(
         sets.where("n_shingles > 0").groupBy("key").agg(
-            F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("counts").alias("counts")
+            F.min("doc_id").alias("doc_id"),
+            F.min("mark").alias("mark"),
+            F.first("n_shingles").alias("size"),
+            F.first("counts").alias("counts"),
         )
     )
     by_region = Window.partitionBy("region")
@@ -227,10 +234,10 @@ def full_sets(docs: DataFrame, classes: DataFrame, keys: DataFrame, words: int)
     A bitmap of fixed size picks their documents while the texts are read, so no
     other text is shingled or shuffled; the join then drops its few false hits.
     """
-    wanted = stored(keys.distinct().join(classes.select("key", "doc_id"), "key"))
+    wanted = stored(keys.distinct().join(classes.select("key", "mark"), "key"))
 
-    def bits(doc_ids: pa.Array) -> np.ndarray:
-        return (mixed(doc_ids.to_numpy().view(np.uint64)) & np.uint64(BITMAP - 1)).astype(np.int64)
+    def bits(marks: pa.Array) -> np.ndarray:
+        return (mixed(marks.to_numpy().view(np.uint64)) & np.uint64(BITMAP - 1)).astype(np.int64)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = np.zeros(BITMAP, dtype=bool)
@@ -238,7 +245,7 @@ def full_sets(docs: DataFrame, classes: DataFrame, keys: DataFrame, words: int)
             marked[bits(batch.column(0))] = True
         yield pa.RecordBatch.from_arrays([pa.array([np.packbits(marked).tobytes()], pa.binary())], names=["marks"])
 
-    parts = wanted.select("doc_id").repartition(BLOCKS).mapInArrow(mark, "marks binary").collect()  # BLOCKS bitmaps
+    parts = wanted.select("mark").repartition(BLOCKS).mapInArrow(mark, "marks binary").collect()  # BLOCKS bitmaps
     marks = np.zeros(BITMAP // 8, dtype=np.uint8)
     for part in parts:
         marks |= np.frombuffer(part.marks, dtype=np.uint8)
@@ -247,13 +254,14 @@ def full_sets(docs: DataFrame, classes: DataFrame, keys: DataFrame, words: int)
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.set_cpu_count(1)
         marked = np.unpackbits(shared.value).view(bool)
-        picked = (batch.filter(pa.array(marked[bits(batch.column("doc_id"))])) for batch in batches)
+        picked = (batch.filter(pa.array(marked[bits(batch.column("mark"))])) for batch in batches)
         for part in text_slices(picked):
-            data = pa.array([own.tobytes() for own in shingle_sets(part.column("text"), words)], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), data], names=["doc_id", "shingles"])
+            found = {int(set_key(own)): own.tobytes() for own in shingle_sets(part.column("text"), words)}
+            data = [pa.array([*found], pa.int64()), pa.array([*found.values()], pa.binary())]
+            yield pa.RecordBatch.from_arrays(data, names=["key", "shingles"])
 
-    found = docs.select("doc_id", "text").mapInArrow(sets, "doc_id long, shingles binary")
-    return stored(found.join(wanted, "doc_id").select("key", "shingles").dropDuplicates(["key"]))
+    found = docs.select("mark", "text").mapInArrow(sets, "key long, shingles binary")
+    return stored(found.join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"]))
 
 
 def linked_pairs(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:

@@ -139,6 +139,21 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert [got[i].n_shingles for i in sorted(got)] == [*map(len, sets)]
 
 
+def test_documents_without_an_id_are_grouped_and_fingerprinted(spark):
+    base = [f"w{i}" for i in range(60)]
+    near = [" ".join(base[:-i] if i else base) for i in range(3)]
+    other = " ".join(f"v{i}" for i in range(50))
+    rows = [(None, near[0]), (7, near[1]), (5, near[2]), (None, other), (None, other + " end"), (9, "alone"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates.near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in got) == [
+        (0, 0, 0), (0, 46, 0), (0, 47, 0), (0, 56, 5), (5, 54, 5), (7, 55, 5), (9, 1, 9)
+    ]
+    prints = fingerprints.edit_fingerprints(docs).collect()
+    assert sorted(r.doc_id or 0 for r in prints) == [0, 0, 0, 0, 5, 7, 9]
+    assert all(r.near_next == 1 for r in prints if r.doc_id is None)
+
+
 def test_neighbours_skip_unusable_vectors(spark):
     chance = random.Random(4)
     rows = [(i, [chance.gauss(0, 1) for _ in range(8)]) for i in range(300)] + [(900 + i, [1.0] * 8) for i in range(20)]
