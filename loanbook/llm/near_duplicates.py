@@ -11,6 +11,9 @@ documents are all connected is finished; the rest go on with new pivots.
 Distances to 256 fixed slices of the shingle space rule out most pairs first,
 by the triangle inequality again, without reading their sets.
 
+That finds as many links as connect each group. All links of a group are then
+counted by comparing its sets with one another, block by block.
+
 Equal sets count as one document throughout, so copies cost nothing.
 """
 
@@ -36,6 +39,8 @@ BLOCKS = 16
 BITMAP = 1 << 23
 #: Slices of the shingle space whose counts bound a distance from below.
 SLICES = 256
+#: Sets in a block of a large group, and shingles looked at together, when links are counted.
+TOGETHER, WIDTH = 512, 4096
 
 
 def shingle_sets(texts: pa.StringArray, words: int) -> Iterator[np.ndarray]:
@@ -166,12 +171,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     ``docs``: doc_id, text; other columns are ignored, and repeated rows give
     repeated results. Words are what stands between ASCII white space, with A-Z
     lower-cased. Two sets link when their intersection is at least ``percent``
-    hundredths of their union; no link is missed. Texts with fewer than
+    hundredths of their union; no link is missed or left uncounted. Texts with fewer than
     ``words`` words count as one shingle; null and empty texts have none and
     link with nothing. Documents without a doc_id take part like all others.
 
-    Returns doc_id, n_shingles and component_id, the smallest doc_id of the group
-    (null if none of its documents has one).
+    Returns doc_id, n_shingles, component_id, the smallest doc_id of the group
+    (null if none of its documents has one), and n_links, how many other
+    documents, copies included, the document itself links with.
     """
     # Tells which texts to read again.
     docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.xxhash64("text")).alias("mark"))
@@ -181,6 +187,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
         sets.where("n_shingles > 0").groupBy("key").agg(
             F.min("doc_id").alias("doc_id"),
             F.min("mark").alias("mark"),
+            F.count("*").alias("copies"),
             F.first("n_shingles").alias("size"),
             F.first("counts").alias("counts"),
         )
@@ -216,18 +223,61 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
         members = stored(rest.where("low < high").drop("low", "high"))
         pivots *= 8
 
-    grouped = classes.select("key", "doc_id")
+    grouped = classes.select("key", "doc_id", (F.col("copies") - 1).alias("n_links"))
     if labels is not None:
         grouped = grouped.join(labels.withColumnRenamed("node", "key"), "key", "left")
         lowest = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("lowest"))
         grouped = grouped.join(lowest, "component", "left").withColumn("doc_id", F.coalesce("lowest", "doc_id"))
-    grouped = grouped.select("key", F.col("doc_id").alias("component_id"))
+        grouped = grouped.join(links_in_groups(docs, classes, labels.toDF("key", "component"), words, percent), "key", "left")
+        grouped = grouped.withColumn("n_links", F.col("n_links") + F.coalesce("links", F.lit(0)))
+    grouped = grouped.select("key", F.col("doc_id").alias("component_id"), "n_links")
     keyed = sets.withColumn("key", F.when(F.col("n_shingles") > 0, F.col("key")))
     return keyed.join(grouped, "key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
+def links_in_groups(docs: DataFrame, classes: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+    """key and links: the documents with other sets that each set of ``groups`` (key, component) links with.
+
+    Every two blocks of a group meet in one task, so a large group is spread
+    over many, and pairs are counted without becoming rows.
+    """
+
+    def count(sets: pd.DataFrame) -> pd.DataFrame:
+        found = [np.frombuffer(s, dtype=np.uint64) for s in sets["shingles"]]
+        sizes = np.array([len(s) for s in found])
+        _, codes, many = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+        common = many[codes] > 1
+        owner, codes = np.repeat(np.arange(len(found)), sizes)[common], (np.cumsum(many > 1) - 1)[codes[common]]
+        order = np.argsort(codes, kind="stable")
+        owner, codes = owner[order], codes[order]
+        both = np.zeros((len(found), len(found)), dtype=np.int64)
+        for start in range(0, int((many > 1).sum()), WIDTH):
+            first, last = np.searchsorted(codes, [start, start + WIDTH])
+            has = np.zeros((len(found), min(WIDTH, int(codes[-1]) + 1 - start)), dtype=np.float32)
+            has[owner[first:last], codes[first:last] - start] = 1
+            both += (has @ has.T).astype(np.int64)
+        linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
+        np.fill_diagonal(linked, False)
+        if sets["low"].iat[0] != sets["high"].iat[0]:  # pairs within a block count where it meets itself
+            block = sets["block"].to_numpy()
+            linked &= block[:, None] != block
+        return pd.DataFrame({"key": sets["key"], "links": linked @ sets["copies"].to_numpy()})
+
+    large = groups.groupBy("component").agg(F.ceil(F.count("*") / TOGETHER).alias("blocks")).where("blocks > 1")
+    placed = groups.join(classes.select("key", "copies"), "key").join(F.broadcast(large), "component", "left")
+    placed = placed.withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("key"), "blocks")).join(full_sets(docs, classes, groups.select("key"), words), "key")
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    met = met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    counted = met.select("component", "low", "high", "block", "key", "copies", "shingles").groupBy("component", "low", "high")
+    return counted.applyInPandas(count, "key long, links long").groupBy("key").agg(F.sum("links").alias("links"))
+
+
 def full_sets(docs: DataFrame, classes: DataFrame, keys: DataFrame, words: int) -> DataFrame:
     """key and shingles (sorted 64-bit hashes) of the sets with these keys.
 

@@ -117,7 +117,9 @@ def test_quality_separates_noise(spark):
     assert 0 <= scores[301] <= 1 and scores[301] == scores[302]
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("together", [5, near_duplicates.TOGETHER])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, together):
+    monkeypatch.setattr(near_duplicates, "TOGETHER", together)
     chance = random.Random(3)
     texts = [*ODD]
     for _ in range(12):
@@ -128,15 +130,20 @@ def test_near_duplicates_equal_all_pairs(spark):
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         sets.append({tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
-    group = [*range(1, len(texts) + 1)]
+    group, links = [*range(1, len(texts) + 1)], [0] * len(texts)
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and 100 * len(a & sets[j]) >= 75 * len(a | sets[j]) and group[i] != group[j]:
+            if not a or 100 * len(a & sets[j]) < 75 * len(a | sets[j]):
+                continue
+            links[i] += 1
+            links[j] += 1
+            if group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
     got = {r.doc_id: r for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
     assert [got[i].component_id for i in sorted(got)] == group
     assert [got[i].n_shingles for i in sorted(got)] == [*map(len, sets)]
+    assert [got[i].n_links for i in sorted(got)] == links
 
 
 def test_documents_without_an_id_are_grouped_and_fingerprinted(spark):
