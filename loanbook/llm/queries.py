@@ -3,11 +3,25 @@
 from __future__ import annotations
 
 import os
+import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm import bpe, fingerprints, language, near_duplicates, neighbours, packing, personal_data, quality, sharding
+from loanbook.llm import (
+    bpe,
+    fingerprints,
+    language,
+    merkle,
+    near_duplicates,
+    neighbours,
+    packing,
+    personal_data,
+    quality,
+    ranking,
+    repetition,
+    sharding,
+)
 from loanbook.llm.storage import stored
 
 #: Score from which a document counts as good.
@@ -90,3 +104,36 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _is(kind: str):
     return lambda span: span["kind"] == kind
+
+
+def document_repetition(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Repetition in every document, and whether to keep it."""
+    return repetition.repetition_rules(table(spark, sf_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 10 documents that fit each benchmark item best."""
+    return ranking.rank_documents(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), k=10)
+
+
+def document_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's proof under one root hash, checked against a copy in which a third of the texts lost their capitals."""
+    docs = table(spark, sf_dir, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+
+    def leaf(text: Column) -> Column:
+        return merkle.record_hash(*(F.col(c) for c in ("doc_id", "source", "lang", "n_chars")), text)
+
+    records = docs.select(
+        F.col("lang").alias("tree"), F.col("doc_id").alias("key"), leaf(F.col("text")).alias("digest"), F.when(altered, leaf(lowered)).alias("copy")
+    )
+    found = merkle.manifest(records)
+    return found.select(
+        F.col("key").alias("doc_id"),
+        F.col("digest").alias("leaf"),
+        "subroot",
+        "root",
+        merkle.siblings_hash(F.col("path")).alias("proof_sha256"),
+        merkle.folded(F.coalesce("copy", "digest"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
