@@ -45,6 +45,18 @@ def per_rate(roubles: Column, rate: Column) -> Column:
     return roubles.cast("decimal(28,8)") / rate
 
 
+def prorated(amount: Column, part: Column, whole: Column) -> Column:
+    """``amount * part / whole`` in money, rounded half up once.
+
+    Whole kopecks are divided, so no digit of the quotient is cut before it is
+    rounded.  Amounts of 10**16 or more fail instead of losing digits.
+    """
+    a, p, w = ((F.abs(c) * 100).cast("decimal(18,0)") for c in (amount, part, whole))
+    kopecks = F.call_function("div", (a * p * 2 + w).cast("decimal(38,0)"), w * 2)
+    sign = F.signum(amount) * F.signum(part) * F.signum(whole)
+    return (kopecks * sign.cast("int") / 100).cast(MONEY)
+
+
 def zero_money() -> Column:
     return F.lit(0).cast(MONEY)
 

@@ -11,7 +11,7 @@ under the broadcast threshold and falls back to a shuffle join otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.asof import latest
@@ -34,6 +34,23 @@ def rates_asof(fx: DataFrame, as_of) -> DataFrame:
     return cur.where(F.col("currency") != ROUBLE).unionByName(rub)
 
 
+def workday(fx: DataFrame, day, shift: int) -> Column:
+    """The day ``shift`` workdays after ``day`` (before it, if negative; ``day`` itself if 0).
+
+    The rate table is the calendar: a workday has a rate row.  Days beyond its
+    ends are not known, so a shift that leaves it fails.
+    """
+    d = as_date(day)
+    if not shift:
+        return d
+    after = F.col("rate_date") > d if shift > 0 else F.col("rate_date") < d
+    order = F.asc("rate_date") if shift > 0 else F.desc("rate_date")
+    days = fx.where(after).select("rate_date").distinct().orderBy(order).limit(abs(shift)).collect()
+    if len(days) < abs(shift):
+        raise ValueError(f"the rate table has fewer than {abs(shift)} workdays beyond {day}")
+    return F.lit(days[-1][0])
+
+
 def rates_with_target(fx: DataFrame, as_of, target: str) -> DataFrame:
     """``(currency, rate, t_rate)`` as of one date, ``t_rate`` being ``target``'s rate.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.asof import latest
 from loanbook.functions.common import MONEY, as_date, money, nz, per_rate
-from loanbook.functions.fx import rates_asof, rates_with_target
+from loanbook.functions.fx import rates_asof, rates_with_target, workday
 from loanbook.operators.ledger import balance_columns
 from loanbook.operators.terms import discount_terms
 
@@ -185,7 +185,7 @@ def _role_balance(
         accts.join(rows, ACCOUNT_KEYS, "left")
         .join(rates, "currency", "left")
         .groupBy("agr_id")
-        .agg(F.sum(nz(F.col("closing")) * nz(F.col("rate"))).alias("total"))
+        .agg(F.sum(nz(F.col("closing") * F.col("rate"))).alias("total"))
     )
     prem = discount_terms(agreements, terms, as_of).select("agr_id", "premium_rate")
     cession = F.lit(ces) if ces is not None else F.coalesce(F.col("is_cession"), F.lit(False))
@@ -197,7 +197,7 @@ def _role_balance(
     value = nz(F.col("total"))
     adjusted = F.when(
         cession & (F.col("discount_type") == 2),
-        value / (1 + nz(F.col("premium_rate")) / 100),
+        per_rate(value.cast("decimal(26,8)") * 100, 100 + nz(F.col("premium_rate"))),
     ).otherwise(value)
     return j.select("agr_id", money(adjusted).alias(out))
 
@@ -220,11 +220,14 @@ def overdue_principal_on_accounts(agreements, balances, fx, terms, as_of, ces=No
 
 
 def balances_in_roubles(
-    agreements: DataFrame, moves: DataFrame, fx: DataFrame, as_of, target: str = "USD"
+    agreements: DataFrame, moves: DataFrame, fx: DataFrame, as_of, target: str = "USD", rate_shift: int = 0
 ) -> DataFrame:
-    """Principal (balance types 1 and 5) in agreement currency, roubles and ``target``."""
+    """Principal (balance types 1 and 5) in agreement currency, roubles and ``target``.
+
+    ``rate_shift`` takes the rates of another workday, -1 for the one before.
+    """
     bal = balance_columns(moves, as_of, {"principal": [1, 5]})
-    rates = rates_with_target(fx, as_of, target)
+    rates = rates_with_target(fx, workday(fx, as_of, rate_shift), target)
     j = (
         agreements.select("agr_id", "currency")
         .join(bal, "agr_id", "left")

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.common import MONEY, as_date, fee_list, materialize, nz
+from loanbook.functions.running import totals_at
 
 OVERDUE_KIND_SETS = {
     "A": ("A",),
@@ -39,45 +40,30 @@ MODES = {"ALL": "ALL", "NOT CANCELED": "NOT CANCELED", "NOT_CANCELED": "NOT CANC
 ROUNDING_RESIDUE = 0.01
 
 
-def agreement_lineage(agreements: DataFrame, max_depth: int | None = None) -> DataFrame:
+def agreement_lineage(agreements: DataFrame) -> DataFrame:
     """``agr_id, ancestor_id, depth``: each agreement with itself and every ancestor.
 
-    Follows ``parent_id`` one level per iteration (one join per level of the
-    deepest chain).  A parent that names no agreement is listed but not
-    followed.  A cycle raises ``ValueError``.
+    Ancestors up to a distance are joined with themselves, which doubles the
+    distance, so a chain of n links takes about log2(n) joins.  A parent that
+    names no agreement is listed but not followed.  A cycle raises ``ValueError``.
     """
-    edges = agreements.select(
-        F.col("agr_id").alias("_child"), F.col("parent_id").alias("_parent")
-    ).where(F.col("_parent").isNotNull())
-    levels = [agreements.select("agr_id", F.col("agr_id").alias("ancestor_id"), F.lit(0).alias("depth"))]
-    frontier = materialize(
-        edges.select(
-            F.col("_child").alias("agr_id"), F.col("_parent").alias("ancestor_id"), F.lit(1).alias("depth")
-        )
-    )
-    depth = 1
+    own = agreements.select("agr_id", F.col("agr_id").alias("ancestor_id"), F.lit(0).alias("depth"))
+    parents = agreements.where(F.col("parent_id").isNotNull())
+    found = materialize(parents.select("agr_id", F.col("parent_id").alias("ancestor_id"), F.lit(1).alias("depth")))
+    distance = 1
     while True:
-        stats = frontier.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.when(F.col("agr_id") == F.col("ancestor_id"), 1).otherwise(0)).alias("loops"),
-        ).first()
-        if not stats["n"]:
+        if not found.where("agr_id = ancestor_id").isEmpty():
+            raise ValueError(f"cycle in agreement parent links, at most {distance} links long")
+        farthest = found.where(F.col("depth") == distance)
+        if farthest.isEmpty():
             break
-        if stats["loops"]:
-            raise ValueError(f"cycle in agreement parent links (found at depth {depth})")
-        if max_depth is not None and depth > max_depth:
-            raise ValueError(f"agreement lineage deeper than {max_depth}")
-        levels.append(frontier)
-        frontier = materialize(
-            frontier.join(edges, frontier["ancestor_id"] == edges["_child"]).select(
-                "agr_id", F.col("_parent").alias("ancestor_id"), (F.col("depth") + 1).alias("depth")
-            )
+        beyond = found.select(F.col("agr_id").alias("_via"), F.col("ancestor_id").alias("_next"), F.col("depth").alias("_more"))
+        further = farthest.join(beyond, F.col("ancestor_id") == F.col("_via")).select(
+            "agr_id", F.col("_next").alias("ancestor_id"), (F.col("depth") + F.col("_more")).alias("depth")
         )
-        depth += 1
-    out = levels[0]
-    for lvl in levels[1:]:
-        out = out.unionByName(lvl)
-    return out.select("agr_id", "ancestor_id", F.col("depth").cast("int").alias("depth"))
+        found = materialize(found.unionByName(further))
+        distance *= 2
+    return own.unionByName(found)
 
 
 def overdue_episodes(history: DataFrame, as_of) -> DataFrame:
@@ -162,8 +148,8 @@ def episode_intervals(
     return e.select("*", lo.alias("lo"), hi.alias("hi")).where(F.col("hi") >= F.col("lo"))
 
 
-def covered_days(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Number of calendar days covered by at least one ``[lo, hi]`` interval per key."""
+def disjoint_pieces(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The union of each key's ``[lo, hi]`` intervals as pieces that don't overlap, none longer than a month."""
     month = F.explode(
         F.sequence(F.trunc("lo", "MM"), F.trunc("hi", "MM"), F.expr("INTERVAL 1 MONTH"))
     )
@@ -180,10 +166,13 @@ def covered_days(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     from_day = F.when(prev_hi.isNull(), F.col("lo")).otherwise(
         F.greatest(F.col("lo"), F.date_add(prev_hi, 1))
     )
-    fresh = F.greatest(F.datediff(F.col("hi"), from_day) + 1, F.lit(0))
-    return pieces.select(*keys, fresh.alias("_n")).groupBy(*keys).agg(
-        F.sum("_n").cast("int").alias("days")
-    )
+    return pieces.select(*keys, from_day.alias("lo"), "hi").where("lo <= hi")
+
+
+def covered_days(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Number of calendar days covered by at least one ``[lo, hi]`` interval per key."""
+    days = F.datediff("hi", "lo") + 1
+    return disjoint_pieces(intervals, keys).groupBy(*keys).agg(F.sum(days).cast("int").alias("days"))
 
 
 def overdue_days(
@@ -232,43 +221,48 @@ def monthly_overdue_days(
     first_month_end,
     last_month_end,
     kinds: str = "AI",
-    period: int | None = 180,
-    mode: str = "ALL",
-    incl: str = "0",
+    period: int = 180,
     lineage: DataFrame | None = None,
 ) -> DataFrame:
     """Overdue days of each agreement at every month end in range: ``agr_id, month_end, overdue_days``.
 
-    One plan for all month ends: every episode is paired with the month ends
-    on or after its start (a generator, not a join), so the history is read
-    once and the union windows are keyed by (agreement, month end, month).
-    ``first_month_end=None`` starts each agreement at its signing month.
+    Each agreement's overdue days are merged once and turned into changes by
+    day, so every month end is the difference of two running totals, and no row
+    is made for an episode and a month.  Each result equals :func:`overdue_days`
+    on that day.  ``first_month_end=None`` starts each agreement at its signing month.
     """
-    kind_set = _check_kinds(kinds)
-    mode = _check_mode(mode)
     last = as_date(last_month_end)
-
-    def start_from(col: str) -> Column:
-        if first_month_end is None:
-            return F.col(col)
-        return F.greatest(F.col(col), F.trunc(as_date(first_month_end), "MM"))
+    since = F.col("sign_date") if first_month_end is None else F.greatest("sign_date", F.trunc(as_date(first_month_end), "MM"))
+    grid = agreements.select("agr_id", F.explode(month_ends(since, last)).alias("month_end"))
 
     lineage = lineage if lineage is not None else agreement_lineage(agreements)
-    ep = episode_summary(agreements, history, kind_set)
-    ep_e = ep.select("*", F.explode(month_ends(start_from("start_date"), last)).alias("month_end"))
-    iv = episode_intervals(ep_e, F.col("month_end"), period, mode, incl).select(
-        F.col("agr_id").alias("owner"), "month_end", "lo", "hi"
-    ).distinct()
-    mine = iv.join(lineage, iv["owner"] == lineage["ancestor_id"]).select(
-        "agr_id", "month_end", "lo", "hi"
-    )
-    days = covered_days(mine, ["agr_id", "month_end"])
-    grid = agreements.select(
-        "agr_id", F.explode(month_ends(start_from("sign_date"), last)).alias("month_end")
-    )
-    return grid.join(days, ["agr_id", "month_end"], "left").select(
-        "agr_id", "month_end", F.coalesce("days", F.lit(0)).cast("int").alias("overdue_days")
+    ep = episode_summary(agreements, history, _check_kinds(kinds)).where(F.col("start_date") <= last)
+    ended = F.least(F.coalesce(F.date_sub("zero_date", 2), last), last)
+    iv = ep.select(F.col("agr_id").alias("owner"), F.col("start_date").alias("lo"), ended.alias("hi")).where("lo <= hi").distinct()
+    mine = iv.join(lineage, iv["owner"] == lineage["ancestor_id"]).select("agr_id", "lo", "hi")
+
+    # Up to day x, an open piece from lo has x + 1 - lo days; hi + 1 takes its later ones off again.
+    def change(day: Column, sign: int) -> Column:
+        return F.struct(day.alias("day"), F.lit(sign).cast("long").alias("open"), (sign * F.unix_date(day)).cast("long").alias("from_days"))
+
+    pieces = disjoint_pieces(mine, ["agr_id"])
+    days = pieces.select("agr_id", F.inline(F.array(change(F.col("lo"), 1), change(F.date_add("hi", 1), -1))))
+    # An episode that starts just as the window does counts its first day too.
+    starts = mine.select("agr_id", "lo").distinct()
+    one = F.array(
+        F.struct(F.col("lo").alias("day"), F.lit(1).cast("long").alias("starting")),
+        F.struct(F.date_add("lo", 1).alias("day"), F.lit(-1).cast("long").alias("starting")),
     )
+    changes = days.unionByName(starts.select("agr_id", F.inline(one)), allowMissingColumns=True)
+
+    edges = F.array(F.struct(F.col("month_end").alias("day")), F.struct(F.date_sub("month_end", period).alias("day")))
+    totals = totals_at(changes, grid.select("agr_id", F.inline(edges)), ["open", "from_days", "starting"])
+    up_to = F.col("open") * (F.unix_date("day") + 1) - F.col("from_days")
+    totals = totals.select("agr_id", "day", up_to.alias("days"), "starting")
+    at_end = totals.select("agr_id", F.col("day").alias("month_end"), F.col("days").alias("until"))
+    before = totals.select("agr_id", F.date_add("day", period).alias("month_end"), (F.col("days") - F.col("starting")).alias("earlier"))
+    result = grid.join(at_end, ["agr_id", "month_end"]).join(before, ["agr_id", "month_end"])
+    return result.select("agr_id", "month_end", (F.col("until") - F.col("earlier")).cast("int").alias("overdue_days"))
 
 
 def max_continuous_overdue(
@@ -368,6 +362,7 @@ def interest_days_past_due(
     dues: DataFrame,
     events: DataFrame,
     history: DataFrame,
+    terms: DataFrame,
     as_of,
     flag: int = 0,
 ) -> DataFrame:
@@ -375,10 +370,11 @@ def interest_days_past_due(
 
     For a purchased loan, acquired overdue (event 725 above 726) dates the
     debt from the acquired interest snapshot, else from signing; otherwise a
-    premium/discount excess (715 above 718 for premium, 716 otherwise) dates it
-    from the first 715 event.
+    premium/discount excess (715 above 718 for premium, 716 otherwise, by the
+    discount type in force at ``as_of``) dates it from the first 715 event.
     """
     from loanbook.operators.ledger import event_type_sums
+    from loanbook.operators.terms import discount_terms
 
     d = as_date(as_of)
     unpaid = (
@@ -402,7 +398,8 @@ def interest_days_past_due(
         events.where(F.col("event_type") == 715).groupBy("agr_id").agg(F.min("event_date").alias("first715"))
     )
     j = (
-        agreements.select("agr_id", "is_cession", "discount_type", "sign_date")
+        agreements.select("agr_id", "is_cession", "sign_date")
+        .join(discount_terms(agreements, terms, as_of).select("agr_id", "discount_type"), "agr_id", "left")
         .join(unpaid, "agr_id", "left")
         .join(sums, "agr_id", "left")
         .join(acquired, "agr_id", "left")

@@ -141,8 +141,8 @@ def _rule_table(spark) -> DataFrame:
     return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def _premium_discount_sums(events: DataFrame, as_of) -> DataFrame:
-    """Per agreement with an event dated <= as_of: one column per (bucket, sub-bucket)."""
+def _premium_discount_sums(events: DataFrame, as_of, keys: Sequence[str] = ("agr_id",)) -> DataFrame:
+    """Per agreement (or other ``keys``) with an event dated <= as_of: one column per (bucket, sub-bucket)."""
     e = events_asof(events, as_of)
     # The rule table is a fixed ~50-row constant, so broadcasting it is always safe.
     rules = F.broadcast(_rule_table(events.sparkSession))
@@ -159,7 +159,7 @@ def _premium_discount_sums(events: DataFrame, as_of) -> DataFrame:
         for b in PREMIUM_DISCOUNT_BUCKETS
         for s in (1, 2)
     ]
-    return j.groupBy("agr_id").agg(*aggs)
+    return j.groupBy(*keys).agg(*aggs)
 
 
 def premium_discount_detail(events: DataFrame, as_of) -> DataFrame:
@@ -186,10 +186,14 @@ def premium_discount_balance(events: DataFrame, as_of) -> DataFrame:
     return sums.select("agr_id", F.inline(F.array(*entries)))
 
 
-def premium_discount_wide(events: DataFrame, as_of) -> DataFrame:
-    """One row per agreement with an event: column ``p<bucket>`` per bucket."""
-    sums = _premium_discount_sums(events, as_of)
+def premium_discount_wide(events: DataFrame, as_of, by_day: bool = False) -> DataFrame:
+    """One row per agreement with an event: column ``p<bucket>`` per bucket.
+
+    ``by_day`` gives each ``event_date``'s own changes instead of their totals.
+    """
+    keys = ["agr_id", "event_date"] if by_day else ["agr_id"]
+    sums = _premium_discount_sums(events, as_of, keys)
     return sums.select(
-        "agr_id",
+        *keys,
         *[(F.col(f"b{b}_1") + F.col(f"b{b}_2")).alias(f"p{b}") for b in PREMIUM_DISCOUNT_BUCKETS],
     )

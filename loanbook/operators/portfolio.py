@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.common import MONEY, RATE, as_date, live_at, materialize, money, nz
-from loanbook.functions.asof import latest
 from loanbook.functions.fx import daily_rates, rates_asof
 from loanbook.operators.accounts import balances_in_roubles
 from loanbook.operators.collateral import collateral_value
@@ -295,58 +294,31 @@ def borrower_groups(
     )
 
 
-# Line codes (is_line + line_type) whose remainder is the limit less what is
-# owed now (revolving lines), and those whose remainder is the limit less all
-# that was ever drawn.
-REVOLVING_LINE_CODES = (1, 3)
-DRAWN_ONCE_LINE_CODES = (0, 2, 4, 5)
+# Line types whose tranches can be drawn again once repaid (a line without a
+# type is one), and those whose drawn amounts stay used up.
+REVOLVING_LINE_TYPES = (0, 2)
+DRAWN_ONCE_LINE_TYPES = (1, 3, 4)
 
 
-def tranche_remainder(agreements: DataFrame, moves: DataFrame, terms: DataFrame, as_of) -> DataFrame:
-    """Undrawn remainder of each agreement's limit, summed over its tranches, as of a date.
+def tranche_remainder(agreements: DataFrame, limits: DataFrame, moves: DataFrame, as_of) -> DataFrame:
+    """Undrawn remainder of each credit line, summed over its tranches: ``agr_id, remainder``.
 
-    The line code is ``is_line + line_type`` (NULL type counts 0).  Tranches
-    count when they have a movement dated on or before the date.  For codes
-    1 and 3 the remainder is the limit less the tranches' principal and
-    overdue principal balances; for codes 0, 2, 4 and 5 the limit less their
-    drawdowns (positive principal movements); other codes give NULL, as does
-    an agreement without a limit or without tranches.  The limit is the
-    agreement's ``LIMIT`` term as of the date.
-
-    Columns: ``agr_id, line_code, limit_amount, owed, drawn, remainder``.
+    A tranche counts when it has a limit and a principal or overdue principal
+    movement dated on or before the date.  Its remainder is the limit less what
+    is owed (revolving lines) or less all that was ever drawn; other line types
+    and missing amounts give none.  Lines without any remainder show NULL.
     """
-    d = as_date(as_of)
-    code = (F.col("is_line").cast("int") + F.coalesce(F.col("line_type"), F.lit(0))).alias("line_code")
-    lines = agreements.select("agr_id", code)
-    limit = latest(
-        terms.where((F.col("term") == "LIMIT") & (F.col("part") == 0)),
-        ["agr_id"],
-        "term_date",
-        d,
-        ["amount"],
-        order=[F.col("amount")],
-    ).select("agr_id", F.col("amount").alias("limit_amount"))
-    m = moves_asof(moves, d)
-    per_tranche = m.groupBy("agr_id", "part").agg(
-        nz(F.sum(F.when(F.col("balance_type").isin(1, 5), F.col("amount")))).alias("owed"),
+    per_tranche = moves_asof(moves, as_of, [1, 5]).groupBy("agr_id", "part").agg(
+        F.sum("amount").alias("owed"),
         nz(F.sum(F.when((F.col("balance_type") == 1) & (F.col("amount") > 0), F.col("amount")))).alias("drawn"),
     )
-    per_agr = per_tranche.groupBy("agr_id").agg(
-        F.sum("owed").cast(MONEY).alias("owed"), F.sum("drawn").cast(MONEY).alias("drawn")
-    )
-    j = lines.join(limit, "agr_id", "left").join(per_agr, "agr_id", "left")
-    remainder = (
-        F.when(F.col("line_code").isin(*REVOLVING_LINE_CODES), F.col("limit_amount") - F.col("owed"))
-        .when(F.col("line_code").isin(*DRAWN_ONCE_LINE_CODES), F.col("limit_amount") - F.col("drawn"))
-    )
-    return j.select(
-        "agr_id",
-        F.col("line_code").cast("int").alias("line_code"),
-        "limit_amount",
-        "owed",
-        "drawn",
-        remainder.cast(MONEY).alias("remainder"),
+    lines = agreements.where("is_line").select("agr_id", nz(F.col("line_type")).alias("line_type"))
+    tranches = limits.groupBy("agr_id", "part").agg(F.max("amount").alias("amount")).join(per_tranche, ["agr_id", "part"])
+    used = F.when(F.col("line_type").isin(*REVOLVING_LINE_TYPES), F.col("owed")).when(
+        F.col("line_type").isin(*DRAWN_ONCE_LINE_TYPES), F.col("drawn")
     )
+    left = tranches.join(lines, "agr_id").groupBy("agr_id").agg(F.sum(F.col("amount") - used).cast(MONEY).alias("remainder"))
+    return lines.select("agr_id").join(left, "agr_id", "left")
 
 
 def overdue_roll_forward(agreements: DataFrame, moves: DataFrame, first_month, last_month) -> DataFrame:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.functions.common import MONEY, stored_day, unique_rows
+from loanbook.functions.common import INTEREST_TYPES, MONEY, money, nz, stored_day, unique_rows
+from loanbook.functions.fx import rates_asof
+from loanbook.operators import accounts
+from loanbook.operators.ledger import balance_columns
 
 
 def _arrivals(df: DataFrame, source: str, id_col: str, date_col: str, lag: int) -> DataFrame:
@@ -124,3 +127,27 @@ def account_turnover_by_month(postings: DataFrame) -> DataFrame:
         F.coalesce(F.sum("credit"), F.lit(0)).cast(MONEY).alias("credit"),
         F.sum("n").cast("long").alias("n_postings"),
     )
+
+
+def ledger_account_breaks(agreements: DataFrame, moves: DataFrame, balances: DataFrame, fx: DataFrame, terms: DataFrame, as_of) -> DataFrame:
+    """Agreements whose ledger balance differs from their linked accounts, in roubles.
+
+    ``agr_id, measure, ledger, accounts, difference``: one row per agreement and
+    measure (principal, overdue, interest) with a difference.  An agreement
+    without accounts shows its whole ledger balance.
+    """
+    sides = {
+        "principal": (accounts.principal_on_accounts, "principal", [1, 701]),
+        "overdue": (accounts.overdue_principal_on_accounts, "overdue_principal", [5, 711]),
+        "interest": (accounts.interest_on_accounts, "interest", INTEREST_TYPES),
+    }
+    ledger = balance_columns(moves, as_of, {name: types for name, (_, _, types) in sides.items()})
+    j = agreements.select("agr_id", "currency").join(ledger, "agr_id", "left").join(rates_asof(fx, as_of), "currency", "left")
+    rows = []
+    for name, (on_accounts, column, _) in sides.items():
+        own = on_accounts(agreements, balances, fx, terms, as_of, ces=False)
+        j = j.join(own.select("agr_id", F.col(column).alias(f"{name}_accounts")), "agr_id")
+        booked = money(nz(F.col(name) * F.col("rate")))
+        held = F.col(f"{name}_accounts")
+        rows.append(F.struct(F.lit(name).alias("measure"), booked.alias("ledger"), held.alias("accounts"), (booked - held).cast(MONEY).alias("difference")))
+    return j.select("agr_id", F.inline(F.array(*rows))).where("difference != 0")

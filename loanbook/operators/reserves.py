@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.asof import latest
-from loanbook.functions.common import INTEREST_TYPES, MONEY, as_date, live_at, money, nz, unique_rows, within_months
-from loanbook.functions.fx import daily_rates, rates_asof
+from loanbook.functions.common import INTEREST_TYPES, MONEY, as_date, live_at, money, nz, prorated, unique_rows, within_months
+from loanbook.functions.fx import daily_rates, rates_asof, workday
 from loanbook.operators.accounts import agreement_links, latest_account_rows
 from loanbook.operators.ledger import balance_columns
 
@@ -54,11 +54,13 @@ def weighted_reserve(
     fx: DataFrame,
     balances: DataFrame,
     as_of,
+    rate_shift: int = 0,
 ) -> DataFrame:
     """Each loan account's pro-rata share of its agreement's reserve.
 
     ``full`` = principal (cession: 701 + 711 + 5, else 1 + 5) at D-1 in roubles
     at D; ``reserve`` = full x RISK% at D-1; ``share`` = balance x reserve / full.
+    ``rate_shift`` takes the exchange rates of another workday, -1 for the one before D.
     """
     d = as_date(as_of)
     prev = F.date_sub(d, 1)
@@ -73,7 +75,7 @@ def weighted_reserve(
     risk = latest(
         terms.where(F.col("term") == "RISK"), ["agr_id"], "term_date", prev, ["pct"], order=["pct"]
     ).withColumnRenamed("pct", "risk")
-    rates = rates_asof(fx, d)
+    rates = rates_asof(fx, workday(fx, as_of, rate_shift))
     agr = (
         agreements.select("agr_id", "currency", "is_cession")
         .join(bal, "agr_id", "left")
@@ -92,7 +94,7 @@ def weighted_reserve(
     denom = F.when(F.col("full") == 0, F.lit(1)).otherwise(F.col("full"))
     share = F.when(
         F.col("full").isNull() | F.col("risk").isNull(), F.lit(0)
-    ).otherwise(F.round(nz(F.col("closing")) * F.col("reserve") / denom, 2))
+    ).otherwise(prorated(nz(F.col("closing")), F.col("reserve"), denom))
     return j.select(
         "agr_id",
         "account",
@@ -371,3 +373,38 @@ def reserve_movement_totals(agreements: DataFrame, movement: DataFrame) -> DataF
             F.sum("fx_effect").cast(MONEY).alias("fx_effect"),
         )
     )
+
+
+def reserve_coefficient_changes(agreements: DataFrame, terms: DataFrame, moves: DataFrame, fx: DataFrame, month) -> DataFrame:
+    """Live agreements whose reserve coefficient changed within a month, with the effect on their reserve.
+
+    The coefficients are those of the last days of the month before and of the
+    month.  Each effect is their difference times the debt in roubles at the
+    month's end, rounded once; below 0 it releases reserve.
+    """
+    end = F.last_day(as_date(month))
+    before = F.date_sub(F.trunc(end, "MM"), 1)
+    row = F.struct("term_date", "pct")
+    pct = terms.where((F.col("term") == "RESCOEF") & (F.col("term_date") <= end)).groupBy("agr_id").agg(
+        F.max(F.when(F.col("term_date") <= before, row))["pct"].alias("old"), F.max(row)["pct"].alias("new")
+    )
+    changed = pct.where(nz(F.col("old")) != nz(F.col("new")))
+    debt = balance_columns(moves, end, {"own": [1, 5], "bought": [701, 711, 5], "interest": INTEREST_TYPES})
+    live = agreements.where(live_at(agreements, end)).select("agr_id", "branch_id", "currency", "is_cession")
+    j = live.join(changed, "agr_id").join(debt, "agr_id", "left").join(rates_asof(fx, end), "currency", "left")
+    # Per cent of roubles are kopecks; these widths keep every digit of the product.
+    step = (nz(F.col("new")) - nz(F.col("old"))).cast("decimal(9,6)")
+    principal = F.when(F.col("is_cession"), F.col("bought")).otherwise(F.col("own"))
+
+    def effect(amount: Column) -> Column:
+        kopecks = F.round(nz(amount).cast("decimal(16,2)") * F.col("rate").cast("decimal(10,6)") * step, 0)
+        return (kopecks / 100).cast(MONEY)
+
+    return j.select(
+        "agr_id",
+        "branch_id",
+        (F.col("old") / 100).cast(COEF).alias("old_coef"),
+        (F.col("new") / 100).cast(COEF).alias("new_coef"),
+        effect(principal).alias("principal_effect"),
+        effect(F.col("interest")).alias("interest_effect"),
+    )

@@ -144,12 +144,10 @@ FEE_FREQUENCY = {1: 1.0, 2: 1.0 / 3, 3: 1.0 / 6, 4: 1.0 / 12, 0: 365.0 / 12}
 NON_LOADING_BASE_CODES = (2, 4, 5, 22)
 
 
-def fee_rate_loading(agreements: DataFrame, terms: DataFrame, as_of, include_end: int = 0) -> DataFrame:
-    """Fees as annual percentage points added to the rate: ``agr_id, fee_loading``.
+def loading_fees(agreements: DataFrame, terms: DataFrame, as_of, include_end: int = 0) -> DataFrame:
+    """The fees that load each agreement's rate, with the values in force and the agreement's ``months``.
 
-    Per fee: mode 0 adds pct; mode 2 adds ``pct*12/m`` for one-off fees and
-    ``pct*f*12`` otherwise (nothing when the term ``m`` in months is 0);
-    mode 1 adds nothing.
+    pct and amount come from the fee's latest condition, else from the fee itself.
     """
     fees = fee_list(agreements).where(
         F.col("base_code").isNotNull() & ~F.col("base_code").isin(list(NON_LOADING_BASE_CODES))
@@ -162,24 +160,28 @@ def fee_rate_loading(agreements: DataFrame, terms: DataFrame, as_of, include_end
         ["pct", "amount"],
         order=["pct", "amount"],
     ).select("agr_id", "fee_id", F.col("pct").alias("c_pct"), F.col("amount").alias("c_amount"))
-    agr = agreements.select("agr_id", "sign_date", "end_date")
-    j = fees.join(comm, ["agr_id", "fee_id"], "left").join(agr, "agr_id")
-    pct = F.coalesce(F.col("c_pct"), F.col("pct")).cast("double")
-    freq = F.coalesce(
-        _double_map(FEE_FREQUENCY)[F.col("period_code")], F.lit(0.0)
-    )
-    months = F.months_between(
-        F.col("end_date"), F.date_add(F.col("sign_date"), include_end), roundOff=False
-    )
+    months = F.months_between("end_date", F.date_add("sign_date", include_end), roundOff=False)
+    agr = agreements.select("agr_id", months.alias("months"))
+    values = {"pct": F.coalesce("c_pct", "pct"), "amount": F.coalesce("c_amount", "amount")}
+    return fees.join(comm, ["agr_id", "fee_id"], "left").join(agr, "agr_id").withColumns(values).drop("c_pct", "c_amount")
+
+
+def fee_rate_loading(agreements: DataFrame, terms: DataFrame, as_of, include_end: int = 0) -> DataFrame:
+    """Fees as annual percentage points added to the rate: ``agr_id, fee_loading``.
+
+    Per fee: mode 0 adds pct; mode 2 adds ``pct*12/m`` for one-off fees and
+    ``pct*f*12`` otherwise (nothing when the term ``m`` in months is 0); fixed
+    amounts (mode 1) depend on the debt, see ``fees.fixed_fee_loading``.
+    """
+    pct, months = F.col("pct").cast("double"), F.col("months")
+    freq = F.coalesce(_double_map(FEE_FREQUENCY)[F.col("period_code")], F.lit(0.0))
     mode2 = (
         F.when(months.isNull() | (months == 0), F.lit(0.0))
         .when(freq == 0, pct * 12 / months)
         .otherwise(pct * freq * 12)
     )
-    contrib = (
-        F.when(F.col("mode") == 0, pct).when(F.col("mode") == 2, mode2).otherwise(F.lit(0.0))
-    )
-    per = j.groupBy("agr_id").agg(F.sum(nz(contrib)).alias("fee_loading"))
+    contrib = F.when(F.col("mode") == 0, pct).when(F.col("mode") == 2, mode2).otherwise(F.lit(0.0))
+    per = loading_fees(agreements, terms, as_of, include_end).groupBy("agr_id").agg(F.sum(nz(contrib)).alias("fee_loading"))
     return agreements.select("agr_id").join(per, "agr_id", "left").select(
         "agr_id", F.coalesce("fee_loading", F.lit(0.0)).alias("fee_loading")
     )

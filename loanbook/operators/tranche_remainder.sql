@@ -1,22 +1,14 @@
--- Undrawn limit at the business date: the tranche-0 LIMIT less what is owed (revolving codes 1, 3) or
--- less everything drawn (codes 0, 2, 4, 5), over tranches with movements up to that date.
+-- Undrawn remainder of each credit line at the business date, tranche by tranche.
 WITH p AS (SELECT max(move_date) AS d FROM balance_moves),
-lim AS (
-  SELECT agr_id, amount FROM (
-    SELECT t.agr_id, t.amount,
-           row_number() OVER (PARTITION BY t.agr_id ORDER BY t.term_date DESC, t.amount DESC NULLS LAST) AS rn
-    FROM terms t, p WHERE t.term = 'LIMIT' AND t.part = 0 AND t.term_date <= p.d)
-  WHERE rn = 1),
-mv AS (SELECT DISTINCT m.move_id, m.agr_id, m.balance_type, m.amount FROM balance_moves m, p WHERE m.move_date <= p.d),
-pa AS (SELECT agr_id,
-              sum(CASE WHEN balance_type IN (1, 5) THEN amount ELSE 0 END) AS owed,
-              sum(CASE WHEN balance_type = 1 AND amount > 0 THEN amount ELSE 0 END) AS drawn
-       FROM mv GROUP BY agr_id),
-x AS (SELECT a.agr_id, CAST(a.is_line AS INTEGER) + coalesce(a.line_type, 0) AS line_code,
-             lim.amount AS limit_amount, pa.owed, pa.drawn
-      FROM agreements a LEFT JOIN lim ON lim.agr_id = a.agr_id LEFT JOIN pa ON pa.agr_id = a.agr_id)
-SELECT agr_id, CAST(line_code AS INTEGER) AS line_code, limit_amount,
-       CAST(owed AS DECIMAL(22,2)) AS owed, CAST(drawn AS DECIMAL(22,2)) AS drawn,
-       CAST(CASE WHEN line_code IN (1, 3) THEN limit_amount - owed
-                 WHEN line_code IN (0, 2, 4, 5) THEN limit_amount - drawn END AS DECIMAL(22,2)) AS remainder
-FROM x
+mv AS (SELECT DISTINCT m.move_id, m.agr_id, m.part, m.balance_type, m.amount FROM balance_moves m, p
+       WHERE m.move_date <= p.d AND m.balance_type IN (1, 5)),
+t AS (SELECT l.agr_id, l.part, l.amount,
+             (SELECT sum(amount) FROM mv WHERE mv.agr_id = l.agr_id AND mv.part = l.part) AS owed,
+             (SELECT coalesce(sum(amount), 0) FROM mv
+              WHERE mv.agr_id = l.agr_id AND mv.part = l.part AND balance_type = 1 AND amount > 0) AS drawn
+      FROM (SELECT DISTINCT agr_id, part, amount FROM tranche_limits) l)
+SELECT a.agr_id,
+       CAST((SELECT sum(CASE WHEN coalesce(a.line_type, 0) IN (0, 2) THEN t.amount - t.owed
+                             WHEN a.line_type IN (1, 3, 4) THEN t.amount - t.drawn END)
+             FROM t WHERE t.agr_id = a.agr_id AND t.owed IS NOT NULL) AS DECIMAL(22,2)) AS remainder
+FROM agreements a WHERE a.is_line

@@ -20,7 +20,7 @@ from loanbook.functions.common import MONEY, as_date, live_at, materialize
 from loanbook.operators import delinquency, reserves, statements
 from loanbook.operators.collateral import collateral_value
 from loanbook.operators.ledger import balance_columns
-from loanbook.sources.sinks import overwrite_partitions, read_day, read_if_exists, replace_day
+from loanbook.sources.sinks import MAX_RECORDS_PER_FILE, overwrite_partitions, read_day, read_if_exists, replace_day, run_folder
 
 SNAPSHOT_COLUMNS = [
     "as_of", "agr_id", "branch_id", "currency", "principal", "overdue_principal", "interest",
@@ -129,6 +129,24 @@ RESERVE_REPORT_SCHEMA = (
     "agr_id BIGINT, direction INT, base INT, debt_effect DECIMAL(22,2), rate_effect DECIMAL(22,2), "
     "fx_effect DECIMAL(22,2), stamp STRING, report_date DATE, mode INT, branch_id BIGINT"
 )
+CERTIFICATE_TEXT_SCHEMA = (
+    "request_id BIGINT, agr_id BIGINT, notice STRING, sentence STRING, `lines` STRING, signer STRING, town STRING"
+)
+
+
+def write_certificates(printed: DataFrame, requests: DataFrame, agreements: DataFrame, path: str) -> DataFrame:
+    """Write a certificate run to a new folder under ``path``; return its texts as stored.
+
+    ``certificates`` holds one row per printed request, ``quarantine`` the
+    requests whose agreement is unknown.
+    """
+    folder = run_folder(path)
+    printed.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(f"{folder}/certificates")
+    unknown = requests.join(agreements.select("agr_id"), "agr_id", "left_anti").dropDuplicates(["request_id"])
+    unknown.withColumn("reason", F.lit("unknown agreement")).write.parquet(f"{folder}/quarantine")
+    return printed.sparkSession.read.schema(CERTIFICATE_TEXT_SCHEMA).parquet(f"{folder}/certificates")
+
+
 BRANCH_DONE_SCHEMA = "run_id STRING, stamp STRING, n_rows BIGINT, report_date DATE, mode INT, branch_id BIGINT"
 
 

@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from loanbook.functions.common import materialize
 from loanbook.operators import (
     accounts,
+    accruals,
+    call_list,
     certificates,
     collateral,
     delinquency,
+    fees,
     ledger,
     portfolio,
     quality,
@@ -29,7 +32,7 @@ from loanbook.operators import (
     statements,
     terms,
 )
-from loanbook.plans import default_model, ingest, jobs
+from loanbook.plans import default_model, ingest, jobs, month_ends
 from loanbook.sources.sinks import output_root
 from loanbook.sources.tables import LoanBook, latest_month, table_path
 from loanbook.streaming import feeds
@@ -142,6 +145,12 @@ def fee_rate_loading(spark: SparkSession, root: str, as_of=None, include_end: in
     return terms.fee_rate_loading(b.agreements, b.terms, _as_of(b, as_of), include_end)
 
 
+def fixed_fee_loading(spark: SparkSession, root: str, as_of=None, include_end: int = 0) -> DataFrame:
+    """Fixed-amount fees of each agreement as annual percentage points of its debt."""
+    b = LoanBook(spark, root)
+    return fees.fixed_fee_loading(b.agreements, b.terms, b.dues, b.balance_moves, b.fx_rates, _as_of(b, as_of), include_end)
+
+
 def effective_rate(spark: SparkSession, root: str, as_of=None, include_end: int = 0) -> DataFrame:
     """Base, overdue-day, floating and discount rates plus the fee loading."""
     b = LoanBook(spark, root)
@@ -164,6 +173,13 @@ def extract_fields(spark: SparkSession, root: str, keys=registers.DETAIL_KEYS) -
     return registers.extract_fields(LoanBook(spark, root).postings, keys)
 
 
+def interest_accrual_by_month(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Interest that each agreement accrues per month (default: the twelve latest whole months)."""
+    b = LoanBook(spark, root)
+    lo, hi = default_month_range(_as_of(b, None))
+    return accruals.interest_accrual_by_month(b.balance_moves, b.terms, first or lo, last or hi)
+
+
 # --- accounts ---------------------------------------------------------------
 
 
@@ -215,10 +231,13 @@ def overdue_principal_on_accounts(spark: SparkSession, root: str, as_of=None, ce
     )
 
 
-def balances_in_roubles(spark: SparkSession, root: str, as_of=None, target: str = "USD") -> DataFrame:
-    """Principal in agreement currency, in roubles and in ``target`` at ``as_of``."""
+def balances_in_roubles(spark: SparkSession, root: str, as_of=None, target: str = "USD", rate_shift: int = 0) -> DataFrame:
+    """Principal in agreement currency, in roubles and in ``target`` at ``as_of``.
+
+    ``rate_shift`` takes the exchange rates of another workday, -1 for the one before.
+    """
     b = LoanBook(spark, root)
-    return accounts.balances_in_roubles(b.agreements, b.balance_moves, b.fx_rates, _as_of(b, as_of), target)
+    return accounts.balances_in_roubles(b.agreements, b.balance_moves, b.fx_rates, _as_of(b, as_of), target, rate_shift)
 
 
 # --- delinquency ------------------------------------------------------------
@@ -271,18 +290,26 @@ def interest_days_past_due(spark: SparkSession, root: str, as_of=None, flag: int
     """Age of each agreement's oldest unpaid interest, with purchased-loan rules."""
     b = LoanBook(spark, root)
     return delinquency.interest_days_past_due(
-        b.agreements, b.dues, b.loan_events, b.overdue_history, _as_of(b, as_of), flag
+        b.agreements, b.dues, b.loan_events, b.overdue_history, b.terms, _as_of(b, as_of), flag
+    )
+
+
+def collection_calls_list(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Live agreements with interest past due in calling order, with the borrower's phones."""
+    b = LoanBook(spark, root)
+    return call_list.collection_calls_list(
+        b.agreements, b.borrowers, b.dues, b.loan_events, b.overdue_history, b.terms, b.balance_moves, b.fx_rates, _as_of(b, as_of)
     )
 
 
 # --- reserves ---------------------------------------------------------------
 
 
-def weighted_reserve(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Each loan account's share of its agreement's loss reserve at ``as_of``."""
+def weighted_reserve(spark: SparkSession, root: str, as_of=None, rate_shift: int = 0) -> DataFrame:
+    """Each loan account's share of its agreement's loss reserve at ``as_of`` (rates: see ``balances_in_roubles``)."""
     b = LoanBook(spark, root)
     return reserves.weighted_reserve(
-        b.agreements, b.balance_moves, b.terms, b.fx_rates, b.account_balances, _as_of(b, as_of)
+        b.agreements, b.balance_moves, b.terms, b.fx_rates, b.account_balances, _as_of(b, as_of), rate_shift
     )
 
 
@@ -300,6 +327,13 @@ def reserve_movement(spark: SparkSession, root: str, report_date=None, mode: int
     )
 
 
+def reserve_coefficient_changes(spark: SparkSession, root: str, month=None) -> DataFrame:
+    """Agreements whose reserve coefficient changed within a month (default: the latest whole one)."""
+    b = LoanBook(spark, root)
+    month = month or last_month_end(_as_of(b, None))
+    return reserves.reserve_coefficient_changes(b.agreements, b.terms, b.balance_moves, b.fx_rates, month)
+
+
 def reserve_totals(spark: SparkSession, root: str, begin=None, end=None) -> DataFrame:
     """Reserve charged and released over a period (default: the last reported quarter)."""
     b = LoanBook(spark, root)
@@ -339,18 +373,36 @@ def certificate_party(spark: SparkSession, root: str) -> DataFrame:
     return statements.certificate_party(b.agreements, b.borrowers)
 
 
-def certificate_header(
-    spark: SparkSession, root: str, requests: DataFrame, users: DataFrame | None = None, run_time=None
-) -> DataFrame:
-    """Header block of each certificate request (dates, issuing user, dollar and euro rates)."""
-    return certificates.certificate_header(requests, LoanBook(spark, root).fx_rates, users, run_time)
+def certificate_header(spark: SparkSession, root: str, printed_at=None) -> DataFrame:
+    """Header block of each certificate request (dates, issuing user, dollar and euro rates).
 
+    ``printed_at`` defaults to the last moment at which the ledger was loaded, so
+    that a report can be repeated.
+    """
+    b = LoanBook(spark, root)
+    printed_at = printed_at or b.balance_moves.agg(F.max("loaded_at")).first()[0]
+    return certificates.certificate_header(b.certificate_requests, b.users, b.fx_rates, printed_at)
 
-def certificate_signatory(
-    spark: SparkSession, root: str, requests: DataFrame, signatories: DataFrame, offices: DataFrame
-) -> DataFrame:
-    """Signatory block of each certificate request."""
-    return certificates.certificate_signatory(requests, signatories, offices)
+
+def certificate_signatory(spark: SparkSession, root: str) -> DataFrame:
+    """Signatory block of each certificate request: name, authority document and office."""
+    b = LoanBook(spark, root)
+    return certificates.certificate_signatory(b.certificate_requests, b.users)
+
+
+def issue_certificates(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Print the debt certificate of every request, and return the texts.
+
+    Each run writes its texts, and the requests for unknown agreements with the
+    reason, to a new folder under ``path``, by default under ``certificates``
+    among the job tables of this book.
+    """
+    b = LoanBook(spark, root)
+    printed = certificates.issue_certificates(
+        b.certificate_requests, b.print_texts, b.users, b.agreements, b.borrowers, b.balance_moves, b.loan_events, b.dues
+    )
+    target = path or f"{output_root(spark, root)}/certificates"
+    return jobs.write_certificates(printed, b.certificate_requests, b.agreements, target)
 
 
 # --- collateral and fees ----------------------------------------------------
@@ -494,15 +546,21 @@ def event_posting_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return quality.event_posting_reconciliation(b.loan_events, b.postings)
 
 
+def ledger_account_breaks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Agreements whose ledger balance differs from the balance of their linked accounts."""
+    b = LoanBook(spark, root)
+    return quality.ledger_account_breaks(b.agreements, b.balance_moves, b.account_balances, b.fx_rates, b.terms, _as_of(b, as_of))
+
+
 def account_turnover_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Debit and credit turnover of every account per month."""
     return quality.account_turnover_by_month(LoanBook(spark, root).postings)
 
 
 def tranche_remainder(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Undrawn limit of each agreement over its tranches at ``as_of``."""
+    """Undrawn remainder of each credit line over its tranches at ``as_of``."""
     b = LoanBook(spark, root)
-    return portfolio.tranche_remainder(b.agreements, b.balance_moves, b.terms, _as_of(b, as_of))
+    return portfolio.tranche_remainder(b.agreements, b.tranche_limits, b.balance_moves, _as_of(b, as_of))
 
 
 # --- look-ups and mailing runs over uploaded lists ---------------------------
@@ -591,6 +649,12 @@ def upsert_agreements(spark: SparkSession, root: str, out: str | None = None) ->
     return ingest.upsert_agreements([LoanBook(spark, root).agreements], f"{base}/current/agreements")
 
 
+def month_end_balances(spark: SparkSession, root: str, last=None, out: str | None = None) -> DataFrame:
+    """Take the movements under ``root`` into the month-end history; return it through ``last``."""
+    base = out or output_root(spark, root)
+    return month_ends.load_month_ends(LoanBook(spark, root).balance_moves, f"{base}/month_ends", last)
+
+
 # --- dated jobs -----------------------------------------------------------------
 
 

@@ -88,40 +88,55 @@ def partitions_touched(rows: DataFrame, partition_col: str) -> list:
     return [r[0] for r in rows.select(partition_col).distinct().collect()]
 
 
-def append_new(
+def unstored(
     new_rows: DataFrame,
     path: str,
     schema: str,
     partition_col: str,
     key_cols: list[str],
     touched: list | None = None,
-) -> None:
-    """Append the rows of ``new_rows`` whose key the table at ``path`` lacks.
+) -> DataFrame:
+    """The rows of ``new_rows`` whose key the table at ``path`` lacks, one per key.
 
     ``touched`` lists the partition values of ``new_rows`` when the caller
-    already knows them (saving a pass over the new rows).
-
-    ``new_rows`` is first reduced to one row per key.  A key always falls in
-    one partition, so only the key columns of the partitions the new rows
-    touch are read back (pruned at planning by their listed values) and
-    anti-joined away.  Appends are staged and committed by the job, so
-    replaying the same rows after a stop, or rerunning a whole load, adds
-    nothing twice.  Key columns must not be NULL; use :func:`row_key` for
-    whole-row keys over nullable columns.
+    already knows them (saving a pass over the new rows).  A key always falls in
+    one partition, so only the key columns of the partitions the new rows touch
+    are read back (pruned at planning by their listed values).  Key columns must
+    not be NULL; use :func:`row_key` for whole-row keys over nullable columns.
     """
-    spark = new_rows.sparkSession
     # Copies share their partition, so de-duplicating on (partition, key) is
     # the same as on the key, and leaves the rows hashed the way the
     # anti-join below needs them: one shuffle of the new rows, not two.
     fresh = new_rows.dropDuplicates([partition_col, *key_cols])
-    existing = read_if_exists(spark, path, schema)
-    if existing is not None:
-        if touched is None:
-            touched = partitions_touched(new_rows, partition_col)
-        stored = existing.where(F.col(partition_col).isin(touched)).select(partition_col, *key_cols)
-        fresh = fresh.join(stored, [partition_col, *key_cols], "left_anti")
+    existing = read_if_exists(new_rows.sparkSession, path, schema)
+    if existing is None:
+        return fresh
+    if touched is None:
+        touched = partitions_touched(new_rows, partition_col)
+    stored = existing.where(F.col(partition_col).isin(touched)).select(partition_col, *key_cols)
+    return fresh.join(stored, [partition_col, *key_cols], "left_anti")
+
+
+def append_new(
+    new_rows: DataFrame,
+    path: str,
+    schema: str,
+    partition_col: str,
+    key_cols: list[str],
+    touched: list | None = None,
+) -> None:
+    """Append the rows of ``new_rows`` whose key the table at ``path`` lacks (see :func:`unstored`).
+
+    Appends are staged and committed by the job, so replaying the same rows
+    after a stop, or rerunning a whole load, adds nothing twice.
+    """
+    append(unstored(new_rows, path, schema, partition_col, key_cols, touched), path, partition_col)
+
+
+def append(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Add rows to the partitions of ``path``."""
     (
-        fresh.write.mode("append")
+        rows.write.mode("append")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(partition_col)
         .parquet(path)

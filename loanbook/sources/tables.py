@@ -91,6 +91,15 @@ SCHEMAS: dict[str, str] = {
         "entry_id BIGINT, ts TIMESTAMP, action STRING, username STRING, os_user STRING, "
         "host STRING, terminal STRING, returncode INT"
     ),
+    "tranche_limits": f"agr_id BIGINT, part INT, amount {MONEY}",
+    "certificate_requests": (
+        "request_id BIGINT, agr_id BIGINT, business_date DATE, user_id BIGINT, signatory_id BIGINT"
+    ),
+    "users": (
+        "user_id BIGINT, login STRING, full_name STRING, short_name STRING, phone STRING, `position` STRING, "
+        "authority STRING, authority_date DATE, office_id BIGINT, office_name STRING, town STRING, address STRING"
+    ),
+    "print_texts": "code STRING, valid_from DATE, text STRING",
 }
 
 

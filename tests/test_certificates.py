@@ -1,89 +1,68 @@
-"""Certificate header and signatory blocks."""
+"""Certificate texts: debts on each request's own day, wording, and signatories."""
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
-from loanbook.operators import certificates
+from loanbook import reports
+from loanbook.operators import certificates, statements
 from loanbook.sources.tables import LoanBook
 
-from table_checks import duck, rows_of, sf_dir
+from table_checks import sf_dir
 
-RATES_SQL = """
-WITH days AS (SELECT DISTINCT d FROM (VALUES {days}) t(d)),
-cur AS (SELECT * FROM (VALUES ('USD'), ('EUR')) c(currency))
-SELECT d, currency,
-       (SELECT max_by(rate, rate_date) FROM fx_rates f WHERE f.currency = cur.currency AND f.rate_date <= d) AS rate
-FROM days, cur
-"""
 
+def test_debts_of_many_days_equal_each_days_statement(spark):
+    for name in ("sf0.001", "odd"):
+        b = LoanBook(spark, sf_dir(name))
+        days = [dt.date(2013, 3, 31), dt.date(2015, 2, 28), dt.date(2016, 6, 15)]
+        asked = b.agreements.select("agr_id", F.explode(F.array(*[F.lit(d) for d in days])).alias("day"))
+        got = {(r.agr_id, r.day): r[2:] for r in statements.debt_lines_at(b.agreements, b.balance_moves, b.loan_events, b.dues, asked).collect()}
+        for d in days:
+            want = statements.debt_line_amounts(b.agreements, b.balance_moves, b.loan_events, b.dues, d).collect()
+            assert any(sum(r[1:]) for r in want)
+            assert {r.agr_id: r[1:] for r in want} == {agr: lines for (agr, day), lines in got.items() if day == d}
 
-def test_header_rates_are_the_latest_on_or_before_each_day(spark):
+
+def test_printed_texts_follow_the_days_statement(spark, tmp_path):
     root = sf_dir("sf0.01")
-    fx = LoanBook(spark, root).fx_rates
-    # Made-up requests on a Monday, a Sunday, a holiday and before any rate.
-    days = [dt.date(2016, 2, 1), dt.date(2016, 1, 31), dt.date(2015, 1, 1), dt.date(2012, 12, 1)]
-    req = spark.createDataFrame(
-        [(i, d, None) for i, d in enumerate(days)], "request_id BIGINT, business_date DATE, user_login STRING"
-    )
-    got = certificates.certificate_header(req, fx, run_time=dt.datetime(2017, 1, 9, 10, 0)).collect()
-    con = duck(root)
-    probe = ", ".join(f"(DATE '{d.isoformat()}')" for d in days + [d - dt.timedelta(days=1) for d in days])
-    want = {(r[0], r[1]): r[2] for r in con.execute(RATES_SQL.format(days=probe)).fetchall()}
-    for row in got:
-        d = row.business_date
-        prev = d - dt.timedelta(days=1)
-        assert row.usd_rate == want[(d, "USD")] and row.eur_rate == want[(d, "EUR")]
-        assert row.usd_rate_prev == want[(prev, "USD")] and row.eur_rate_prev == want[(prev, "EUR")]
-    first = [r for r in got if r.request_id == 0][0]
-    assert (first.business_day, first.next_day, first.previous_day, first.next_month_first_day) == (
-        "01.02.2016", "02.02.2016", "31.01.2016", "01.03.2016",
-    )
-    assert (first.month_name, first.year, first.business_date_text) == ("февраль", 2016, "1 февраля 2016 г.")
-    assert first.run_date_text == "9 января 2017 г."
+    b = LoanBook(spark, root)
+    printed = {r.request_id: r for r in reports.issue_certificates(spark, root, path=str(tmp_path)).collect()}
+    requests = b.certificate_requests.join(b.agreements.select("agr_id"), "agr_id", "left_semi").collect()
+    assert set(printed) == {r.request_id for r in requests}
+    (unknown,) = glob.glob(str(tmp_path / "run=*" / "quarantine"))
+    assert spark.read.parquet(unknown).count() == b.certificate_requests.count() - len(requests) > 0
+    for day in sorted({r.business_date for r in requests})[::150]:
+        statement = statements.debt_statement(b.agreements, b.balance_moves, b.loan_events, b.dues, day)
+        amounts = {}
+        for r in statement.orderBy("line_no").collect():
+            amounts.setdefault(r.agr_id, []).append(str(r.amount))
+        totals = {r.agr_id: r for r in statements.debt_certificate(b.agreements, b.borrowers, statement).collect()}
+        for r in [r for r in requests if r.business_date == day]:
+            text = printed[r.request_id]
+            assert [line.split("\t")[1] for line in (text.lines or "").split("\n") if line] == amounts.get(r.agr_id, [])
+            assert (text.notice is None) == (not totals[r.agr_id].purchased)
+            assert day.strftime("%d.%m.%Y") in text.sentence
+            assert (totals[r.agr_id].total_text or "погаси") in text.sentence
+
+
+def test_marks_are_filled_once(spark):
+    # Made-up wording; the name itself looks like a mark.
+    row = spark.createDataFrame([("{name} owes {total}{x} {N-2} { {{name}}\n{name}", "A {total}", None)], "text string, name string, total string")
+    filled = certificates.filled(F.col("text"), {"name": F.col("name"), "total": F.col("total")})
+    assert row.select(filled).first()[0] == "A {total} owes {x} {N-2} { {A {total}}\nA {total}"
+    assert row.select(certificates.filled(F.lit(None).cast("string"), {"name": F.col("name")})).first()[0] is None
 
 
-def test_header_joins_the_issuing_user(spark):
-    fx = LoanBook(spark, sf_dir("sf0.001")).fx_rates
-    # Made-up user and requests.
-    users = spark.createDataFrame(
-        [("ivanova", "Иванова Анна Петровна", "+7 000 000-00-00", "Иванова А.П.", "специалист")],
-        "user_login STRING, user_name STRING, user_phone STRING, user_short_name STRING, user_position STRING",
-    )
-    req = spark.createDataFrame(
-        [(1, dt.date(2016, 3, 31), "ivanova"), (2, dt.date(2016, 3, 31), "nobody")],
-        "request_id BIGINT, business_date DATE, user_login STRING",
-    )
-    got = {r.request_id: r for r in certificates.certificate_header(req, fx, users).collect()}
-    assert got[1].user_position == "специалист" and got[2].user_name is None
-    assert got[1].next_month_first_day == "01.04.2016"
+def test_wording_is_that_of_the_day(spark):
+    versions = [("A", dt.date(2015, 1, 1), "old"), ("A", dt.date(2015, 1, 4), "new"), ("B", dt.date(2015, 1, 3), "other")]
+    texts = spark.createDataFrame(versions * 2, "code string, valid_from date, text string")
+    got = certificates.wording_by_day(texts, dt.date(2014, 12, 31), dt.date(2015, 1, 4)).collect()
+    assert {r.day.day: r.wording for r in got} == {1: {"A": "old"}, 2: {"A": "old"}, 3: {"A": "old", "B": "other"}, 4: {"A": "new", "B": "other"}}
 
 
-def test_signatory_is_the_last_listed_with_initials_and_town(spark):
-    # Made-up signatories and offices; one name with a doubled space.
-    sig = spark.createDataFrame(
-        [
-            (7, "Петров Пётр Сергеевич", 1, dt.date(2015, 3, 2)),
-            (8, "Сидорова  Ольга Ивановна", 0, dt.date(2014, 1, 9)),
-            (9, "Кузнецов Игорь Олегович", 99, dt.date(2013, 5, 5)),
-        ],
-        "signatory_id BIGINT, full_name STRING, office_no BIGINT, authority_date DATE",
-    )
-    none = F.lit(None).cast("string")
-    sig = sig.select(
-        "signatory_id", "full_name", none.alias("full_name_genitive"), none.alias("position"),
-        none.alias("position_genitive"), F.lit("доверенность 1").alias("authority_doc"), "authority_date",
-        none.alias("authority_note"), none.alias("authority_ground"), "office_no",
-    )
-    offices = spark.createDataFrame(
-        [(1, "Приморский", "ул. 1", "Озёрск"), (0, "Головной", "ул. 2", "Лесной"), (99, "Дальний", "ул. 3", None)],
-        "office_no BIGINT, office_name STRING, office_address STRING, town STRING",
-    )
-    req = spark.createDataFrame(
-        [(1, "8,7"), (2, "7"), (3, "7,8"), (4, "9"), (5, "7,42")], "request_id BIGINT, signatory_ids STRING"
-    )
-    got = {r.request_id: r for r in certificates.certificate_signatory(req, sig, offices).collect()}
-    assert set(got) == {1, 2, 3, 4}
-    assert (got[1].short_name, got[1].town, got[1].office_name) == ("П. С. Петров ", "Озёрск", "Приморский")
-    assert (got[3].short_name, got[3].town, got[3].office_name) == (" . О. Сидорова ", "Лесной", " ")
-    assert (got[4].town, got[4].authority_date_text) == (None, "05.05.2013г.")
+def test_signatories_print_initials_first(spark):
+    names = ["Петров Пётр Сергеевич", " Сидорова  Ольга Ивановна", "Ким Ли", "Анна", None]
+    rows = spark.createDataFrame([(n,) for n in names], "name string")
+    got = [r[0] for r in rows.select(certificates.initials_and_surname(F.col("name"))).collect()]
+    assert got == ["П. С. Петров", "О. И. Сидорова", "Л. Ким", "Анна", None]

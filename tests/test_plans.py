@@ -23,7 +23,8 @@ REPORTS = [
     "premium_discount_balance", "premium_discount_detail", "principal_on_accounts", "purpose_class",
     "reserve_movement", "reserve_movement_totals", "reserve_period", "reserve_totals", "roll_rate_matrix",
     "stale_collateral_valuations", "terms_asof", "top_borrower_exposure", "tranche_remainder",
-    "vintage_delinquency", "weighted_reserve",
+    "vintage_delinquency", "weighted_reserve", "certificate_header", "certificate_signatory", "collection_calls_list",
+    "fixed_fee_loading", "interest_accrual_by_month", "issue_certificates", "ledger_account_breaks", "reserve_coefficient_changes",
 ]
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
