@@ -40,7 +40,7 @@ BITMAP = 1 << 23
 #: Slices of the shingle space whose counts bound a distance from below.
 SLICES = 256
 #: Sets in a block of a large group, and shingles looked at together, when links are counted.
-TOGETHER, WIDTH = 512, 4096
+TOGETHER, WIDTH = 1024, 2048
 
 
 def shingle_sets(texts: pa.StringArray, words: int) -> Iterator[np.ndarray]:
@@ -244,42 +244,66 @@ def links_in_groups(docs: DataFrame, classes: DataFrame, groups: DataFrame, word
     """key and links: the documents with other sets that each set of ``groups`` (key, component) links with.
 
     Every two blocks of a group meet in one task, so a large group is spread
-    over many, and pairs are counted without becoming rows.
+    over many, and pairs are counted without becoming rows. What travels between
+    the blocks of a large group are not its sets but where they differ from one
+    of them, which for near copies is little and gives the same counts.
     """
 
     def count(sets: pd.DataFrame) -> pd.DataFrame:
         found = [np.frombuffer(s, dtype=np.uint64) for s in sets["shingles"]]
-        sizes = np.array([len(s) for s in found])
+        lengths = np.array([len(s) for s in found], dtype=np.int32)
         _, codes, many = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
         common = many[codes] > 1
-        owner, codes = np.repeat(np.arange(len(found)), sizes)[common], (np.cumsum(many > 1) - 1)[codes[common]]
+        owner, codes = np.repeat(np.arange(len(found)), lengths)[common], (np.cumsum(many > 1) - 1)[codes[common]]
         order = np.argsort(codes, kind="stable")
         owner, codes = owner[order], codes[order]
-        both = np.zeros((len(found), len(found)), dtype=np.int64)
+        both = np.zeros((len(found), len(found)), dtype=np.float32)  # counts below 2**24 are exact
         for start in range(0, int((many > 1).sum()), WIDTH):
             first, last = np.searchsorted(codes, [start, start + WIDTH])
             has = np.zeros((len(found), min(WIDTH, int(codes[-1]) + 1 - start)), dtype=np.float32)
             has[owner[first:last], codes[first:last] - start] = 1
-            both += (has @ has.T).astype(np.int64)
-        linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
-        np.fill_diagonal(linked, False)
-        if sets["low"].iat[0] != sets["high"].iat[0]:  # pairs within a block count where it meets itself
-            block = sets["block"].to_numpy()
-            linked &= block[:, None] != block
-        return pd.DataFrame({"key": sets["key"], "links": linked @ sets["copies"].to_numpy()})
-
-    large = groups.groupBy("component").agg(F.ceil(F.count("*") / TOGETHER).alias("blocks")).where("blocks > 1")
-    placed = groups.join(classes.select("key", "copies"), "key").join(F.broadcast(large), "component", "left")
-    placed = placed.withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+            both += has @ has.T
+        sizes, copies, block = (sets[c].to_numpy() for c in ("size", "copies", "block"))
+        apart = sets["low"].iat[0] != sets["high"].iat[0]  # pairs within a block count where it meets itself
+        links = np.empty(len(found), dtype=np.int64)
+        for i in range(len(found)):
+            union_and_shared = sizes[i] + sizes
+            shared = (union_and_shared - lengths[i] - lengths + 2 * both[i].astype(np.int64)) // 2
+            linked = 100 * shared >= percent * (union_and_shared - shared)
+            linked[i] = False
+            links[i] = copies[linked & (block != block[i]) if apart else linked].sum()
+        return pd.DataFrame({"key": sets["key"], "links": links})
+
+    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / TOGETHER).alias("blocks"))
+    placed = groups.join(classes.select("key", "copies", "size"), "key").join(blocks, "component")
     placed = placed.withColumn("block", F.pmod(F.xxhash64("key"), "blocks")).join(full_sets(docs, classes, groups.select("key"), words), "key")
-    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    placed = stored(placed)
+    large = placed.where("blocks > 1")
+    # A component is named after one of its sets; each block gets that one.
+    middle = large.where("key = component").select(
+        "component", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.col("shingles").alias("middle")
+    )
+    differing = large.join(middle, ["component", "block"]).select(*placed.columns, "middle").mapInArrow(_differences, placed.schema)
+    met = differing.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    met = met.unionByName(placed.where("blocks = 1").withColumn("other", F.col("block")))
     met = met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    counted = met.select("component", "low", "high", "block", "key", "copies", "shingles").groupBy("component", "low", "high")
+    counted = met.select("component", "low", "high", "block", "key", "copies", "size", "shingles").groupBy("component", "low", "high")
     return counted.applyInPandas(count, "key long, links long").groupBy("key").agg(F.sum("links").alias("links"))
 
 
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each set by the shingles that either it or the ``middle`` one has, but not both."""
+    for batch in batches:
+        found = [
+            np.setxor1d(np.frombuffer(a.as_buffer(), dtype=np.uint64), np.frombuffer(b.as_buffer(), dtype=np.uint64), assume_unique=True).tobytes()
+            for a, b in zip(batch.column("shingles"), batch.column("middle"))
+        ]
+        names = [n for n in batch.schema.names if n != "middle"]
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()) if n == "shingles" else batch.column(n) for n in names], names=names)
+
+
 def full_sets(docs: DataFrame, classes: DataFrame, keys: DataFrame, words: int) -> DataFrame:
-    """key and shingles (sorted 64-bit hashes) of the sets with these keys.
+    """key and shingles (sorted 64-bit hashes) of the sets with these keys, for one use.
 
     A bitmap of fixed size picks their documents while the texts are read, so no
     other text is shingled or shuffled; the join then drops its few false hits.
@@ -311,7 +335,7 @@ def full_sets(docs: DataFrame, classes: DataFrame, keys: DataFrame, words: int)
             yield pa.RecordBatch.from_arrays(data, names=["key", "shingles"])
 
     found = docs.select("mark", "text").mapInArrow(sets, "key long, shingles binary")
-    return stored(found.join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"]))
+    return found.join(wanted.select("key"), "key", "left_semi").dropDuplicates(["key"])
 
 
 def linked_pairs(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -334,7 +358,9 @@ def linked_pairs(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: i
     likely = stored(likely.select("key", "pivot_key", "size", "pivot_size", "counts", "pivot_counts").mapInArrow(possible, "key long, pivot_key long"))
     if likely.isEmpty():
         return likely
-    full = full_sets(docs, classes, likely.select("key").union(likely.select("pivot_key")), words)
+    # Two passes over the texts, so that sets are dealt out by key once and meet their pairs there.
+    full = full_sets(docs, classes, likely.select("key"), words)
+    pivots = full_sets(docs, classes, likely.select("pivot_key").toDF("key"), words).toDF("pivot_key", "pivot_shingles")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -345,6 +371,5 @@ def linked_pairs(docs: DataFrame, classes: DataFrame, pairs: DataFrame, words: i
                 fits.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["key", "pivot_key"]).filter(pa.array(fits, pa.bool_()))
 
-    pivots = full.toDF("pivot_key", "pivot_shingles")
     both = likely.join(full, "key").join(pivots, "pivot_key").select("key", "pivot_key", "shingles", "pivot_shingles")
     return both.mapInArrow(compare, "key long, pivot_key long")
