@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.llm.worker_memory import release_others
+
 SLICE_BYTES = 8 << 20
 
 
@@ -26,8 +28,12 @@ class Words(NamedTuple):
     distinct: pa.StringArray
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``SLICE_BYTES`` of text; a longer text stands alone. Null texts become empty."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", table: tuple | None = None) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``SLICE_BYTES`` of text; a longer text stands alone. Null texts become empty.
+
+    ``table`` names what the task has kept in its worker; tables of other operators go.
+    """
+    release_others(table)
     for batch in batches:
         at = batch.schema.get_field_index(column)
         filled = pc.fill_null(batch.column(at).cast(pa.string()), "")
@@ -70,14 +76,18 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def map_texts(
-    docs: DataFrame, columns: list[str], schema: str, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]
+    docs: DataFrame,
+    columns: list[str],
+    schema: str,
+    make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
+    table: tuple | None = None,
 ) -> DataFrame:
-    """Apply a function of one text slice over ``docs``; ``make`` builds it once per task."""
+    """Apply a function of one text slice over ``docs``; ``make`` builds it once per task (``table``: see ``text_slices``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.set_cpu_count(1)
         each = make()
-        for part in text_slices(batches):
+        for part in text_slices(batches, table=table):
             yield each(part)
 
     return docs.select(*(F.col(c) for c in columns)).mapInArrow(run, schema)

@@ -24,9 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
 from loanbook.llm.arrow_text import map_texts, split_words, without
-
-#: Words whose encoding a Python worker remembers.
-REMEMBERED_WORDS = 300_000
+from loanbook.llm.worker_memory import WordMemory, kept
 
 
 class MergeTransducer:
@@ -93,14 +91,14 @@ class MergeTransducer:
                     base, left, last = base + done, final[-1], [-1, *last[done + 1 :]]
         yield from self._path(last, size - base)[1]
 
-    def encode_all(self, words: Iterable[str]) -> dict[str, list[int]]:
+    def encode_all(self, words: list[str]) -> list[tuple[int, ...]]:
         """Ids of many words; in sorted order each goes on from the state that it shares with the one before."""
-        found: dict[str, list[int]] = {}
+        found: dict[str, tuple[int, ...]] = {}
         before, last = "", [-1]
         for word in sorted(words):
             size = len(word)
             if size >= 8 * self.lookahead:
-                found[word] = [*self.encode(word)]
+                found[word] = (*self.encode(word),)
                 continue
             same, most = 0, min(size - 1, len(last) - 1)
             while same < most and word[same] == before[same]:
@@ -112,8 +110,8 @@ class MergeTransducer:
             ids, at = [self._last_token(full, len(full), 0, last, -1)] if word else [], size
             while ids and (at := at - self.spans[ids[-1]]):
                 ids.append(last[at])
-            found[word], before = ids[::-1], word
-        return found
+            found[word], before = tuple(ids[::-1]), word
+        return [found[word] for word in words]
 
     def _path(self, last: list[int], stop: int) -> tuple[list[int], list[int]]:
         """Ends and tokens of the only split of the window's first ``stop`` symbols."""
@@ -194,7 +192,7 @@ class WordCodec:
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.words = MergeTransducer(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-        self.known: dict[str, list[int]] = {}
+        self.pieces, self.memory = WordMemory(), WordMemory()
         self.tokens = self.words.token | {i: t for t, i in self.special.items()}
         self.byte_level = bool(said["decoder"]) and said["decoder"]["type"] == "ByteLevel"
 
@@ -207,7 +205,7 @@ class WordCodec:
                 if self.rules.normalizer:
                     part = self.rules.normalizer.normalize_str(part)
                 for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(part):
-                    ids += self.known.get(word) or self.words.encode(word)
+                    ids += self.words.encode(word)
         return ids
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
@@ -228,15 +226,14 @@ class WordCodec:
             return [marked[i] if i in marked else next(ids) for i in range(len(words))]
         ids: list[list[int]] = [[] for _ in words]
         pieces = self.rules.pre_tokenizer.pre_tokenize_str(line)
-        fresh = self.words.encode_all({word for word, _ in pieces if word not in self.known})
+        distinct = [*{word for word, _ in pieces}]
+        known = dict(zip(distinct, self.pieces.look_up(distinct, self.words.encode_all)))
         at, end = -1, 0
         for word, (start, _) in pieces:
             while start >= end:
                 at += 1
                 end += sizes[at]
-            ids[at] += fresh[word] if word in fresh else self.known[word]
-        if len(self.known) + len(fresh) <= REMEMBERED_WORDS:
-            self.known |= fresh
+            ids[at] += known[word]
         return ids
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -245,11 +242,13 @@ class WordCodec:
         text = TokenText(self.tokens, self.byte_level)
         return "".join([*map(text.feed, ids), text.finish()])
 
+    def printed(self, words: list[str]) -> list[tuple[int, str, str]]:
+        """Number of ids, ids and decoded text of each word, remembered for words that come again."""
+
+        def find(new: list[str]) -> list[tuple[int, str, str]]:
+            return [(len(ids), " ".join(map(str, ids)), self.decode(ids)) for ids in self.encode_words(new)]
 
-@lru_cache(maxsize=1)
-def word_codec(path: str) -> WordCodec:
-    """The worker's own codec, kept from task to task."""
-    return WordCodec(path)
+        return self.memory.look_up(words, find)
 
 
 def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -263,16 +262,17 @@ def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     decoded_sha256 (the decoded text).
     """
     name = shared_file(docs, tokenizer)
+    table = ("word codec", name)
 
     def make():
-        codec = word_codec(SparkFiles.get(name))
+        codec = kept(table, lambda: WordCodec(SparkFiles.get(name)))
         if codec.byte_level:
             raise ValueError("word digests need a tokenizer that drops white space and joins tokens by spaces")
         def digests(part: pa.RecordBatch) -> pa.RecordBatch:
             offsets, codes, distinct = split_words(part.column("text"))
-            encoded = codec.encode_words(distinct.to_pylist())
-            ids, texts = [" ".join(map(str, x)) for x in encoded], [*map(codec.decode, encoded)]
-            counts = np.array([*map(len, encoded)], dtype=np.int64)
+            found = codec.printed(distinct.to_pylist())
+            counts = np.array([n for n, _, _ in found], dtype=np.int64)
+            ids, texts = [x for _, x, _ in found], [x for _, _, x in found]
             if len(counts) and not counts.all():
                 offsets, codes = without(offsets, codes, counts[codes] == 0)
             sums = np.concatenate([[0], np.cumsum(counts[codes])]) if len(codes) else np.zeros(1, dtype=np.int64)
@@ -289,7 +289,7 @@ def token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
         return digests
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return map_texts(docs, ["doc_id", "text"], schema, make)
+    return map_texts(docs, ["doc_id", "text"], schema, make, table)
 
 
 def _joined_digest(pieces: list[str], codes: np.ndarray, offsets: np.ndarray) -> pa.Array:

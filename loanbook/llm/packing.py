@@ -12,9 +12,8 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,9 +26,8 @@ from pyspark.sql import functions as F
 from loanbook.llm.arrow_text import gather, text_slices
 from loanbook.llm.bpe import shared_file
 from loanbook.llm.storage import stored
+from loanbook.llm.worker_memory import WordMemory, kept
 
-#: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 300_000
 #: Words that the tokenizer gets in one call.
 ENCODED_AT_ONCE = 4096
 
@@ -95,48 +93,40 @@ def packing_plan(counts: dict[int, int], capacity: int) -> list[Step]:
 
 
 class WordIds:
-    """Token ids of words in one flat table; words stay known to later calls up to ``REMEMBERED_WORDS``."""
+    """Token ids of texts and words; words that come again are remembered."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.encode = Tokenizer.from_file(path).encode_batch_fast
-        self.known: dict[str, int] = {}
-        self.ids, self.sizes = np.empty(0, dtype=np.uint32), np.empty(0, dtype=np.int64)
-
-    def look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The table's ids and sizes, and the place of each word in it."""
-        place = np.fromiter((self.known.get(w, -1) for w in words), dtype=np.int64, count=len(words))
-        new = np.flatnonzero(place < 0)
-        fresh = [words[i] for i in new.tolist()]
-        found: list[list[int]] = []
-        for at in range(0, len(fresh), ENCODED_AT_ONCE):  # an encoding takes far more memory than its ids
-            found += [x.ids for x in self.encode(fresh[at : at + ENCODED_AT_ONCE], add_special_tokens=False)]
-        place[new] = len(self.sizes) + np.arange(len(new))
-        sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), dtype=np.int64, count=len(found))])
-        ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype=np.uint32)])
-        if len(sizes) <= REMEMBERED_WORDS:
-            self.known.update(zip(fresh, place[new].tolist()))
-            self.ids, self.sizes = ids, sizes
-        return ids, sizes, place
-
-
-@lru_cache(maxsize=1)
-def word_ids(path: str) -> WordIds:
-    """The worker's own table, kept from task to task."""
-    return WordIds(path)
+        self.tokenizer = Tokenizer.from_file(path)
+        self.memory = WordMemory()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit numbers."""
+        found = []
+        for at in range(0, len(texts), ENCODED_AT_ONCE):  # an encoding takes far more memory than its ids
+            encoded = self.tokenizer.encode_batch_fast(texts[at : at + ENCODED_AT_ONCE], add_special_tokens=False)
+            found += [array("I", x.ids).tobytes() for x in encoded]
+        return found
+
+    def look_up(self, words: list[str], texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``words`` and then of all ``texts``, one after another, and how many each has."""
+        found = self.memory.look_up(words, self.encode) + self.encode(texts)
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+        return np.frombuffer(b"".join(found), dtype=np.uint32), sizes
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_token: int) -> DataFrame:
     """Pieces of the documents' token sequences, numbered among equal lengths within each task."""
     name = shared_file(docs, tokenizer)
+    table = ("word ids", name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.set_cpu_count(1)
-        words = word_ids(SparkFiles.get(name))
+        words = kept(table, lambda: WordIds(SparkFiles.get(name)))
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
-        for part in text_slices(batches):
+        for part in text_slices(batches, table=table):
             ids, bounds = _token_ids(part.column("text"), words, end_token)
             lengths = np.diff(bounds)
             pieces = -(-lengths // capacity)
@@ -189,11 +179,8 @@ def _token_ids(texts: pa.StringArray, table: WordIds, end_token: int) -> tuple[n
     whole_at = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
     encoded = spaced.dictionary_encode()
     codes = encoded.indices.to_numpy().astype(np.int64)
-    distinct = encoded.dictionary.to_pylist()
-    codes[offsets[whole_at]] = len(distinct) + np.arange(len(whole_at))
-    distinct += texts.take(pa.array(whole_at)).to_pylist()
-    ids_of_words, sizes, place = table.look_up(distinct)
-    codes = place[codes]
+    codes[offsets[whole_at]] = len(encoded.dictionary) + np.arange(len(whole_at))
+    ids_of_words, sizes = table.look_up(encoded.dictionary.to_pylist(), texts.take(pa.array(whole_at)).to_pylist())
     starts = np.cumsum(sizes) - sizes
     last = np.zeros(len(codes), dtype=np.int64)
     last[offsets[1:] - 1] = 1
