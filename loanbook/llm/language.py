@@ -21,9 +21,32 @@ from loanbook.llm.arrow_text import gather, split_words, text_slices
 
 #: Hash values of letter sequences, and their lengths in bytes.
 FEATURES, LENGTHS = 1 << 16, (2, 3, 4)
-#: First byte of a UTF-8 character from which on each script begins: none, Latin, Greek, Cyrillic,
-#: Hebrew, Arabic and its neighbours, Indic and other Asian scripts, Han and kana, Hangul, rarer ones.
-SCRIPTS = (0x00, 0x41, 0xCD, 0xD0, 0xD6, 0xD8, 0xE0, 0xE3, 0xEA, 0xF0)
+#: First and last code points of scripts, those of one script under one name. Other letters form a script of their own.
+SCRIPT_RANGES = (
+    ("Latin", 0x41, 0x5A),
+    ("Latin", 0x61, 0x7A),
+    ("Latin", 0xAA, 0xAA),
+    ("Latin", 0xBA, 0xBA),
+    ("Latin", 0xC0, 0x2AF),
+    ("Greek", 0x370, 0x3FF),
+    ("Cyrillic", 0x400, 0x52F),
+    ("Hebrew", 0x590, 0x5FF),
+    ("Arabic", 0x600, 0x7FF),
+    ("Indic", 0x900, 0xDFF),
+    ("Thai and Lao", 0xE00, 0xEFF),
+    ("Hangul", 0x1100, 0x11FF),
+    ("Latin", 0x1E00, 0x1EFF),
+    ("Greek", 0x1F00, 0x1FFF),
+    ("Han and kana", 0x3040, 0x30FF),
+    ("Han and kana", 0x3400, 0x9FFF),
+    ("Hangul", 0xAC00, 0xD7AF),
+    ("Han and kana", 0xF900, 0xFAFF),
+    ("Arabic", 0xFB50, 0xFDFF),
+    ("Arabic", 0xFE70, 0xFEFC),
+    ("Han and kana", 0x20000, 0x3FFFF),
+)
+#: None, those of the ranges, and that of other letters.
+SCRIPTS = ("", *dict.fromkeys(name for name, _, _ in SCRIPT_RANGES), "other")
 #: Price of a change of language between two words, in units of log-likelihood.
 SWITCH = 12.0
 
@@ -36,11 +59,18 @@ class LanguageModel(NamedTuple):
 
 def _scripts(distinct: pa.StringArray) -> np.ndarray:
     """The script of each word's letters; 0 for words without any."""
-    data, starts, sizes = _bytes(distinct)
-    own = np.searchsorted(SCRIPTS, np.arange(256), side="right") - 1
-    own[[b for b in range(128) if not chr(b).isalpha()]] = 0
-    own[0x80:0xC3] = 0  # later bytes of a character, and signs
-    return np.maximum.reduceat(np.append(own[data], 0), starts) * (sizes > 0) if len(sizes) else np.zeros(0, dtype=int)
+    if not len(distinct):
+        return np.zeros(0, dtype=np.int64)
+    edges = np.array([(first, last + 1) for _, first, last in SCRIPT_RANGES]).ravel()
+    of_range = np.zeros(len(edges) + 1, dtype=np.int64)  # between the ranges: none
+    of_range[1::2] = [SCRIPTS.index(name) for name, _, _ in SCRIPT_RANGES]
+    data, _, _ = _bytes(distinct)
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), dtype=np.uint32)
+    own = np.append(of_range[np.searchsorted(edges, points, side="right")], 0)
+    sizes = pc.utf8_length(distinct).to_numpy()
+    found = np.maximum.reduceat(own, np.cumsum(sizes) - sizes) * (sizes > 0)
+    lettered = pc.match_substring_regex(distinct, r"\p{L}").to_numpy(zero_copy_only=False)
+    return np.where(lettered, np.where(found, found, len(SCRIPTS) - 1), 0)
 
 
 def _bytes(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,7 +163,7 @@ def best_paths(scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     order = np.argsort(-sizes, kind="stable")
     starts, sizes = offsets[:-1][order], sizes[order]
     active = np.searchsorted(-sizes, -np.arange(1, sizes[0] + 1), side="right") if len(sizes) else []
-    came, changed = np.zeros(len(scores), dtype=np.int8), np.zeros(scores.shape, dtype=bool)
+    came, changed = np.zeros(len(scores), dtype=np.int32), np.zeros(scores.shape, dtype=bool)
     now = np.zeros((len(sizes), scores.shape[1]))
     for t, n in enumerate(active):
         at, before = starts[:n] + t, now[:n]
@@ -141,7 +171,7 @@ def best_paths(scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         change = before.max(axis=1, keepdims=True) - (SWITCH if t else 0)
         changed[at] = change > before
         now[:n] = np.maximum(before, change) + scores[at]
-    labels, own = np.zeros(len(scores), dtype=np.int8), now.argmax(axis=1)
+    labels, own = np.zeros(len(scores), dtype=np.int32), now.argmax(axis=1)
     for t in range(len(active) - 1, -1, -1):
         n = active[t]
         at = starts[:n] + t
@@ -155,9 +185,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``docs``: doc_id, text; other columns are ignored, and repeated rows give
     repeated results. Returns doc_id, lang_pred (the language of most words;
-    ``und`` for null or empty texts, those without a letter and those in scripts
-    that no learned language uses), score (its share of all words with letters,
-    so words in such scripts lower it) and spans (lang, first word, words).
+    ``und`` for null texts and those without a letter), score (its share of all
+    words with letters) and spans (lang, first word, words). Words in scripts
+    that no learned language uses count for none, so a text of such words has a
+    learned language with a score of 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     span = pa.struct([("lang", pa.string()), ("first", pa.int64()), ("words", pa.int64())])
@@ -173,13 +204,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 scores, known, worded = _word_scores(words.distinct, model)
                 labels, known, worded = best_paths(scores[words.codes], words.offsets), known[words.codes], worded[words.codes]
             else:
-                labels = np.zeros(len(words.codes), dtype=np.int8)
+                labels = np.zeros(len(words.codes), dtype=np.int32)
                 known = worded = np.zeros(len(words.codes), dtype=bool)
             doc = np.repeat(np.arange(rows), np.diff(words.offsets))
             wide = max(1, len(model.languages))
             votes = np.bincount(doc * wide + labels, weights=known, minlength=rows * wide).reshape(rows, wide)
             best, total = votes.argmax(axis=1), np.bincount(doc, weights=worded, minlength=rows)
-            lettered &= votes.any(axis=1)
+            lettered &= bool(model.languages)
             labels = np.where(lettered[doc], labels, len(model.languages))
             first = np.flatnonzero(np.diff(doc, prepend=-1) | np.diff(labels, prepend=-1))
             spans = pa.StructArray.from_arrays(

@@ -97,7 +97,23 @@ def test_words_in_unlearned_scripts_lower_the_score(spark):
     model = language.train_language_model(spark.createDataFrame(texts, "text string, lang string"))
     asked = documents(spark, ["это что как для или", "这 是 什么", "это что как the", "the and"])
     got = language.identify_languages(asked, model).orderBy("doc_id").collect()
-    assert [(r.lang_pred, r.score) for r in got] == [("und", 0), ("und", 0), ("en", 0.25), ("en", 1)]
+    assert [(r.lang_pred, r.score) for r in got] == [("de", 0), ("de", 0), ("en", 0.25), ("en", 1)]
+
+
+def test_typographic_signs_belong_to_no_script(spark):
+    texts = [("the and with from this don’t", "en"), ("der und nicht auch wird", "de")]
+    model = language.train_language_model(spark.createDataFrame(texts, "text string, lang string"))
+    asked = documents(spark, ["“don’t” – the “and” …", "„und“ – auch …", "… “”"])
+    got = language.identify_languages(asked, model).orderBy("doc_id").collect()
+    assert [(r.lang_pred, r.score) for r in got] == [("en", 1), ("de", 1), ("und", 0)]
+
+
+def test_hundreds_of_languages(spark):
+    names = [f"l{i:03}" for i in range(200)]
+    texts = [(f"{chr(97 + i % 26) * 3}{chr(97 + i // 26) * 4}" + " abc", n) for i, n in enumerate(names)]
+    model = language.train_language_model(spark.createDataFrame(texts, "text string, lang string"))
+    got = language.identify_languages(documents(spark, [t[:7] for t, _ in texts]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in got] == names
 
 
 def test_language_stage_drops_unlearned_scripts(spark):
