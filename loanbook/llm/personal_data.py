@@ -13,6 +13,8 @@ counts of vote patterns, whose number is fixed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,21 +37,67 @@ ISSUERS = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat-", "sk-
 #: Names of credentials, when they stand right before a word.
 NAMED = r"(?i)(?:password|passwd|pwd|secret|token|api[_-]?key|credential)s?[\x20]*[=:][\x20]*[\"']?$"
 LABELERS = ("form", "issuer", "context")
+#: Characters in the blocks from which a text's pieces are cut.
+BLOCK = 1024
+
+
+def _named_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """What ``add`` makes, from 0, of the values before each one, and of all of them last.
+
+    Values add up within slices, and slices among themselves; with as many
+    slices as values in one, long arrays stay cheap. There must be a value.
+    """
+    zero = F.array(F.lit(0).cast("long"))
+
+    def go_on(sums: Column, value: Column) -> Column:
+        return F.concat(sums, F.array(add(F.element_at(sums, -1), value)))
+
+    def sums(values: Column) -> Column:
+        many = F.ceil(F.sqrt(F.size(values))).cast("int")
+        starts = F.sequence(F.lit(1), F.size(values), many)
+        return F.transform(starts, lambda at: F.aggregate(F.slice(values, at, many), zero, go_on))
+
+    def together(slices: Column) -> Column:
+        before = F.aggregate(slices, zero, lambda all_, own: go_on(all_, F.element_at(own, -1)))
+        return _named_once(
+            before,
+            lambda before: F.concat(
+                F.flatten(
+                    F.transform(slices, lambda own, i: F.transform(F.slice(own, F.lit(1), F.size(own) - 1), lambda x: add(before[i], x)))
+                ),
+                F.array(F.element_at(before, -1)),
+            ),
+        )
+
+    return _named_once(values, lambda values: _named_once(sums(values), together))
 
 
 def _matches(text: Column, form: str) -> Column:
-    """Leftmost matches as an array of (first, end, hit) in characters: what lies between them gives the places."""
+    """Leftmost matches as an array of (first, end, hit, before): places in characters, and up to 24 characters before."""
     parts = F.arrays_zip(F.split(text, form, -1).alias("gap"), F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("hit"))
-    nothing = F.array().cast("array<struct<first:long,end:long,hit:string>>")
 
-    def step(state: Column, part: Column) -> Column:
-        first = state["at"] + F.length(part["gap"])
-        end = first + F.coalesce(F.length(part["hit"]), F.lit(0))
-        found = F.array(F.struct(first.alias("first"), end.alias("end"), part["hit"].alias("hit")))
-        return F.struct(end.alias("at"), F.when(part["hit"].isNull(), state["found"]).otherwise(F.concat(state["found"], found)).alias("found"))
+    def place(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda p: (F.length(p["gap"]) + F.coalesce(F.length(p["hit"]), F.lit(0))).cast("long"))
+
+        def match(part: Column, i: Column, starts: Column) -> Column:
+            first = starts[i] + F.length(part["gap"])
+            earlier = F.when(i > 0, parts[F.greatest(i - 1, F.lit(0))]["hit"]).otherwise("")
+            return F.struct(
+                first.alias("first"),
+                (first + F.length(part["hit"])).alias("end"),
+                part["hit"].alias("hit"),
+                F.right(F.concat(earlier, part["gap"]), F.lit(24)).alias("before"),
+            )
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), nothing.alias("found"))
-    return F.aggregate(parts, start, step, lambda state: state["found"])
+        placed = _named_once(_running(lengths, lambda a, b: a + b), lambda starts: F.transform(parts, lambda p, i: match(p, i, starts)))
+        return F.filter(placed, lambda m: m["hit"].isNotNull())
+
+    return _named_once(parts, place)
 
 
 def _digits(hit: Column) -> Column:
@@ -81,27 +129,17 @@ def _named(spans: Column, kind: str) -> Column:
     return F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["first"].alias("first"), s["end"].alias("end")))
 
 
-def find_exact(docs: DataFrame) -> DataFrame:
-    """doc_id, and the valid matches of each exact kind and of possible credentials as arrays."""
+def find_exact(docs: DataFrame, *kept: Column) -> DataFrame:
+    """The columns ``kept``, and the valid matches of each exact kind and of possible credentials as arrays."""
     text = F.coalesce("text", F.lit(""))
-    nothing = F.array().cast("array<struct<first:long,end:long,hit:string>>")
+    nothing = F.array().cast("array<struct<first:long,end:long,hit:string,before:string>>")
     columns = []
     for kind, form in FORMS.items():
         possible = text.contains(NEEDS[kind]) if kind in NEEDS else text.rlike("[0-9](?:[\x20-]?[0-9]){15}")
         if kind == "ip":
             possible = text.rlike(r"[0-9]\.[0-9]")
         columns.append(F.when(possible, _valid(_matches(text, form), kind)).otherwise(nothing).alias(kind))
-    keys = F.transform(
-        _matches(text, CREDENTIAL),
-        lambda m: F.struct(
-            m["first"].alias("first"),
-            m["end"].alias("end"),
-            m["hit"].alias("hit"),
-            F.substring(text, F.greatest(m["first"] - 23, F.lit(1)).cast("int"), F.least(m["first"], F.lit(24)).cast("int")).alias("before"),
-        ),
-    )
-    none = F.array().cast("array<struct<first:long,end:long,hit:string,before:string>>")
-    return docs.select("doc_id", *columns, F.when(text.rlike(CREDENTIAL), keys).otherwise(none).alias("words"))
+    return docs.select(*kept, *columns, F.when(text.rlike(CREDENTIAL), _matches(text, CREDENTIAL)).otherwise(nothing).alias("words"))
 
 
 def _votes(word: Column) -> dict[str, Column]:
@@ -161,7 +199,23 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Returns doc_id and ``found``, an array of (kind, first, end) by kind (email,
     ip, card, phone, then credential) and place.
     """
-    exact = stored(find_exact(docs))
+    return _find(docs, F.col("doc_id"))
+
+
+def mask_personal_data(docs: DataFrame) -> DataFrame:
+    """``docs`` with personal data and credentials in ``text`` replaced by their kinds.
+
+    Every row is masked by what its own text holds, so missing and repeated ids
+    do no harm. Null texts stay null; other columns keep their values.
+    """
+    found = _find(docs, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
+    text = masked(F.col("document")["text"], F.col("found")).alias("text")
+    return found.select(*(text if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))
+
+
+def _find(docs: DataFrame, kept: Column) -> DataFrame:
+    """The column ``kept`` and ``found``, see ``find_personal_data``."""
+    exact = stored(find_exact(docs, kept))
     word = F.col("word")
     seen = _votes(word) | _make_up(word)
     patterns = exact.select(F.explode("words").alias("word")).select(*(c.alias(n) for n, c in seen.items()))
@@ -180,7 +234,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     else:
         credentials = F.col("words")
     named = [*(_named(F.col(kind), kind) for kind in FORMS), _named(credentials, "credential")]
-    return exact.select("doc_id", F.concat(*named).alias("found"))
+    return exact.select(exact.columns[0], F.concat(*named).alias("found"))
 
 
 def spans_as_text(spans: Column) -> Column:
@@ -190,13 +244,24 @@ def spans_as_text(spans: Column) -> Column:
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in angle brackets; overlapping spans become one."""
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}+"), F.lit(0))
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["first"].alias("first"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, (state["at"] + 1).cast("int"), F.greatest(span["first"] - state["at"], F.lit(0)).cast("int"))
-        mark = F.when(span["first"] >= state["at"], F.concat(gap, F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], mark).alias("out"))
+    def replace(blocks: Column, spans: Column, reached: Column) -> Column:
+        def between(first: Column, end: Column) -> Column:
+            at = F.floor(first / BLOCK).cast("int")
+            near = F.array_join(F.slice(blocks, at + 1, F.floor(end / BLOCK).cast("int") - at + 1), "")
+            return F.substring(near, (first % BLOCK + 1).cast("int"), (end - first).cast("int"))
 
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["first"].alias("first"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate(ordered, start, step, lambda s: F.concat(s["out"], F.substring(text, (s["at"] + 1).cast("int"), F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+        def piece(span: Column, i: Column) -> Column:
+            apart = span["first"] >= reached[i]
+            return F.when(apart, F.concat(between(reached[i], span["first"]), F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
+
+        rest = between(F.element_at(reached, -1), F.length(text).cast("long"))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
+
+    def with_ends(spans: Column) -> Column:
+        reached = _running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        return _named_once(reached, lambda reached: _named_once(blocks, lambda blocks: replace(blocks, spans, reached)))
+
+    return F.when(F.size(spans) > 0, _named_once(ordered, with_ends)).otherwise(text)

@@ -244,6 +244,63 @@ def test_personal_data_places(spark):
     assert not got[1].found and not got[2].found
 
 
+def test_personal_data_equals_plain_search(spark):
+    # Invented addresses and numbers among noise; matches that fail a check are dropped without another try.
+    chance = random.Random(7)
+    parts = ["a.b@c.org", "x@y", "10.0.0.1", "1.2.3.400", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-9999", "+12 34", "é🎉", "@", "7", "."]
+    texts = [chance.choice(["", " "]).join(chance.choices(parts, k=chance.randint(0, 12))) for _ in range(300)]
+    forms = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def valid(kind, hit):
+        digits = [int(c) for c in hit if c.isdigit()] if kind in ("card", "phone") else []
+        if kind == "card":
+            doubled = [d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))]
+            return 16 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return {"email": True, "ip": kind != "ip" or all(int(p) <= 255 for p in hit.split(".")), "phone": 8 <= len(digits) <= 15}[kind]
+
+    for r in personal_data.find_personal_data(documents(spark, texts)).collect():
+        text = texts[r.doc_id - 1]
+        expected = [(k, m.start(), m.end()) for k, form in forms.items() for m in re.finditer(form, text) if valid(k, m.group())]
+        assert [tuple(s) for s in r.found if s.kind in forms] == expected
+
+
+def test_credentials_by_votes(spark):
+    # Invented credentials: the classifier learns from labelers that mostly agree.
+    chance = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    keys = ["sk-" + "".join(chance.choices(letters, k=37)) + "7" for _ in range(60)]
+    texts = [f"api_key = {k} and release-2024-notes" for k in keys] + ["see release-2024-notes and chapter-12-figures"] * 60
+    for r in personal_data.mask_personal_data(documents(spark, texts)).collect():
+        assert r.text == ("api_key = <credential> and release-2024-notes" if r.doc_id <= 60 else texts[-1])
+
+
+def test_vote_model_trusts_labelers_that_agree():
+    votes = np.array([[0, 0, 0], [1, 1, 0], [1, 1, 1], [0, 0, 1]], dtype=bool)
+    chances = personal_data.vote_model(votes, np.array([900.0, 50, 40, 10]))
+    assert chances[0] < 0.1 and chances[1] > 0.9 and chances[2] > 0.9
+    weights = personal_data.span_classifier(votes, np.array([900.0, 50, 40, 10]), chances)
+    assert ((votes @ weights[:-1] + weights[-1] > 0) == (chances > 0.5))[:3].all()
+
+
+def test_masking_goes_by_each_rows_own_text(spark):
+    # Invented addresses; ids are missing or occur twice, and columns have the names of kinds.
+    rows = [(1, "me@example.org is me", "a"), (1, "clean words only here", "b"), (None, "🎉 10.0.0.1", "c"), (None, None, "d"), (2, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, email string")
+    got = {(r.doc_id, r.text, r.email) for r in personal_data.mask_personal_data(docs).collect()}
+    assert got == {(1, "<email> is me", "a"), (1, "clean words only here", "b"), (None, "🎉 <ip>", "c"), (None, None, "d"), (2, "", None)}
+
+
+def test_many_matches_in_one_text(spark):
+    # 50,000 invented addresses between signs of several bytes.
+    docs = documents(spark, ["é🎉".join(f" me{i}@example.org " for i in range(50_000))])
+    assert personal_data.mask_personal_data(docs).first().text == "é🎉".join([" <email> "] * 50_000)
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     rows = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.txt", "text"), (3, "d/e.txt", None), (4, None, None)]
     rows += [(5, "a/b/f.txt", "Licensed under CC BY-NC 4.0.")]
