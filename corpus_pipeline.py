@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanbook.llm import language, near_duplicates, packing, personal_data, queries
@@ -34,17 +34,24 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    others = near_duplicates.near_duplicates(docs).where("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep the document with the smallest doc_id of each group of near duplicates.
+
+    Rows that repeat with their doc_id and text, or without a doc_id, count once.
+    Different texts under one doc_id stay.
+    """
+    others = near_duplicates.near_duplicates(docs).where("component_id != doc_id").select(F.col("doc_id").alias("place"))
+    # Texts without a doc_id are dealt out by their hash.
+    placed = docs.withColumn("place", F.coalesce("doc_id", F.xxhash64("text")))
+    found = (placed["place"] == others["place"]) & placed["doc_id"].isNotNull()
+    same = Window.partitionBy("place", "doc_id", "text").orderBy("lang", "source", "n_chars")
+    kept = placed.join(others, found, "left_anti").withColumn("copy", F.row_number().over(same))
+    return kept.where("copy = 1").select(*COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and credentials by their kind; every document stays."""
-    found = personal_data.find_personal_data(docs).where(F.size("found") > 0).dropDuplicates(["doc_id"])
-    spans = F.coalesce("found", F.array().cast("array<struct<kind:string,first:long,end:long>>"))
-    joined = docs.join(found, "doc_id", "left").withColumn("text", personal_data.masked(F.col("text"), spans))
-    return joined.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    clean = personal_data.mask_personal_data(docs.select(*COLUMNS))
+    return clean.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
