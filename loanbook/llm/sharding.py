@@ -9,7 +9,7 @@ from loanbook.llm.storage import stored
 
 #: Blocks of the global order whose totals give every row its prefix sum.
 BLOCKS = 4096
-#: A group of equal texts larger than this part of a shard is spread over several blocks.
+#: A group of equal texts larger than this part of a shard is added up in several blocks.
 GROUP_PART = 0.01
 
 
@@ -19,8 +19,9 @@ def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     ``docs``: doc_id, text; other columns are ignored, and repeated rows are
     placed each. Documents stand in an order of text hashes, so equal texts are
     neighbours. Every block's total gives the bytes before it, rows add up
-    within their block, and the order is cut at equal targets. Equal texts stay
-    in one shard unless they exceed a hundredth of it.
+    within their block, and the order is cut at equal targets. Equal texts lie
+    in one shard, that of their middle byte, so shards differ from the target by
+    half a group at each end at most.
 
     Returns doc_id, size (UTF-8 bytes and 1; null text: 1), text_crc32, law
     (``bytes``), shard, slot (place in the shard, from 0) and grown_shard
@@ -37,32 +38,37 @@ def balanced_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     )
     total = rows.agg(F.sum("size")).first()[0] or 0
     most = max(1.0, total / shards * GROUP_PART)
-    # Fewer groups than shards / GROUP_PART can be this large.
+    # Fewer groups than shards / GROUP_PART can be this large. Each has blocks of its own.
     large = rows.groupBy("hash").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > most)
-    large = F.broadcast(large.select("hash", F.ceil(F.col("bytes") / most).alias("parts")))
-    part = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("parts")), F.lit(0))
+    large = F.broadcast(large.select("hash", F.col("hash").alias("alone"), F.ceil(F.col("bytes") / most).alias("parts")))
+    place = ["block", "alone", "part"]
     placed = rows.join(large, "hash", "left").select(
-        *rows.columns, F.pmod("hash", F.lit(BLOCKS)).alias("block"), part.alias("part")
+        *rows.columns,
+        F.pmod("hash", F.lit(BLOCKS)).alias("block"),
+        F.coalesce("alone", F.lit(0)).alias("alone"),
+        F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("parts")), F.lit(-1)).alias("part"),
     )
 
-    before = Window.orderBy("block", "part").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = placed.groupBy("block", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
-    blocks = F.broadcast(  # at most BLOCKS and the parts of large groups
-        blocks.select("block", "part", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("bytes", "rows")))
-    )
-    order = Window.partitionBy("block", "part").orderBy("hash", "doc_id")
+    before = Window.orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy(*place).agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+    blocks = blocks.select(*place, "bytes", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("bytes", "rows")))
+    group = Window.partitionBy("block", "alone", F.col("part") >= 0)
+    middle = F.when(F.col("part") >= 0, F.min("bytes_before").over(group) + F.sum("bytes").over(group) / 2)
+    blocks = F.broadcast(blocks.withColumn("middle", middle))  # at most BLOCKS and the parts of large groups
+    order = Window.partitionBy(*place).orderBy("hash", "doc_id")
     running = placed.withColumns(
         {
             "own_bytes": F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"),
             "own_row": F.row_number().over(order) - 1,
         }
     )
-    start = F.min("own_bytes").over(Window.partitionBy("block", "part", "hash")) + F.col("bytes_before")
-    cut = running.join(blocks, ["block", "part"]).select(
+    equal = Window.partitionBy(*place, "hash")
+    own_middle = F.col("bytes_before") + F.min("own_bytes").over(equal) + F.sum("size").over(equal) / 2
+    cut = running.join(blocks.drop("bytes"), place).select(
         "doc_id",
         "size",
         "text_crc32",
-        F.least(F.floor(start * shards / F.lit(max(total, 1))), F.lit(shards - 1)).cast("int").alias("shard"),
+        F.least(F.floor(F.coalesce("middle", own_middle) * shards / F.lit(max(total, 1))), F.lit(shards - 1)).cast("int").alias("shard"),
         (F.col("own_row") + F.col("rows_before")).alias("row"),
     )
     cut = stored(cut)
