@@ -25,6 +25,8 @@ SAMPLE = 1536
 INDEX_BLOCK, QUERY_BLOCK = 4096, 1024
 #: Vectors of an index block that each index gives for comparison with a query.
 COMPARED = 512
+#: Decimals to which directions and cosines count as equal; beyond them lies only what rounding leaves.
+DIGITS = 12
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -33,11 +35,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     ``vectors`` and ``queries``: vec_id, embedding; other columns are ignored.
     Null or zero vectors and those with null or non-finite components take no
     part. Both indexes hold every other vector; only their pivots come from a
-    sample (``SAMPLE`` vectors, chosen by a hash of their id). Vectors must have
-    one length. Equal vectors take one place in the ranking and all count as found.
+    sample (``SAMPLE`` vectors, chosen by a hash of their id). Vectors that have
+    not the most frequent length take no part either. Vectors of one direction take
+    one place in the ranking and all count as found. A query id that occurs again
+    is asked once, with the smallest of its vectors.
 
     Returns query_id, rank (from 1), vec_id and score (the cosine, in double
-    precision), nearest first and ties to the smaller vec_id.
+    precision), nearest first and ties (to ``DIGITS``) to the smaller vec_id.
     """
     usable = (
         F.col("embedding").isNotNull()
@@ -45,17 +49,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
         & F.exists("embedding", lambda x: x != 0)
     )
     vectors = vectors.select("vec_id", "embedding").where(usable)
-    queries = queries.select("vec_id", "embedding").where(usable)
+    lengths = vectors.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    length, many = lengths or (0, 0)
+    vectors = vectors.where(F.size("embedding") == length)
+    queries = queries.where(usable & (F.size("embedding") == length)).groupBy(F.col("vec_id").alias("query_id"))
+    queries = queries.agg(F.min("embedding").alias("asked"))
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()
-    sample = np.array([r.embedding for r in sample], dtype=np.float64).reshape(len(sample), -1)
+    sample = np.array([r.embedding for r in sample], dtype=np.float64).reshape(len(sample), length or 1)
     pivot_sets = [_far_apart(_unit(np.unique(sample, axis=0))), _unit(np.unique(sample[:PIVOTS], axis=0))]
-    blocks = -(-vectors.count() // INDEX_BLOCK) or 1
+    blocks = -(-many // INDEX_BLOCK) or 1
     query_blocks = -(-queries.count() // QUERY_BLOCK) or 1
 
     index = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).withColumn(
         "query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))
     )
-    asked = queries.withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks))).withColumn(
+    asked = queries.withColumn("query_block", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks))).withColumn(
         "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     )
 
@@ -65,15 +73,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
             return empty
         own = own.sort_values("vec_id")
         ids = own["vec_id"].to_numpy()
-        distinct, group = np.unique(np.stack(own["embedding"]).astype(np.float64), axis=0, return_inverse=True)
+        units = _unit(np.stack(own["embedding"]).astype(np.float64))
+        # Adding 0 makes -0 equal to 0.
+        _, firsts, group = np.unique(units.round(DIGITS) + 0.0, axis=0, return_index=True, return_inverse=True)
+        units = units[firsts]
         members = np.argsort(group.ravel(), kind="stable")  # ids stay in order within equal vectors
-        starts = np.searchsorted(group.ravel()[members], np.arange(len(distinct) + 1))
-        units = _unit(distinct)
+        starts = np.searchsorted(group.ravel()[members], np.arange(len(units) + 1))
         indexes = [(pivots, _inverted_files(units, pivots)) for pivots in pivot_sets]
-        compared = min(len(distinct), max(8 * k, COMPARED))
+        compared = min(len(units), max(8 * k, COMPARED))
         found = []
-        for query, vector in zip(asked["vec_id"], _unit(np.stack(asked["embedding"]).astype(np.float64))):
-            near = np.zeros(len(distinct), dtype=bool)
+        for query, vector in zip(asked["query_id"], _unit(np.stack(asked["asked"]).astype(np.float64))):
+            near = np.zeros(len(units), dtype=bool)
             for pivots, files in indexes:
                 weights = _inverted_files(vector[None], pivots)[:, 0]
                 ranked = np.flatnonzero(weights)
@@ -81,15 +91,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
                 near[np.argpartition(-shared, compared - 1)[:compared]] = True
             near = np.flatnonzero(near)
             scores = units[near] @ vector
-            best = np.argsort(-scores, kind="stable")[: k + 1]
+            best = np.lexsort((firsts[near], -scores.round(DIGITS)))[: k + 1]  # rows stand by id
             for at in best:
-                same = ids[members[starts[near[at]] : starts[near[at] + 1]][: k + 1]]
-                found += [(query, i, min(1.0, scores[at])) for i in same.tolist() if i != query]
+                same = ids[members[starts[near[at]] : starts[near[at] + 1]]]
+                found += [(query, i, min(1.0, scores[at])) for i in same[same != query][:k].tolist()]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]) if found else empty
 
     keys = ["block", "query_block"]
     found = index.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
-    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    nearest = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", DIGITS)), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
