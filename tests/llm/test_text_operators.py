@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 import re
+import textwrap
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -34,6 +36,26 @@ def test_shards_are_balanced_and_gapless(spark):
     assert sharding.balanced_shards(documents(spark, []), 4).count() == 0
 
 
+@pytest.mark.parametrize("copies", [1, 40, 4000])
+def test_equal_texts_share_a_shard(spark, copies):
+    texts = ["copied text " * 3] * copies + [f"text {i % 700}" for i in range(3000)] + ODD
+    rows = sharding.balanced_shards(documents(spark, texts), 4).collect()
+    shards, sizes = {}, Counter()
+    for r in rows:
+        text = (texts[r.doc_id - 1] or "").encode()
+        assert (r.size, r.text_crc32) == (len(text) + 1, zlib.crc32(text))
+        shards.setdefault(text, set()).add(r.shard)
+        sizes[r.shard] += r.size
+    assert len(rows) == len(texts) and all(len(s) == 1 for s in shards.values())
+    for shard in sizes:
+        own = sorted(r.slot for r in rows if r.shard == shard)
+        assert own == [*range(len(own))]
+    groups = Counter()
+    for r in rows:
+        groups[r.text_crc32] += r.size
+    assert max(sizes.values()) <= sum(sizes.values()) / 4 + max(groups.values())
+
+
 def test_encoding_equals_the_tokenizer(spark):
     from tokenizers import Tokenizer
 
@@ -177,6 +199,16 @@ def test_documents_without_an_id_are_grouped_and_fingerprinted(spark):
     assert all(r.near_next == 1 for r in prints if r.doc_id is None)
 
 
+def test_repeated_rows_count_once_among_near_duplicates(spark):
+    near = [" ".join(f"w{i}" for i in range(60 - n)) for n in range(2)]
+    rows = [(3, near[0]), (3, near[0]), (4, near[1]), (5, "alone"), (5, "alone"), (5, "another"), (None, "none"), (None, "none"), (None, None), (6, None)]
+    docs = spark.createDataFrame([(i, t, "en", "x", 9) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(
+        [(3, near[0]), (5, "alone"), (5, "another"), (None, "none"), (None, None), (6, None)]
+    )
+
+
 def test_neighbours_skip_unusable_vectors(spark):
     chance = random.Random(4)
     rows = [(i, [chance.gauss(0, 1) for _ in range(8)]) for i in range(300)] + [(900 + i, [1.0] * 8) for i in range(20)]
@@ -186,6 +218,15 @@ def test_neighbours_skip_unusable_vectors(spark):
     assert [r.vec_id for r in got] == [901, 902, 903, 904, 905]
 
 
+def test_neighbour_ties_go_by_id(spark):
+    rows = [(i, [0.3 * (i + 1), 0.7 * (i + 1), -0.1 * (i + 1)]) for i in range(30)]  # one direction, many lengths
+    rows += [(0, rows[0][1]), (50, [1.0, 2.0]), (51, [0.0, 0.0, 1.0])]  # a repeated row, and a vector of another length
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(vectors, vectors.where("vec_id in (0, 50)")).orderBy("rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id) for r in got] == [(0, i, i) for i in range(1, 6)]
+    assert neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
 def test_neighbours_are_found_beside_and_within_a_crowd(spark):
     chance = np.random.default_rng(5)
     spread = chance.normal(size=(2000, 16))
@@ -307,3 +348,34 @@ def test_licences_come_from_the_nearest_directory(spark):
     files = spark.createDataFrame(rows, "doc_id long, path string, text string")
     got = {r.doc_id: (r.licence, r.inherited_from) for r in licences.scan_licences(files).collect()}
     assert got == {1: ("MIT", None), 2: ("MIT", "a"), 3: (None, None), 4: (None, None), 5: ("CC-BY-NC-4.0", None)}
+
+
+def test_standard_licence_texts(spark):
+    holder = "Copyright (c) 2021 Some Holder\n\n"  # an invented holder
+    mit, bsd, apache, gpl, mpl = (licences.TEMPLATES[n][-1] for n in ("MIT", "BSD-3-Clause", "Apache-2.0", "GPL-3.0", "MPL-2.0"))
+    warranty = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.'
+    commented = "\n".join(f" * {line}" for line in textwrap.wrap(gpl, 70))
+    texts = [
+        ("m/LICENSE", "MIT License\n\n" + holder + textwrap.fill(mit, 78) + "\n\n" + warranty, "MIT"),
+        ("b/LICENSE", holder + "\n".join(textwrap.wrap(bsd, 78)), "BSD-3-Clause"),
+        ("a/LICENSE", "    Apache License\n    Version 2.0, January 2004\n    http://www.apache.org/licenses/\n\nTERMS AND CONDITIONS " + "x y z " * 900, "Apache-2.0"),
+        ("g/COPYING", "  GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n" + "other words " * 900, "GPL-3.0"),
+        ("p/LICENSE", "Mozilla Public License Version 2.0\n==========\n\n1. Definitions", "MPL-2.0"),
+        ("x/a.c", "/*\n" + commented + "\n */\nint main() {}", "GPL-3.0"),
+        ("x/b.js", "// SPDX-License-Identifier: MIT\nlet a = 1", "MIT"),
+        ("x/c.py", "\n".join(f"# {line}" for line in textwrap.wrap(apache, 70)) + "\n\nimport os", "Apache-2.0"),
+        ("x/d.rs", "\n".join(f"/* {line} */" for line in textwrap.wrap(mpl, 70)), "MPL-2.0"),
+        ("x/e.txt", "You need permission or a license to fish in this lake, which the town sells on Mondays.", None),
+    ]
+    files = spark.createDataFrame([(i, p, t) for i, (p, t, _) in enumerate(texts)], "doc_id long, path string, text string")
+    got = {r.path: r.licence for r in licences.scan_licences(files).collect()}
+    assert got == {p: n for p, _, n in texts}
+
+
+def test_licence_scan_keeps_every_row(spark):
+    notice = "Released under the MIT License."
+    rows = [(1, "a/x", notice), (1, "b/y", "text"), (None, "c/z", notice), (None, None, notice), (2, "a/x", None), (2, "a/x", None)]
+    files = spark.createDataFrame(rows, "doc_id long, path string, text string")
+    got = Counter((r.doc_id, r.path, r.licence) for r in licences.scan_licences(files).collect())
+    assert got == Counter([(1, "a/x", "MIT"), (1, "b/y", None), (None, "c/z", "MIT"), (None, None, "MIT"), (2, "a/x", None), (2, "a/x", None)])
+    assert licences.scan_licences(files.limit(0)).count() == 0
