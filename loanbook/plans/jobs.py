@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.common import MONEY, as_date, live_at, materialize
-from loanbook.operators import delinquency, reserves, statements
+from loanbook.operators import credit_history, delinquency, reserves, statements
 from loanbook.operators.collateral import collateral_value
 from loanbook.operators.ledger import balance_columns
 from loanbook.sources.sinks import MAX_RECORDS_PER_FILE, overwrite_partitions, read_day, read_if_exists, replace_day, run_folder
@@ -147,6 +147,33 @@ def write_certificates(printed: DataFrame, requests: DataFrame, agreements: Data
     return printed.sparkSession.read.schema(CERTIFICATE_TEXT_SCHEMA).parquet(f"{folder}/certificates")
 
 
+CREDIT_HISTORY_SCHEMA = (
+    "agr_id BIGINT, agr_no STRING, client_id BIGINT, name STRING, doc_series STRING, doc_number STRING, tax_no STRING, "
+    "sign_date DATE, close_date DATE, currency STRING, debt DECIMAL(22,2), overdue DECIMAL(22,2), history STRING, as_of DATE"
+)
+
+
+def write_credit_history(report: DataFrame, agreements: DataFrame, borrowers: DataFrame, month_end, path: str) -> DataFrame:
+    """Store the month's credit bureau report, replacing that month's earlier one; return it as stored.
+
+    Agreements of unknown borrowers can't be reported and go to the month's quarantine.
+    """
+    e = _day(month_end)
+    replace_day(report.withColumn("as_of", F.lit(e)), f"{path}/report", e)
+    unknown = credit_history.reported_agreements(agreements, e).join(borrowers.select("client_id"), "client_id", "left_anti")
+    unknown = unknown.select("agr_id", "client_id", F.lit("unknown borrower").alias("reason"), F.lit(e).alias("as_of"))
+    replace_day(unknown, f"{path}/quarantine", e)
+    return read_day(report.sparkSession, f"{path}/report", CREDIT_HISTORY_SCHEMA, e).drop("as_of")
+
+
+def write_matches(matches: DataFrame, path: str) -> DataFrame:
+    """Write matched payments, and the others for clarification, to a new folder under ``path``; return them all."""
+    matches, folder = materialize(matches), run_folder(path)
+    for name, wanted in (("matched", F.col("agr_id").isNotNull()), ("clarification", F.col("agr_id").isNull())):
+        matches.where(wanted).write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(f"{folder}/{name}")
+    return matches
+
+
 BRANCH_DONE_SCHEMA = "run_id STRING, stamp STRING, n_rows BIGINT, report_date DATE, mode INT, branch_id BIGINT"
 
 

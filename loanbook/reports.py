@@ -22,13 +22,16 @@ from loanbook.operators import (
     call_list,
     certificates,
     collateral,
+    credit_history,
     delinquency,
     fees,
     ledger,
+    payments,
     portfolio,
     quality,
     registers,
     reserves,
+    revaluation,
     statements,
     terms,
 )
@@ -609,6 +612,33 @@ def postal_export_file(
     return export
 
 
+def mailing_rejects(spark: SparkSession, root: str, mailing: DataFrame) -> DataFrame:
+    """Rows of uploaded mailing lists that get no letter, with the reason and the agreement probably meant."""
+    b = LoanBook(spark, root)
+    return payments.mailing_rejects(b.agreements, b.borrowers, mailing)
+
+
+# --- received payments --------------------------------------------------------
+
+
+def match_repayments(spark: SparkSession, root: str, received: DataFrame, path: str | None = None) -> DataFrame:
+    """Match received payments to agreements; write the matched ones and those to clarify to a new folder.
+
+    The folder lies under ``path``, by default under ``repayments`` among the
+    job tables of this book.
+    """
+    b = LoanBook(spark, root)
+    matches = payments.match_repayments(b.agreements, b.borrowers, received)
+    return jobs.write_matches(matches, path or f"{output_root(spark, root)}/repayments")
+
+
+def allocate_repayments(spark: SparkSession, root: str, received: DataFrame, as_of=None) -> DataFrame:
+    """Spread the payments received up to ``as_of`` over the unpaid dues of their agreements."""
+    b = LoanBook(spark, root)
+    matches = payments.match_repayments(b.agreements, b.borrowers, received)
+    return payments.allocate_repayments(b.agreements, b.dues, received, matches, _as_of(b, as_of))
+
+
 # --- ingest jobs --------------------------------------------------------------
 
 
@@ -778,6 +808,33 @@ def default_probability_model(spark: SparkSession, root: str, as_of=None, out: s
     return scores
 
 
+# --- claims, revaluation and the credit bureau -------------------------------------
+
+
+def overdue_claim_calculation(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Interest owed on overdue principal up to ``as_of``, by periods of constant debt and rate."""
+    b = LoanBook(spark, root)
+    return accruals.overdue_claim_calculation(b.balance_moves, b.terms, _as_of(b, as_of))
+
+
+def currency_revaluation_by_month(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Gains and losses from revaluing foreign-currency principal, per agreement and month."""
+    b = LoanBook(spark, root)
+    if first is None or last is None:
+        lo, hi = default_month_range(business_date(b))
+        first, last = first or lo, last or hi
+    return revaluation.currency_revaluation_by_month(b.agreements, b.balance_moves, b.fx_rates, first, last)
+
+
+def credit_history_export(spark: SparkSession, root: str, month_end=None, out: str | None = None) -> DataFrame:
+    """Write the month's report to the credit bureau and return it; by default that of the last full month."""
+    b = LoanBook(spark, root)
+    e = last_month_end(_as_of(b, month_end))
+    report = credit_history.credit_history_export(b.agreements, b.borrowers, b.balance_moves, b.overdue_history, e)
+    base = out or output_root(spark, root)
+    return jobs.write_credit_history(report, b.agreements, b.borrowers, e, f"{base}/credit_history")
+
+
 # --- added portfolio reports ------------------------------------------------------
 
 
