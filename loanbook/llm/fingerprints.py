@@ -16,18 +16,19 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from loanbook.llm.arrow_text import text_slices
+from loanbook.llm.storage import stored
 
 #: A Mersenne prime, and two bases whose hashes together tell spans apart.
 PRIME, BASES = (1 << 31) - 1, (911_382_323, 972_663_749)
 #: Characters in a window, and window hashes in a fingerprint.
 WINDOW, KEPT = 16, 64
-#: Documents that one task holds in order.
-DOCUMENTS_PER_PART = 20_000
+#: Bytes of text that one task reads in order, and the most parts before they grow instead.
+PART_BYTES, PARTS = 16 << 20, 50_000
 
 
 @lru_cache(maxsize=64)
@@ -92,6 +93,21 @@ def likeness(a: str, b: str) -> float:
     return float(2 * shared.sum() / (len(union) + shared.sum()))
 
 
+def _part_ends(docs: DataFrame) -> np.ndarray:
+    """The last doc_id of each part, in order; a part is a range of doc_ids with about ``PART_BYTES`` of text.
+
+    Ids are sorted across tasks by range, and each range is cut where its running sum of bytes passes a multiple.
+    """
+    sizes = docs.where("doc_id is not null").groupBy("doc_id").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("bytes"))
+    sizes = stored(sizes)
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    size = max(PART_BYTES, total // PARTS)
+    ranges = sizes.repartitionByRange(-(-total // (8 * size)) or 1, "doc_id").withColumn("range", F.spark_partition_id())
+    so_far = F.sum("bytes").over(Window.partitionBy("range").orderBy("doc_id"))
+    parts = ranges.withColumn("piece", F.floor((so_far - 1) / size)).groupBy("range", "piece").agg(F.max("doc_id").alias("last"))
+    return np.array(sorted(r["last"] for r in parts.collect()), dtype=np.int64)  # one number for each part
+
+
 def edit_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprint every text and a version of it that ends with the next document's start.
 
@@ -104,11 +120,7 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
     near_edited and near_next (likeness to the edited and to the next text) and
     kept_start (characters before the first difference of the edited text).
     """
-    ids = docs.select("doc_id").where("doc_id is not null")
-    parts = max(1, ids.count() // DOCUMENTS_PER_PART)
-    ranges = ids.repartitionByRange(parts, "doc_id").withColumn("part", F.spark_partition_id())
-    last = ranges.groupBy("part").agg(F.max("doc_id").alias("last")).collect()  # one row for each part
-    ends = np.array(sorted(r.last for r in last), dtype=np.int64)
+    ends = _part_ends(docs)
 
     @F.pandas_udf(ArrayType(IntegerType()))
     def places(doc_id: pd.Series) -> pd.Series:
@@ -160,7 +172,7 @@ def edit_fingerprints(docs: DataFrame) -> DataFrame:
         + [("edited_fingerprint", strings), ("near_edited", numbers), ("near_next", numbers), ("kept_start", pa.int64())]
     )
     placed = docs.where("doc_id is not null").select(F.posexplode(places("doc_id")).alias("lends", "part"), "doc_id", "text")
-    ordered = placed.repartition("part").sortWithinPartitions("part", "lends", F.desc("doc_id"))
+    ordered = placed.repartitionById(max(1, len(ends)), "part").sortWithinPartitions("part", "lends", F.desc("doc_id"))
     columns = (
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string,"
         " near_edited double, near_next double, kept_start long"

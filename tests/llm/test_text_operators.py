@@ -261,7 +261,7 @@ def test_fingerprints_of_edited_texts(spark):
 
 
 def test_fingerprints_of_large_ids_in_many_parts(spark, monkeypatch):
-    monkeypatch.setattr(fingerprints, "DOCUMENTS_PER_PART", 20)
+    monkeypatch.setattr(fingerprints, "PART_BYTES", 200)
     ids = random.Random(6).sample(range(1 << 60, 1 << 62), 400)
     docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
     got = {r.doc_id: r.edited_sha256 for r in fingerprints.edit_fingerprints(docs).collect()}
@@ -272,6 +272,17 @@ def test_fingerprints_of_large_ids_in_many_parts(spark, monkeypatch):
         assert got[i] == hashlib.sha256(edited.encode()).hexdigest()
 
 
+def test_fingerprint_parts_hold_equal_bytes(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "PART_BYTES", 1000)
+    lengths = {i: 1 if i % 7 else 299 for i in range(700)} | {700: 9000}
+    docs = spark.createDataFrame([(i, "x" * n) for i, n in lengths.items()] + [(None, "x"), (701, None)], "doc_id long, text string")
+    ends = fingerprints._part_ends(docs)
+    parts = [0] * len(ends)
+    for i, n in lengths.items():
+        parts[ends.searchsorted(i)] += n + 1
+    assert ends[-1] == 701 and max(parts[:-2]) <= 1300 and 30 < len(ends) < 60
+
+
 def test_personal_data_places(spark):
     # Invented addresses and numbers.
     text = "é🎉 me@example.org, 10.0.0.1 or 999.1.1.1; 4111 1111 1111 1111 +1 (555) 010-9999"
