@@ -227,6 +227,18 @@ def test_neighbour_ties_go_by_id(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_no_near_vector_is_missed_among_vectors_without_regions(spark):
+    units = np.random.default_rng(3).normal(size=(3000, 768))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(units)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0")).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    cosines = units[::50] @ units.T
+    cosines[np.arange(60), np.arange(0, 3000, 50)] = -2
+    assert found == {50 * i: np.argsort(-row)[:5].tolist() for i, row in enumerate(cosines)}
+
+
 def test_neighbours_are_found_beside_and_within_a_crowd(spark):
     chance = np.random.default_rng(5)
     spread = chance.normal(size=(2000, 16))
