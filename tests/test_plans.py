@@ -55,3 +55,10 @@ def test_the_window_check_sees_an_unpartitioned_window(spark):
     assert unpartitioned_windows(plan)
     partitioned = reports.debt_statement(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "windowspecdefinition(" in partitioned and not unpartitioned_windows(partitioned)
+
+
+@pytest.mark.parametrize("name", ["monthly_overdue_days"])
+def test_month_ends_of_agreements_are_never_broadcast(spark, name):
+    """Spark sizes them like the agreements, though there are many to each, so they would fill the driver."""
+    plan = getattr(reports, name)(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
