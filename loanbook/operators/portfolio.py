@@ -68,7 +68,7 @@ def roll_rate_matrix(
     agr = agreements.select("agr_id", "sign_date", "status", "close_date")
     live = F.col("sign_date") <= F.col("month_end")
     live = live & ((F.col("status") == 2) | ((F.col("status") == 3) & (F.col("close_date") > F.col("month_end"))))
-    snap = days.join(agr, "agr_id").select(
+    snap = days.join(agr.hint("merge"), "agr_id").select(
         "agr_id", "month_end", live.alias("live"), overdue_bucket(F.col("overdue_days")).alias("bucket")
     )
     w = Window.partitionBy("agr_id").orderBy("month_end")
