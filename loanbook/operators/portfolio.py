@@ -102,7 +102,7 @@ def vintage_delinquency(
     days = monthly_overdue_days(agreements, history, None, last, lineage=lineage)
     agr = agreements.select("agr_id", "sign_date", "close_date")
     limit = F.least(F.coalesce(F.col("close_date"), last), last)
-    j = days.join(agr, "agr_id").where(F.col("month_end") <= limit)
+    j = days.join(agr.hint("merge"), "agr_id").where(F.col("month_end") <= limit)
     mob = (F.year("month_end") * 12 + F.month("month_end")) - (
         F.year("sign_date") * 12 + F.month("sign_date")
     )

@@ -57,7 +57,7 @@ def test_the_window_check_sees_an_unpartitioned_window(spark):
     assert "windowspecdefinition(" in partitioned and not unpartitioned_windows(partitioned)
 
 
-@pytest.mark.parametrize("name", ["monthly_overdue_days", "roll_rate_matrix"])
+@pytest.mark.parametrize("name", ["monthly_overdue_days", "roll_rate_matrix", "vintage_delinquency"])
 def test_month_ends_of_agreements_are_never_broadcast(spark, name):
     """Spark sizes them like the agreements, though there are many to each, so they would fill the driver."""
     plan = getattr(reports, name)(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
