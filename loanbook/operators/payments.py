@@ -50,7 +50,8 @@ def match_repayments(agreements: DataFrame, borrowers: DataFrame, received: Data
 
     words = F.array_distinct(F.regexp_extract_all(F.col("purpose"), F.lit(r"[\p{L}\p{Nd}/-]+"), F.lit(0)))
     named = received.select("payment_id", "payer_tax_no", F.explode(words).alias("number")).withColumn("number", number_key(F.col("number")))
-    named = named.join(owned, "number").groupBy("payment_id").agg(
+    # Most texts share a word such as "agreement". Only the numbers are kept in memory, so those rows just pass by.
+    named = named.join(owned.hint("shuffle_hash"), "number").groupBy("payment_id").agg(
         *only(active, "named"), *only(active & (F.col("tax_no") == F.col("payer_tax_no")), "own"), F.lit(True).alias("names")
     )
     # One row for each payer, so a payer with many payments meets a single row.

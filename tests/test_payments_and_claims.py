@@ -46,6 +46,14 @@ def test_payments_are_matched_by_number_then_by_payer(spark):
     assert len(got) == len(rows)
 
 
+def test_words_of_payment_texts_are_not_sorted_to_find_numbers(spark):
+    """Nearly all texts share a word, whose rows would all be sorted in a few tasks."""
+    agreements, borrowers = table(spark, "agreements", [{"agr_id": 1}]), table(spark, "borrowers", [{"client_id": 1}])
+    plan = payments.match_repayments(agreements, borrowers, received(spark, [(1, None, None, None, None, "Договор")]))
+    joins = [line for line in plan._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [number#" in line]
+    assert joins and all("ShuffledHashJoin" in line and "BuildRight" in line for line in joins)
+
+
 def test_matches_are_written_apart_from_what_needs_clarification(spark, tmp_path):
     matches = spark.createDataFrame([(1, 5, "number"), (2, None, "none"), (3, None, "several")], "payment_id long, agr_id long, basis string")
     assert jobs.write_matches(matches, str(tmp_path)).count() == 3
