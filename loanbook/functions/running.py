@@ -1,9 +1,7 @@
 """Running totals and positions over long ordered tables.
 
-Totals run over one agreement's days at a time: changes are added up per day
-first, so a window sees at most one row for each calendar day, however active
-the agreement is.  Positions run over a whole sorted table, which no single
-task ever holds.
+Totals run over one agreement's days at a time.  Positions run over a whole
+sorted table, which no single task ever holds.
 """
 
 from __future__ import annotations
@@ -22,13 +20,14 @@ def totals_at(changes: DataFrame, probes: DataFrame, columns: Sequence[str]) ->
     ``changes``: ``agr_id, day`` and the ``columns`` (NULL adds nothing);
     ``probes``: ``agr_id, day``.  Returns one row per distinct probe; a total
     without changes is 0.
+
+    Changes should be added up per day where an agreement has many.  They are not
+    added up again here: rows are wide, and a task would hold all of its own.
     """
-    zero = F.lit(0)
-    asked = probes.select("agr_id", "day", *[zero.cast(changes.schema[c].dataType).alias(c) for c in columns], F.lit(True).alias("asked"))
-    rows = changes.select("agr_id", "day", *columns, F.lit(False).alias("asked")).unionByName(asked)
-    days = rows.groupBy("agr_id", "day").agg(*[F.sum(c).alias(c) for c in columns], F.max("asked").alias("asked"))
-    so_far = Window.partitionBy("agr_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = days.select("agr_id", "day", "asked", *[F.coalesce(F.sum(c).over(so_far), zero).alias(c) for c in columns])
+    asked = probes.select("agr_id", "day").distinct().withColumn("asked", F.lit(True))
+    rows = changes.select("agr_id", "day", *columns).unionByName(asked, allowMissingColumns=True)
+    so_far = Window.partitionBy("agr_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = rows.select("agr_id", "day", "asked", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in columns])
     return running.where("asked").drop("asked")
 
 

@@ -6,6 +6,7 @@ import glob
 from pyspark.sql import functions as F
 
 from loanbook import reports
+from loanbook.functions import running
 from loanbook.operators import certificates, statements
 from loanbook.sources.tables import LoanBook
 
@@ -66,3 +67,12 @@ def test_signatories_print_initials_first(spark):
     rows = spark.createDataFrame([(n,) for n in names], "name string")
     got = [r[0] for r in rows.select(certificates.initials_and_surname(F.col("name"))).collect()]
     assert got == ["П. С. Петров", "О. И. Сидорова", "Л. Ким", "Анна", None]
+
+
+def test_running_totals_do_not_add_wide_rows_up_in_memory(spark):
+    changes = spark.sql("select 1L agr_id, date'2024-01-01' + i day, i amount from (select explode(array(0, 0, 1, 3)) i)")
+    probes = spark.sql("select 1L agr_id, explode(array(date'2024-01-02', date'2024-01-02', date'2023-12-31', date'2024-01-04')) day")
+    totals = running.totals_at(changes, probes, ["amount"])
+    assert [r.amount for r in totals.orderBy("day").collect()] == [0, 1, 4]
+    plan = running.totals_at(changes, probes, ["amount"])._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate(" in line and "sum(" in line]
