@@ -184,6 +184,35 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, together):
     assert [got[i].n_links for i in sorted(got)] == links
 
 
+def test_odd_bits_never_overstate_a_distance():
+    chance = np.random.default_rng(3)
+    pool = chance.integers(0, 1 << 63, size=9000, dtype=np.uint64)
+    for size, other, shared in [(1, 1, 0), (1, 1, 1), (3, 4, 3), (120, 130, 110), (500, 600, 480), (4000, 4500, 0), (4000, 4100, 3900)]:
+        a, b = np.sort(pool[:size]), np.sort(pool[size - shared : size - shared + other])
+        apart = size + other - 2 * shared
+        for x, y in ((a, b), (b, a)):
+            found = near_duplicates.least_apart(near_duplicates.odd_bits(x), near_duplicates.odd_bits(y))
+            assert found <= apart and (apart - found) % 2 == 0 and found >= apart / 3 - 1
+
+
+def test_long_unrelated_texts_are_told_apart_without_their_sets(spark, monkeypatch):
+    # Invented texts that share a passage, so that they meet, and nothing else.
+    passage = " ".join(f"common{i}" for i in range(100))
+    texts = [" ".join([passage, *(f"text{n}word{i}" for i in range(6000))]) for n in range(3)]
+    read, full_sets = [], near_duplicates.full_sets
+
+    def counted(docs, classes, keys, words):
+        read.append(keys.count())
+        return full_sets(docs, classes, keys, words)
+
+    monkeypatch.setattr(near_duplicates, "full_sets", counted)
+    # As in a large corpus, where a passage of a few texts is no more common than other words.
+    monkeypatch.setattr(near_duplicates, "commonness", lambda _: np.zeros(near_duplicates.COUNTERS, dtype=np.uint8))
+    rows = near_duplicates.near_duplicates(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.component_id, r.n_links) for r in rows) == [(1, 1, 0), (2, 2, 0), (3, 3, 0)]
+    assert not any(read)
+
+
 def test_documents_without_an_id_are_grouped_and_fingerprinted(spark):
     base = [f"w{i}" for i in range(60)]
     near = [" ".join(base[:-i] if i else base) for i in range(3)]
