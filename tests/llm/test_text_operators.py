@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -103,6 +104,35 @@ def test_packed_pieces_hold_all_tokens(spark):
         assert all(n == 2048 for _, n in pieces[1:])
 
 
+def test_texts_encoded_by_words_equal_the_tokenizer():
+    # Invented texts of all kinds of white space, a special token's string and the sign that tokens have for a space.
+    parts = [*"ab.1\n\t\v\x1c\x85é🎉Ġ中", " ", " ", " ", "  ", "\n\n", "\u00a0", "\u3000", "The", "it's", "<|endoftext|>"]
+    chance = random.Random(1)
+    table = packing.WordIds(tokenizer("byte_bpe_50k.json"), most=50)
+    for _ in range(20):
+        texts = ["".join(chance.choices(parts, k=chance.choice([0, 1, 2, 5, 12, 30]))) for _ in range(200)]
+        ids, bounds = packing._token_ids(pa.array(texts), table, 0)
+        for text, first, last in zip(texts, bounds[:-1], bounds[1:]):
+            assert ids[first:last].tolist() == [*table.tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
+def test_words_reach_the_tokenizer_together_and_once():
+    table, asked = packing.WordIds(tokenizer("byte_bpe_50k.json")), []
+    exact = table.tokenizer
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return exact.encode_batch_fast(texts, **options)
+
+    table.tokenizer = Counted()
+    text = "\n\n".join(" ".join(f"word{i}x{j}" for i in range(100)) for j in range(20))
+    for _ in range(3):
+        ids, _ = packing._token_ids(pa.array([text]), table, 0)
+        assert ids.tolist() == [*exact.encode(text, add_special_tokens=False).ids, 0]
+    assert len(asked) < 50 and sum(map(len, asked)) < 1.1 * len(text)
+
+
 def test_languages_and_spans(spark):
     words = {"en": "the and with from this".split(), "ru": "это что как для или".split(), "de": "der und nicht auch wird".split()}
     chance = random.Random(1)
