@@ -243,6 +243,24 @@ def test_long_unrelated_texts_are_told_apart_without_their_sets(spark, monkeypat
     assert not any(read)
 
 
+def test_near_duplicates_send_little_to_the_driver(spark, monkeypatch):
+    frame = type(spark.range(0))
+    sent, collect = [], frame.collect
+
+    def counted(self):
+        rows = collect(self)
+        sent.append(sum(len(v) for r in rows for v in r if isinstance(v, (bytes, bytearray))))
+        return rows
+
+    texts = [" ".join(f"text{n // 2}word{i}" for i in range(60 - n % 2)) for n in range(40)]
+    docs = documents(spark, texts).repartition(8)
+    monkeypatch.setattr(frame, "collect", counted)
+    found = near_duplicates.near_duplicates(docs)
+    assert sent[0] == near_duplicates.COUNTERS  # a byte each
+    assert len(sent) > 1 and max(sent[1:]) <= near_duplicates.BITMAP // 8
+    assert all(r.n_links == 1 for r in found.select("n_links").toLocalIterator())
+
+
 def test_documents_without_an_id_are_grouped_and_fingerprinted(spark):
     base = [f"w{i}" for i in range(60)]
     near = [" ".join(base[:-i] if i else base) for i in range(3)]
