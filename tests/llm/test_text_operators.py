@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from loanbook.llm import bpe, fingerprints, language, licences, near_duplicates, neighbours, packing, personal_data, quality, sharding
+from loanbook.llm import arrow_text, bpe, fingerprints, language, licences, near_duplicates, neighbours, packing, personal_data, quality, sharding
 
 # Invented texts: null, empty, blank, repeated, very long, mixed white space, and a special token's string.
 ODD = [None, "", "  \n ", "the cat sat", "the cat sat", "a  b \t c", "x" * 30_000, "word " * 6_000, "it's <|endoftext|> déjà vu 🎉"]
@@ -174,6 +174,20 @@ def test_language_stage_drops_unlearned_scripts(spark):
     assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 200
 
 
+def test_memory_of_texts_is_free_again_once_they_are_read():
+    def taken() -> float:
+        with open("/proc/self/status") as status:
+            return int(re.search(r"RssAnon:\s+(\d+)", status.read())[1]) / 1024
+
+    texts = pa.array([" ".join(f"word{i * j}" for j in range(300)) for i in range(10_000)])
+    batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+    pa.default_memory_pool().release_unused()
+    before = taken()
+    for part in arrow_text.text_slices(iter([batch])):
+        arrow_text.split_words(part.column("text"))
+    assert taken() - before < 16
+
+
 def test_quality_separates_noise(spark):
     chance = random.Random(2)
     word = lambda: "".join(chance.choices("etaoin", k=chance.randint(2, 8)))
