@@ -146,15 +146,18 @@ def read_mailing_upload(spark, path: str, sep: str = ";", header: bool = True) -
     )
 
 
-def mailing_matches(agreements: DataFrame, borrowers: DataFrame, mailing: DataFrame) -> DataFrame:
+def mailing_matches(
+    agreements: DataFrame, borrowers: DataFrame, mailing: DataFrame, carried: Sequence[Column | str] = ("addresses",)
+) -> DataFrame:
     """Uploaded ``(agr_no, client_name)`` rows matched exactly to agreements and borrowers.
 
     Every list row yields one row per matching agreement, so repeated list
-    rows repeat.  Carries the borrower's address list for the callers.
+    rows repeat.  ``carried`` are columns of ``borrowers`` for the callers; they
+    are computed before the join, so that only they travel, not all addresses.
     """
     lst = mailing.select("agr_no", "client_name")
     a = agreements.select("agr_id", "agr_no", "client_id")
-    b = borrowers.select("client_id", F.col("name").alias("client_name"), "addresses")
+    b = borrowers.select("client_id", F.col("name").alias("client_name"), *carried)
     return lst.join(a, "agr_no").join(b, ["client_id", "client_name"])
 
 
@@ -166,18 +169,14 @@ def mailing_list(
     type_offset: int = 0,
 ) -> DataFrame:
     """Mailing rows with the preferred address, addresses 1 and 2, and the debt text."""
-    m = mailing_matches(agreements, borrowers, mailing).withColumn(
-        "address_type", chosen_address_type(type_offset)
-    )
-    out = m.select(
-        "agr_no",
-        "client_name",
-        "agr_id",
+    address = [
         F.col("address_type").cast("int").alias("address_type"),
         address_of(F.col("address_type") + type_offset, "postcode").alias("postcode"),
         address_of(1 + type_offset, "full_text").alias("address_1"),
         address_of(2 + type_offset, "full_text").alias("address_2"),
-    )
+    ]
+    chosen = borrowers.withColumn("address_type", chosen_address_type(type_offset))
+    out = mailing_matches(agreements, chosen, mailing, address)
     return out.join(debt_text.select("agr_id", "debt_text"), "agr_id", "left").select(
         "agr_no", "client_name", "agr_id", "address_type", "postcode", "address_1", "address_2", "debt_text"
     ).orderBy(F.upper("client_name").asc_nulls_last(), "agr_no", "agr_id")
@@ -216,13 +215,9 @@ def postal_export(
     type_offset: int = 0,
 ) -> DataFrame:
     """Mailing rows with their letter record: ``agr_no, client_name, agr_id, record, debt_text``."""
-    m = mailing_matches(agreements, borrowers, mailing).withColumn(
-        "address_type", chosen_address_type(type_offset)
-    )
-    chosen = address_of(F.col("address_type") + type_offset)
-    out = m.select(
-        "agr_no", "client_name", "agr_id", postal_record(F.col("client_name"), chosen).alias("record")
-    )
+    chosen = borrowers.withColumn("address_type", chosen_address_type(type_offset))
+    record = postal_record(F.col("name"), address_of(F.col("address_type") + type_offset)).alias("record")
+    out = mailing_matches(agreements, chosen, mailing, [record])
     return out.join(debt_text.select("agr_id", "debt_text"), "agr_id", "left").select(
         "agr_no", "client_name", "agr_id", "record", "debt_text"
     ).orderBy(F.upper("client_name").asc_nulls_last(), "agr_no", "agr_id")

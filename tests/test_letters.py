@@ -2,6 +2,7 @@
 
 import datetime as dt
 import decimal
+import re
 
 from pyspark.sql import functions as F
 
@@ -45,3 +46,25 @@ def test_events_that_no_rule_names_are_left_out_of_purchase_sums(spark):
     found = {r["agr_id"]: (r["p701"], r["p711"]) for r in ledger.premium_discount_wide(events, DAY).collect()}
     assert found == {1: (-1, 0), 5: (-6, 6)}
     assert ledger.premium_discount_balance(events, DAY).select("agr_id").distinct().count() == 5
+
+
+def test_letters_take_the_chosen_address_and_send_no_others(spark):
+    # Made-up borrowers: two addresses, none, an unnamed one.
+    address = "named_struct('addr_type', {0}, 'full_text', 'text {0}', 'postcode', '{0}')"
+    borrowers = spark.sql(
+        f"SELECT * FROM VALUES (1L, 'A b', array({address.format(1)}, {address.format(3)})), (2L, 'C', array()), (3L, NULL, array({address.format(2)})) AS t(client_id, name, found)"
+    )
+    kind = spark.createDataFrame([], SCHEMAS["borrowers"]).schema["addresses"].dataType
+    borrowers = borrowers.select("client_id", "name", F.from_json(F.to_json("found"), kind).alias("addresses"))
+    agreements = spark.createDataFrame([(10, "N1", 1), (20, "N2", 2), (30, "N3", 3)], "agr_id long, agr_no string, client_id long")
+    uploaded = spark.createDataFrame([("N1", "A b"), ("N1", "A b"), ("N1", "a b"), ("N2", "C"), ("N3", None)], "agr_no string, client_name string")
+    texts = spark.createDataFrame([(10, "debt")], "agr_id long, debt_text string")
+
+    letters = registers.mailing_list(agreements, borrowers, uploaded, texts)
+    one = ("N1", "A b", 10, 3, "3", "text 1", None, "debt")
+    assert [tuple(r) for r in letters.collect()] == [one, one, ("N2", "C", 20, None, None, None, None, None)]
+    export = registers.postal_export(agreements, borrowers, uploaded, texts)
+    assert [(r["agr_no"], r["record"]) for r in export.collect()] == [("N1", ";3;;;;;A b;0.016;0;0;0;0;0;1;; ; ;;;;;;;;")] * 2 + [("N2", None)]
+    for df in (letters, export):
+        named = [s for s in sent_rows(df) if "client_name" in s]
+        assert named and not [s for s in named if re.search(r"[\[ ]addresses#\d+[\],]", s)]
