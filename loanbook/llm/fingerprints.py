op9_fingerprints: spans are compared as numbers, windows hashed by slices

Symptom: Fingerprints took most of their time in Python, much of it on arrays that held a single number.
Evidence: On 0.51 GB the query took 675 CPU seconds a GB, 640 of them in Python; a profile showed span hashes and the search for the first difference on top.
Fix: The search compares plain numbers, window hashes use slices with one remainder less, inverses are computed once, and two fingerprints are compared as sets of at most 64 numbers.
Effect: at 0.6 GB of input CPU 754 -> 380 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 72 -> 76 MB; at 6 GB of input CPU 6658 -> 2877 s, shuffle 6.95 -> 6.95 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 602 -> 340 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -25,6 +25,7 @@ from loanbook.llm.storage import stored
 
 #: A Mersenne prime, and two bases whose hashes together tell spans apart.
 PRIME, BASES = (1 << 31) - 1, (911_382_323, 972_663_749)
+INVERSES = tuple(pow(base, -1, PRIME) for base in BASES)
 #: Characters in a window, and window hashes in a fingerprint.
 WINDOW, KEPT = 16, 64
 #: Bytes of text that one task reads in order, and the most parts before they grow instead.
@@ -51,13 +52,21 @@ class PrefixHashes:
             terms = points * _powers(base, self.bits)[: self.size] % np.uint64(PRIME)
             self.sums.append(np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(terms) % np.uint64(PRIME)]))
 
-    def spans(self, starts: np.ndarray, length: int) -> np.ndarray:
-        """62-bit hashes of the spans of ``length`` at ``starts``; equal spans of any texts have equal hashes."""
-        out = np.zeros(len(starts), dtype=np.uint64)
-        for base, sums in zip(BASES, self.sums):
-            back = _powers(pow(base, -1, PRIME), self.bits)[starts]
-            span = (sums[starts + length] + np.uint64(PRIME) - sums[starts]) % np.uint64(PRIME)
-            out = (out << np.uint64(31)) | (span * back % np.uint64(PRIME))
+    def span(self, start: int, length: int) -> int:
+        """62-bit hash of the span of ``length`` at ``start``; equal spans of any texts have equal hashes."""
+        out = 0
+        for inverse, sums in zip(INVERSES, self.sums):
+            back = int(_powers(inverse, self.bits)[start])
+            out = (out << 31) | ((int(sums[start + length]) - int(sums[start])) * back % PRIME)
+        return out
+
+    def windows(self, length: int) -> np.ndarray:
+        """``span`` of ``length`` at every position that has one."""
+        count = self.size - length + 1
+        out = np.zeros(count, dtype=np.uint64)
+        for inverse, sums in zip(INVERSES, self.sums):
+            spans = sums[length:] + np.uint64(PRIME) - sums[:count]
+            out = (out << np.uint64(31)) | (spans * _powers(inverse, self.bits)[:count] % np.uint64(PRIME))
         return out
 
     def common_extension(self, start: int, other: PrefixHashes, other_start: int) -> int:
@@ -65,32 +74,31 @@ class PrefixHashes:
         low, high = 0, min(self.size - start, other.size - other_start)
         while low < high:
             middle = (low + high + 1) // 2
-            same = self.spans(np.array([start]), middle) == other.spans(np.array([other_start]), middle)
-            low, high = (middle, high) if same[0] else (low, middle - 1)
+            same = self.span(start, middle) == other.span(other_start, middle)
+            low, high = (middle, high) if same else (low, middle - 1)
         return low
 
     def fingerprint(self) -> str:
         """Hash of the whole text, then the smallest window hashes, in hexadecimal; equal for equal texts."""
         width = min(WINDOW, self.size)
-        windows = self.spans(np.arange(self.size - width + 1), width) if self.size else np.zeros(0, dtype=np.uint64)
+        windows = self.windows(width) if self.size else np.zeros(0, dtype=np.uint64)
         mixed = (windows * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
         if len(mixed) > 8 * KEPT:
             least = np.unique(np.partition(mixed, 4 * KEPT)[: 4 * KEPT])
             mixed = least if len(least) >= KEPT else mixed
-        whole = int(self.spans(np.zeros(1, dtype=np.int64), self.size)[0])
-        return f"{whole:016x}" + np.unique(mixed)[:KEPT].astype(">u4").tobytes().hex()
+        return f"{self.span(0, self.size):016x}" + np.unique(mixed)[:KEPT].astype(">u4").tobytes().hex()
 
 
 def likeness(a: str, b: str) -> float:
     """Estimated share of text that two fingerprints' documents have in common, from 0 to 1."""
     if a == b:
         return 1.0
-    x, y = (np.frombuffer(bytes.fromhex(s[16:]), dtype=">u4") for s in (a, b))
-    union = np.union1d(x, y)[:KEPT]
-    if not len(x) or not len(y):
+    x, y = (set(np.frombuffer(bytes.fromhex(s[16:]), dtype=">u4").tolist()) for s in (a, b))
+    if not x or not y:
         return 0.0
-    shared = np.isin(union, x, assume_unique=True) & np.isin(union, y, assume_unique=True)
-    return float(2 * shared.sum() / (len(union) + shared.sum()))
+    union = sorted(x | y)[:KEPT]
+    shared = len((x & y).intersection(union))
+    return 2 * shared / (len(union) + shared)
 
 
 def _part_ends(docs: DataFrame) -> np.ndarray:

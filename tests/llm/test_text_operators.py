@@ -353,6 +353,27 @@ def test_prefix_hashes_find_common_extensions():
     assert a.common_extension(0, b, 0) == 0
 
 
+def test_window_hashes_equal_those_of_single_spans():
+    for text in ("", "a", "it's déjà vu 🎉, twice: it's déjà vu 🎉", "ab" * 400):
+        hashes = fingerprints.PrefixHashes(text)
+        for length in {min(n, len(text)) for n in (1, 16, 500)}:
+            expected = []
+            for start in range(len(text) - length + 1):
+                sums = [sum((ord(c) + 1) * pow(base, i, fingerprints.PRIME) for i, c in enumerate(text[start : start + length])) for base in fingerprints.BASES]
+                expected.append(sums[0] % fingerprints.PRIME << 31 | sums[1] % fingerprints.PRIME)
+            assert hashes.windows(length).tolist() == expected
+            assert [hashes.span(start, length) for start in range(len(expected))] == expected
+
+
+def test_likeness_counts_the_smallest_hashes_that_both_have():
+    def written(*hashes):
+        return "0" * 16 + "".join(f"{h:08x}" for h in hashes)
+
+    assert fingerprints.likeness(written(1, 2, 3), written(2, 3, 4)) == 4 / 6
+    assert fingerprints.likeness(written(*range(64)), written(*range(32, 96))) == 2 * 32 / (64 + 32)
+    assert fingerprints.likeness(written(), written(1)) == 0
+
+
 def test_fingerprints_of_edited_texts(spark):
     rows = fingerprints.edit_fingerprints(documents(spark, ODD)).orderBy("doc_id").collect()
     texts = [t or "" for t in ODD]
